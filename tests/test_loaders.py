@@ -1,0 +1,12 @@
+from aerolake import jobs
+from aerolake.sqlfiles import read_sql
+
+from compare import assert_same, duck
+
+
+def test_hourly_v3_matches_dense_grid_sql(spark, sf001):
+    assert_same(jobs.hourly_v3(spark, sf001), duck(sf001), read_sql("aerolake.plans", "hourly_v3_series"))
+
+
+def test_hourly_v3_on_odd_rows(spark, odd):
+    assert_same(jobs.hourly_v3(spark, odd), duck(odd), read_sql("aerolake.plans", "hourly_v3_series"))
