@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerolake.plans import loaders
+from aerolake.plans import experiments, loaders
+from aerolake.session import shared_dir
 from aerolake.sources.ranges import PRECOMPUTED_LOADER, parse_ranges
 from aerolake.sources.tables import read_table
 
@@ -58,3 +59,56 @@ def station_series(spark: SparkSession, tables_dir: str) -> DataFrame:
 def fleet_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return loaders.fleet_positions(read_table(spark, tables_dir, "readings_v4"),
                                    _direct(_ranges(spark, tables_dir)))
+
+
+def _fleet(spark: SparkSession, tables_dir: str) -> experiments.FleetTables:
+    def rt(name):
+        return read_table(spark, tables_dir, name)
+    return experiments.FleetTables(rt("readings_v3"), rt("readings_v4"), rt("station_readings"),
+                                   rt("station_sites"), rt("calib_models"))
+
+
+def expand_proxy_ranges(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return experiments.expand_proxy_ranges(_ranges(spark, tables_dir))
+
+
+def experiment_results(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return experiments.experiment_results(_fleet(spark, tables_dir), _ranges(spark, tables_dir))
+
+
+def experiment_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    ranges = _ranges(spark, tables_dir)
+    return experiments.experiment_summary(experiments.experiment_results(_fleet(spark, tables_dir), ranges), ranges)
+
+
+def experiment_series_api(spark: SparkSession, tables_dir: str) -> DataFrame:
+    results = experiments.experiment_results(_fleet(spark, tables_dir), _ranges(spark, tables_dir))
+    return experiments.nest_series(experiments.filter_results(results))
+
+
+def series_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return experiments.series_catalog(_ranges(spark, tables_dir))
+
+
+def all_device_ranges(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return experiments.all_device_ranges(read_table(spark, tables_dir, "readings_v3"),
+                                         read_table(spark, tables_dir, "readings_v4"))
+
+
+def uncalibrated_ranges(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return experiments.uncalibrated_ranges(_ranges(spark, tables_dir), read_table(spark, tables_dir, "calib_models"))
+
+
+def refresh_precomputed_results(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Refresh into a new store under the session's shared checkpoint folder."""
+    store = shared_dir(spark, "precomputed")
+    now = latest_time(read_table(spark, tables_dir, "readings_v4"))
+    return experiments.refresh_precomputed_results(_fleet(spark, tables_dir), _ranges(spark, tables_dir),
+                                                   now, store)
+
+
+def latest_time(*tables: DataFrame, col: str = "timestamp"):
+    """The greatest ``col`` over the given tables: the default "now" of the jobs."""
+    vals = [t.agg(F.max(col)).first()[0] for t in tables]
+    vals = [v for v in vals if v is not None]
+    return max(vals) if vals else None
