@@ -10,18 +10,29 @@ from pyspark.sql import functions as F
 BROADCAST_ROW_LIMIT = 200_000
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """``broadcast(df)`` when it provably holds at most ``max_rows`` rows, else ``df``.
+def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> bool:
+    """Whether ``df`` provably holds at most ``max_rows`` rows.
 
     The check reads at most ``max_rows + 1`` rows, so it stays cheap even when
     the table turns out to be large.
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """``broadcast(df)`` when it provably holds at most ``max_rows`` rows, else ``df``."""
+    return F.broadcast(df) if fits_broadcast(df, max_rows) else df
+
+
+def broadcast_if(df: DataFrame, small: bool) -> DataFrame:
+    """``broadcast(df)`` when ``small``: used for tables with at most one row per
+    range (statistics, labels, models) once the range table passed
+    :func:`fits_broadcast`; otherwise the join is left to the planner."""
+    return F.broadcast(df) if small else df
 
 
 def assign_ranges(readings: DataFrame, ranges: DataFrame, id_col: str = "id",
-                  ts_col: str = "timestamp", range_cols=("range_id",)) -> DataFrame:
+                  ts_col: str = "timestamp", range_cols=("range_id",), small: bool | None = None) -> DataFrame:
     """Interval join: each reading of a range's device strictly inside its bounds.
 
     Bounds are exclusive at both ends and a null bound is open. A reading in
@@ -32,7 +43,7 @@ def assign_ranges(readings: DataFrame, ranges: DataFrame, id_col: str = "id",
     """
     r = ranges.select(F.col("device_id").alias("_rdev"), F.col("start_ts").alias("_rstart"),
                       F.col("end_ts").alias("_rend"), *range_cols)
-    r = bounded_broadcast(r)
+    r = broadcast_if(r, fits_broadcast(r) if small is None else small)
     ts = readings[ts_col]
     cond = ((readings[id_col] == r["_rdev"])
             & (r["_rstart"].isNull() | (ts > r["_rstart"]))

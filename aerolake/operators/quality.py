@@ -5,6 +5,11 @@ over the range's complete rows (no null in any tested column). A row is an
 outlier in a column when 0.6745 * d / MAD > threshold, or, when MAD is 0,
 when d > 0. A range with at most one row passes untouched; otherwise only
 complete rows that are outliers in no column are kept.
+
+Several column groups (for example the inputs of two models) can be tested
+in the same two aggregation passes: each group has its own notion of a
+complete row and its own statistics, named ``_med_<group>_<column>`` and
+``_mad_<group>_<column>``.
 """
 
 from __future__ import annotations
@@ -14,59 +19,87 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from aerolake.operators.joins import broadcast_if
+
 # Scale that makes the MAD of normal data comparable to a standard deviation.
 MAD_SCALE = 0.6745
 DEFAULT_THRESHOLD = 7.0
+# Rank accuracy of the sketch behind approximate medians (relative error 1e-5).
+APPROX_ACCURACY = 100_000
 
 
 def complete(cols) -> Column:
     return reduce(lambda a, b: a & b, [F.col(f"`{c}`").isNotNull() for c in cols])
 
 
-def range_medians(rows: DataFrame, cols, key: str = "range_id", exact: bool = True,
-                  accuracy: int = 10000) -> DataFrame:
-    """Per range: row count, complete-row count, and median and MAD of each column.
+def _median(c: Column, exact: bool) -> Column:
+    return F.median(c) if exact else F.percentile_approx(c, 0.5, APPROX_ACCURACY)
+
 
-    Exact medians average the two middle values. The aggregate keeps one
+def mad_stats(rows: DataFrame, groups: dict, key: str = "range_id", exact: bool = True,
+              small: bool = True) -> DataFrame:
+    """Per ``key``: ``n_rows``, ``n_complete_<g>`` and the median and MAD of every
+    column of every group ``g`` (a dict of group name to tested columns).
+
+    Two grouped aggregations: medians, then medians of the absolute
+    deviations. Exact medians average the two middle values; Spark keeps a
     value-count map per group and merges partial maps from every partition,
     so memory follows the number of distinct values, not rows. With
-    ``exact=False`` both medians come from ``percentile_approx`` sketches.
+    ``exact=False`` both come from ``percentile_approx`` sketches of fixed
+    size, for ranges too long for exact buffers. The medians (one row per
+    range) are broadcast back onto the rows when ``small``, so the rows are
+    never shuffled by range alone; the result is a single aggregate.
     """
-    def med(c: Column) -> Column:
-        return F.median(c) if exact else F.percentile_approx(c, 0.5, accuracy)
-
-    counts = rows.groupBy(key).agg(F.count(F.lit(1)).alias("n_rows"))
-    comp = rows.filter(complete(cols))
-    meds = comp.groupBy(key).agg(F.count(F.lit(1)).alias("n_complete"),
-                                 *[med(F.col(f"`{c}`")).alias(f"_med_{c}") for c in cols])
-    # One row per range: bounded by the size-checked range table.
-    mads = (comp.join(F.broadcast(meds), key)
-                .groupBy(key)
-                .agg(*[med(F.abs(F.col(f"`{c}`") - F.col(f"_med_{c}"))).alias(f"_mad_{c}") for c in cols]))
-    return counts.join(meds, key, "left").join(mads, key, "left")
+    comp = {g: complete(cols) for g, cols in groups.items()}
+    first = [F.count(F.lit(1)).alias("n_rows")]
+    for g, cols in groups.items():
+        first.append(F.count_if(comp[g]).alias(f"n_complete_{g}"))
+        first += [_median(F.when(comp[g], F.col(f"`{c}`")), exact).alias(f"_med_{g}_{c}")
+                  for c in cols]
+    meds = rows.groupBy(key).agg(*first)
+    carried = [c for c in meds.columns if c != key]
+    second = [F.first(c).alias(c) for c in carried]
+    second += [_median(F.when(comp[g], F.abs(F.col(f"`{c}`") - F.col(f"_med_{g}_{c}"))), exact)
+               .alias(f"_mad_{g}_{c}") for g, cols in groups.items() for c in cols]
+    return rows.join(broadcast_if(meds, small), key).groupBy(key).agg(*second)
+
+
+def outlier_flag(group: str, c: str, threshold: float = DEFAULT_THRESHOLD) -> Column:
+    """True when column ``c`` of a complete row is an outlier for its range."""
+    return _is_outlier(F.col(f"`{c}`"), F.col(f"_med_{group}_{c}"), F.col(f"_mad_{group}_{c}"), threshold)
 
 
-def outlier_flag(c: str, threshold: float = DEFAULT_THRESHOLD) -> Column:
-    """True when column ``c`` of a complete row is an outlier for its range."""
-    d = F.abs(F.col(f"`{c}`") - F.col(f"_med_{c}"))
-    mad = F.col(f"_mad_{c}")
+def _is_outlier(x: Column, med: Column, mad: Column, threshold: float) -> Column:
+    d = F.abs(x - med)
     return F.when(mad == 0, d > 0).otherwise(F.lit(MAD_SCALE) * d / mad > threshold)
 
 
-def mad_keep_flag(rows_with_stats: DataFrame, cols, threshold: float = DEFAULT_THRESHOLD) -> Column:
-    any_out = reduce(lambda a, b: a | b, [F.coalesce(outlier_flag(c, threshold), F.lit(False)) for c in cols])
-    return (F.col("n_rows") <= 1) | (complete(cols) & ~any_out)
+def keep_flag(group: str, cols, threshold: float = DEFAULT_THRESHOLD) -> Column:
+    """The filter's verdict for a row joined to its range's statistics.
+
+    The per-column tests are one array expression rather than a tree of
+    dozens of OR-ed conditions, which keeps query optimisation fast.
+    """
+    vals = F.array(*[F.col(f"`{c}`").cast("double") for c in cols])
+    meds = F.array(*[F.col(f"_med_{group}_{c}").cast("double") for c in cols])
+    mads = F.array(*[F.col(f"_mad_{group}_{c}").cast("double") for c in cols])
+    flags = F.transform(vals, lambda v, i: F.coalesce(_is_outlier(v, meds[i], mads[i], threshold), F.lit(False)))
+    is_complete = ~F.exists(vals, lambda v: v.isNull())
+    return (F.col("n_rows") <= 1) | (is_complete & ~F.array_contains(flags, True))
+
+
+def flag_outliers(rows: DataFrame, groups: dict, key: str = "range_id",
+                  threshold: float = DEFAULT_THRESHOLD, small: bool = True) -> DataFrame:
+    """All rows with a boolean ``_keep_<g>`` per group: whether the filter keeps them.
+    ``small``: the statistics (one row per range) may be broadcast."""
+    stats = mad_stats(rows, groups, key, small=small)
+    flags = [keep_flag(g, cols, threshold).alias(f"_keep_{g}") for g, cols in groups.items()]
+    joined = rows.join(broadcast_if(stats, small), key, "left")
+    return joined.select(*[F.col(f"`{c}`") for c in rows.columns], *flags)
 
 
 def mad_filter(rows: DataFrame, cols, key: str = "range_id",
-               threshold: float = DEFAULT_THRESHOLD, flag_col: str | None = None) -> DataFrame:
-    """Rows that survive the outlier filter, or all rows with a keep flag when
-    ``flag_col`` is given. The per-range statistics are one row per range and
-    are broadcast back onto the rows, so the rows themselves do not move."""
-    stats = range_medians(rows, cols, key)
-    joined = rows.join(F.broadcast(stats), key, "left")
-    keep = mad_keep_flag(joined, cols, threshold)
-    stat_cols = [c for c in stats.columns if c != key]
-    if flag_col:
-        return joined.withColumn(flag_col, keep).drop(*stat_cols)
-    return joined.filter(keep).drop(*stat_cols)
+               threshold: float = DEFAULT_THRESHOLD, small: bool = True) -> DataFrame:
+    """Rows that survive the outlier filter over ``cols``."""
+    flagged = flag_outliers(rows, {"f": list(cols)}, key, threshold, small)
+    return flagged.filter(F.col("_keep_f")).drop("_keep_f")

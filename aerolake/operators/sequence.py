@@ -4,7 +4,7 @@ A lag by row offset over a whole device or range puts the entire series in
 one window partition; a device holding a large share of the data would then
 sit in a single task. Here rows are windowed per (series, hour) only, and the
 first rows of each hour are handed back to the hour before through a small
-per-series table of hour heads.
+per-series table of hour heads (at most ``n`` rows per hour).
 """
 
 from __future__ import annotations
@@ -19,41 +19,35 @@ def next_values(rows: DataFrame, series_cols, bucket_col: str, order_cols, value
     (k = 1..n), ordered by ``order_cols``; null past the series end.
 
     ``bucket_col`` must be a coarsening of the first order column (for
-    example its hour), so the series order runs bucket by bucket. Rows are
-    expected to be hash-partitioned by (series, bucket) already, which the
-    in-bucket window then reuses.
+    example its hour), so the series order runs bucket by bucket. Rows that
+    are already hash-partitioned by (series, bucket) are windowed and joined
+    without another exchange of the rows themselves.
     """
     series_cols = list(series_cols)
     part = series_cols + [bucket_col]
-    order = [F.col(c) for c in order_cols]
-    w = Window.partitionBy(*part).orderBy(*order)
-    wall = Window.partitionBy(*part)
-    staged = (rows.withColumn("_pos", F.row_number().over(w))
-                  .withColumn("_cnt", F.count(F.lit(1)).over(wall)))
-    for k in range(1, n + 1):
-        for c in value_cols:
-            staged = staged.withColumn(f"_in{k}_{c}", F.lead(F.col(f"`{c}`"), k).over(w))
-
-    # The first n rows of every bucket, in series order.
-    heads = staged.filter(F.col("_pos") <= n).select(
-        *part, "_pos", "_cnt", *[F.col(f"`{c}`") for c in value_cols])
+    w = Window.partitionBy(*part).orderBy(*[F.col(c) for c in order_cols])
+    leads = [F.lead(F.col(f"`{c}`"), k).over(w).alias(f"_in{k}_{c}")
+             for k in range(1, n + 1) for c in value_cols]
+    staged = rows.select("*", F.row_number().over(w).alias("_pos"),
+                         F.count(F.lit(1)).over(Window.partitionBy(*part)).alias("_cnt"), *leads)
+
+    # The first n rows of every bucket, in series order; only the last head of
+    # a bucket looks past the bucket's own rows.
     hw = Window.partitionBy(*series_cols).orderBy(F.col(bucket_col), F.col("_pos"))
-    for j in range(1, n + 1):
-        for c in value_cols:
-            heads = heads.withColumn(f"_carry{j}_{c}", F.lead(F.col(f"`{c}`"), j).over(hw))
-    # Only the last head of a bucket looks past the bucket's own rows.
-    carry = heads.filter(F.col("_pos") == F.least(F.col("_cnt"), F.lit(n))).select(
-        *part, *[F.col(f"_carry{j}_{c}") for j in range(1, n + 1) for c in value_cols])
+    carry = (staged.filter(F.col("_pos") <= n)
+             .select(*part, "_pos", "_cnt",
+                     *[F.lead(F.col(f"`{c}`"), j).over(hw).alias(f"_carry{j}_{c}")
+                       for j in range(1, n + 1) for c in value_cols])
+             .filter(F.col("_pos") == F.least(F.col("_cnt"), F.lit(n)))
+             .drop("_pos", "_cnt"))
 
     out = staged.join(carry, part, "left")
+    picks = []
     for k in range(1, n + 1):
         beyond = F.col("_pos") + k - F.col("_cnt")  # > 0: the row lies in a later bucket
         for c in value_cols:
             pick = F.lit(None)
             for j in range(1, n + 1):
                 pick = F.when(beyond == j, F.col(f"_carry{j}_{c}")).otherwise(pick)
-            out = out.withColumn(f"{prefix}{k}_{c}",
-                                 F.when(beyond <= 0, F.col(f"_in{k}_{c}")).otherwise(pick))
-    drop = ["_pos", "_cnt"] + [f"_in{k}_{c}" for k in range(1, n + 1) for c in value_cols] \
-        + [f"_carry{j}_{c}" for j in range(1, n + 1) for c in value_cols]
-    return out.drop(*drop)
+            picks.append(F.when(beyond <= 0, F.col(f"_in{k}_{c}")).otherwise(pick).alias(f"{prefix}{k}_{c}"))
+    return out.select(*[F.col(f"`{c}`") for c in rows.columns], *picks)

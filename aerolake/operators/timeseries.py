@@ -1,5 +1,10 @@
 """Hourly series building blocks: rollup, caps, stationary positions, melt,
-gap markers and per-range overrides."""
+gap markers and per-range overrides.
+
+The steps are written as a few wide ``select``s rather than long chains of
+single-column calls, so the logical plan stays small to analyse even when a
+job unions several loaders.
+"""
 
 from __future__ import annotations
 
@@ -7,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aerolake.functions.columns import hour_of, masked
+from aerolake.operators.joins import broadcast_if
 
 
 def _hours(n: int) -> Column:
@@ -17,14 +23,18 @@ def hourly_rollup(rows: DataFrame, value_cols, lat: str, lon: str, fix: str,
                   key: str = "range_id", ts: str = "timestamp") -> DataFrame:
     """Mean of every channel and of the fix-masked position per (key, UTC hour).
 
-    Nulls are skipped. The wide aggregate runs before any unpivot, so the
+    Nulls are skipped. Besides the hourly mean position, the sum and count of
+    the masked raw positions are kept (``_lat_sum``, ``_lat_n``, ...) so the
+    mean over all raw rows of a range can be derived later without another
+    pass over the rows. The wide aggregate runs before any unpivot, so the
     partial aggregation on the map side shrinks the shuffle to one row per
     hour and partition.
     """
+    mlat, mlon = masked(F.col(lat), F.col(fix)), masked(F.col(lon), F.col(fix))
     aggs = [F.avg(F.col(f"`{c}`")).alias(c) for c in value_cols]
-    aggs += [F.avg(masked(F.col(lat), F.col(fix))).alias("latitude"),
-             F.avg(masked(F.col(lon), F.col(fix))).alias("longitude")]
-    # Rows already partitioned by (key, _hour) group without another exchange.
+    aggs += [F.avg(mlat).alias("latitude"), F.avg(mlon).alias("longitude"),
+             F.sum(mlat).alias("_lat_sum"), F.count(mlat).alias("_lat_n"),
+             F.sum(mlon).alias("_lon_sum"), F.count(mlon).alias("_lon_n")]
     hour = F.col("_hour") if "_hour" in rows.columns else hour_of(F.col(ts))
     return rows.groupBy(F.col(key), hour.alias("hour")).agg(*aggs)
 
@@ -38,36 +48,7 @@ def keep_newest_hours(hourly: DataFrame, max_hours: int | None, key: str = "rang
     if max_hours is None:
         return hourly
     w = Window.partitionBy(key).orderBy(F.col("hour").desc())
-    return hourly.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") <= max_hours).drop("_rn")
-
-
-def add_grid_and_positions(hourly: DataFrame, ranges: DataFrame,
-                           raw_position_means: DataFrame | None = None,
-                           key: str = "range_id") -> DataFrame:
-    """Grid ends and stationary positions per range.
-
-    ``grid_first`` and ``grid_last`` are the range's first and last kept hour.
-    A range with ``mobile`` false puts one position on every hour: the mean of
-    its hourly positions, or of ``raw_position_means`` when given (the filtered
-    and calibrated pipelines average raw rows).
-    """
-    per_range = hourly.groupBy(key).agg(
-        F.min("hour").alias("grid_first"), F.max("hour").alias("grid_last"),
-        F.avg("latitude").alias("_hlat"), F.avg("longitude").alias("_hlon"))
-    if raw_position_means is not None:
-        per_range = per_range.join(raw_position_means, key, "left").select(
-            key, "grid_first", "grid_last",
-            F.col("raw_mean_latitude").alias("_mlat"), F.col("raw_mean_longitude").alias("_mlon"))
-    else:
-        per_range = per_range.select(key, "grid_first", "grid_last",
-                                     F.col("_hlat").alias("_mlat"), F.col("_hlon").alias("_mlon"))
-    flags = ranges.select(key, "mobile")
-    per_range = per_range.join(flags, key, "left")
-    out = hourly.join(per_range, key, "inner")
-    stationary = F.coalesce(~F.col("mobile"), F.lit(False))
-    return (out.withColumn("latitude", F.when(stationary, F.col("_mlat")).otherwise(F.col("latitude")))
-               .withColumn("longitude", F.when(stationary, F.col("_mlon")).otherwise(F.col("longitude")))
-               .drop("_mlat", "_mlon", "mobile"))
+    return hourly.select("*", F.row_number().over(w).alias("_rn")).filter(F.col("_rn") <= max_hours)
 
 
 def melt(wide: DataFrame, species_cols, id_cols) -> DataFrame:
@@ -83,25 +64,24 @@ def gap_markers(long_rows: DataFrame, key: str = "range_id") -> DataFrame:
     Over the grid of hours from the range's first to last kept hour, an hour is
     emitted when its mean is non-null, when it is a null or empty hour next to
     such an hour, or when it is an end of the grid. Empty hours come out with
-    null value and position. No dense grid is built: empty neighbours are
-    derived from each valued hour and its kept neighbours.
+    null value and position. No dense grid is built: the empty neighbours are
+    derived from each valued hour and its stored neighbours, so the work
+    follows the stored hours, not the length of the gaps.
 
-    Input columns: key, species, hour, value, latitude, longitude, grid_first, grid_last.
+    Input columns: key, species, hour, value, latitude, longitude, grid_first,
+    grid_last; other columns are carried through.
     """
     w = Window.partitionBy(key, "species").orderBy("hour")
     nn = F.col("value").isNotNull()
-    prev_h, next_h = F.lag("hour").over(w), F.lead("hour").over(w)
-    prev_nn, next_nn = F.lag(nn).over(w), F.lead(nn).over(w)
     h = F.col("hour")
-    staged = long_rows.select("*", prev_h.alias("_ph"), next_h.alias("_nh"),
-                              prev_nn.alias("_pnn"), next_nn.alias("_nnn"))
-    h1 = h + _hours(1)
-    hm1 = h - _hours(1)
+    staged = long_rows.select("*", F.lag("hour").over(w).alias("_ph"), F.lead("hour").over(w).alias("_nh"),
+                              F.lag(nn).over(w).alias("_pnn"), F.lead(nn).over(w).alias("_nnn"))
+    h1, hm1 = h + _hours(1), h - _hours(1)
+    pnn, nnn = F.coalesce(F.col("_pnn"), F.lit(False)), F.coalesce(F.col("_nnn"), F.lit(False))
     keep_self = (nn | (h == F.col("grid_first")) | (h == F.col("grid_last"))
-                 | (F.coalesce(F.col("_pnn"), F.lit(False)) & (F.col("_ph") == hm1))
-                 | (F.coalesce(F.col("_nnn"), F.lit(False)) & (F.col("_nh") == h1)))
+                 | (pnn & (F.col("_ph") == hm1)) | (nnn & (F.col("_nh") == h1)))
     emit_after = nn & F.col("_nh").isNotNull() & (F.col("_nh") > h1)
-    prev_covers = F.coalesce(F.col("_pnn"), F.lit(False)) & (F.col("_ph") == h - _hours(2))
+    prev_covers = pnn & (F.col("_ph") == h - _hours(2))
     emit_before = nn & F.col("_ph").isNotNull() & (F.col("_ph") < hm1) & ~prev_covers
     null_d = F.lit(None).cast("double")
 
@@ -118,38 +98,68 @@ def gap_markers(long_rows: DataFrame, key: str = "range_id") -> DataFrame:
     return staged.select(*other, F.inline(points))
 
 
+def range_labels(ranges: DataFrame, key: str = "range_id") -> DataFrame:
+    """Per range: the device label (``device_name`` or the device id as text),
+    the fixed location if complete, and whether positions are stationary."""
+    has_loc = F.col("location_latitude").isNotNull() & F.col("location_longitude").isNotNull()
+    return ranges.select(
+        key, F.coalesce(F.col("device_name"), F.col("device_id").cast("string")).alias("_label"),
+        F.when(has_loc, F.col("location_latitude")).alias("_loc_lat"),
+        F.when(has_loc, F.col("location_longitude")).alias("_loc_lon"),
+        F.coalesce(~F.col("mobile"), F.lit(False)).alias("_stationary"))
+
+
+def series_from_hourly(hourly: DataFrame, ranges: DataFrame, species, max_hours: int | None = None,
+                       raw_positions: bool = False, unit: str = "", small: bool = True) -> DataFrame:
+    """Wide hourly means (from :func:`hourly_rollup`) to the result form.
+
+    Steps: keep the newest ``max_hours`` hours, set stationary positions (the
+    mean of the kept hourly positions, or with ``raw_positions`` the mean over
+    the raw rows behind them), melt, gap markers, then the range's device
+    label and fixed location. Per-range tables are one row per range and are
+    broadcast when ``small`` (the range table passed its size check).
+    """
+    hourly = keep_newest_hours(hourly, max_hours)
+    if raw_positions:
+        mlat = F.try_divide(F.sum("_lat_sum"), F.sum("_lat_n"))
+        mlon = F.try_divide(F.sum("_lon_sum"), F.sum("_lon_n"))
+    else:
+        mlat, mlon = F.avg("latitude"), F.avg("longitude")
+    per_range = (hourly.groupBy("range_id")
+                 .agg(F.min("hour").alias("grid_first"), F.max("hour").alias("grid_last"),
+                      mlat.alias("_mlat"), mlon.alias("_mlon"))
+                 .join(range_labels(ranges), "range_id"))
+    st = F.col("_stationary")
+    wide = hourly.join(broadcast_if(per_range, small), "range_id").select(
+        "range_id", "hour", "grid_first", "grid_last", "_label", "_loc_lat", "_loc_lon",
+        F.when(st, F.col("_mlat")).otherwise(F.col("latitude")).alias("latitude"),
+        F.when(st, F.col("_mlon")).otherwise(F.col("longitude")).alias("longitude"),
+        *[F.col(f"`{c}`") for c in species])
+    long_rows = melt(wide, species, ["range_id", "hour", "grid_first", "grid_last", "_label", "_loc_lat",
+                                     "_loc_lon", "latitude", "longitude"])
+    thin = gap_markers(long_rows)
+    fixed = F.col("_loc_lat").isNotNull()
+    return thin.select(
+        "range_id", F.col("hour").alias("timestamp"),
+        F.when(fixed, F.col("_loc_lat")).otherwise(F.col("latitude")).alias("latitude"),
+        F.when(fixed, F.col("_loc_lon")).otherwise(F.col("longitude")).alias("longitude"),
+        "species", "value", F.col("_label").alias("device_id"), F.lit(unit).alias("unit"))
+
+
 def apply_overrides(rows: DataFrame, ranges: DataFrame, key: str = "range_id",
                     device_col: str = "device_id") -> DataFrame:
     """A range's ``device_name`` replaces the device label and its fixed
-    ``location`` replaces every position, gap markers included.
+    ``location`` replaces every position.
 
     Rows without a device label column take the range's device id as text.
     """
-    r = ranges.select(key, "device_name", "location_latitude", "location_longitude",
+    r = ranges.select(key, F.col("device_name").alias("_name"),
+                      F.col("location_latitude").alias("_llat"), F.col("location_longitude").alias("_llon"),
                       F.col("device_id").cast("string").alias("_range_device"))
-    has_loc = F.col("location_latitude").isNotNull() & F.col("location_longitude").isNotNull()
-    out = rows.join(F.broadcast(r), key, "left")
+    has_loc = F.col("_llat").isNotNull() & F.col("_llon").isNotNull()
     label = F.col(device_col) if device_col in rows.columns else F.col("_range_device")
-    return (out.withColumn(device_col, F.coalesce(F.col("device_name"), label))
-               .withColumn("latitude", F.when(has_loc, F.col("location_latitude")).otherwise(F.col("latitude")))
-               .withColumn("longitude", F.when(has_loc, F.col("location_longitude")).otherwise(F.col("longitude")))
-               .drop("device_name", "location_latitude", "location_longitude", "_range_device"))
-
-
-def series_from_hourly(hourly: DataFrame, ranges: DataFrame, species, max_hours: int | None = None,
-                       raw_position_means: DataFrame | None = None, unit: str = "") -> DataFrame:
-    """Wide hourly means to the result form: cap, stationary positions, melt,
-    gap markers and overrides."""
-    hourly = keep_newest_hours(hourly, max_hours)
-    hourly = add_grid_and_positions(hourly, ranges, raw_position_means)
-    long_rows = melt(hourly, species, ["range_id", "hour", "latitude", "longitude", "grid_first", "grid_last"])
-    thin = gap_markers(long_rows).withColumnRenamed("hour", "timestamp")
-    out = apply_overrides(thin, ranges)
-    return out.select("range_id", "timestamp", "latitude", "longitude", "species", "value",
-                      "device_id", F.lit(unit).alias("unit"))
-
-
-def raw_position_means(rows: DataFrame, lat: str, lon: str, fix: str, key: str = "range_id") -> DataFrame:
-    """Mean fix-masked position of each range's raw rows."""
-    return rows.groupBy(key).agg(F.avg(masked(F.col(lat), F.col(fix))).alias("raw_mean_latitude"),
-                                 F.avg(masked(F.col(lon), F.col(fix))).alias("raw_mean_longitude"))
+    keep = [c for c in rows.columns if c not in (device_col, "latitude", "longitude")]
+    return rows.join(r, key, "left").select(
+        *keep, F.coalesce(F.col("_name"), label).alias(device_col),
+        F.when(has_loc, F.col("_llat")).otherwise(F.col("latitude")).alias("latitude"),
+        F.when(has_loc, F.col("_llon")).otherwise(F.col("longitude")).alias("longitude"))

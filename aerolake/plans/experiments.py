@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from aerolake.functions.columns import sorted_distinct
-from aerolake.operators.joins import bounded_broadcast
+from aerolake.operators.joins import BROADCAST_ROW_LIMIT, broadcast_if, fits_broadcast
 from aerolake.plans import loaders
 from aerolake.schemas import RESULT_COLUMNS, RESULT_SCHEMA, V3_HOURLY_SPECIES, V4_HOURLY_SPECIES
 from aerolake.sources.ranges import (CALIBRATED_V4_LOADERS, DEMO_LOADERS, FILTERED_V4_LOADERS,
@@ -33,53 +33,51 @@ class FleetTables:
     calib_models: DataFrame
 
 
-def expand_proxy_ranges(ranges: DataFrame, max_depth: int = 64) -> DataFrame:
+def expand_proxy_ranges(ranges: DataFrame) -> DataFrame:
     """(root_experiment_id, path, range_id) for every concrete range reachable from each root.
 
     Every experiment is a root. The walk follows Proxy ranges level by level
-    and never re-enters an experiment already on the path, so cycles end.
-    Each level is a join against the small proxy-edge table; the loop stops
-    when a level adds nothing (at most one level per distinct experiment).
+    and never re-enters an experiment already on the path, so cycles end. A
+    path visits each proxy-owning experiment at most once, so their number
+    (one count over the small proxy-edge table) bounds the depth; each level
+    is a join against that table.
     """
     edges = (ranges.filter(F.col("loader") == PROXY_LOADER)
              .select(F.col("experiment_id").alias("_from"), F.explode("experiment_ids").alias("_to"))
              .filter(F.col("_to").isNotNull()).distinct())
-    edges = bounded_broadcast(edges)
+    depth = edges.select("_from").distinct().count()
+    edges = broadcast_if(edges, depth <= BROADCAST_ROW_LIMIT)
     frontier = ranges.select(F.col("experiment_id").alias("root_experiment_id")).distinct().select(
         "root_experiment_id", F.array(F.col("root_experiment_id")).alias("path"),
         F.col("root_experiment_id").alias("_exp"))
-    levels = [frontier]
-    for _ in range(max_depth):
-        nxt = (frontier.join(edges, frontier["_exp"] == edges["_from"])
-               .filter(~F.array_contains(F.col("path"), F.col("_to")))
-               .select("root_experiment_id", F.concat(F.col("path"), F.array(F.col("_to"))).alias("path"),
-                       F.col("_to").alias("_exp")))
-        if nxt.isEmpty():
-            break
-        levels.append(nxt)
-        frontier = nxt
-    walk = levels[0]
-    for lv in levels[1:]:
-        walk = walk.unionByName(lv)
+    walk = frontier
+    for _ in range(depth):
+        frontier = (frontier.join(edges, frontier["_exp"] == edges["_from"])
+                    .filter(~F.array_contains(F.col("path"), F.col("_to")))
+                    .select("root_experiment_id", F.concat(F.col("path"), F.array(F.col("_to"))).alias("path"),
+                            F.col("_to").alias("_exp")))
+        walk = walk.unionByName(frontier)
     concrete = ranges.filter(F.col("loader") != PROXY_LOADER).select(
         F.col("experiment_id").alias("_exp"), "range_id")
     return walk.join(concrete, "_exp").select("root_experiment_id", "path", "range_id")
 
 
-def concrete_results(tables: FleetTables, ranges: DataFrame) -> DataFrame:
+def concrete_results(tables: FleetTables, ranges: DataFrame, small: bool | None = None) -> DataFrame:
     """Every loader over the ranges of its kind: (range_id + result form).
 
     Precomputed ranges run the loader they name; Proxy ranges yield nothing
-    here (they are resolved by ``expand_proxy_ranges``).
+    here (they are resolved by ``expand_proxy_ranges``). The range table's
+    size is checked once and shared by every loader.
     """
+    small = fits_broadcast(ranges) if small is None else small
     parts = [
-        loaders.hourly_v3(tables.readings_v3, ranges),
-        loaders.demo_raw_v3(tables.readings_v3, ranges),
-        loaders.hourly_v4(tables.readings_v4, ranges),
-        loaders.hourly_v4_filtered(tables.readings_v4, ranges),
-        loaders.hourly_v4_calibrated(tables.readings_v4, ranges, tables.calib_models),
-        loaders.fleet_positions(tables.readings_v4, ranges),
-        loaders.station_series(tables.station_readings, tables.station_sites, ranges),
+        loaders.hourly_v3(tables.readings_v3, ranges, small=small),
+        loaders.demo_raw_v3(tables.readings_v3, ranges, small=small),
+        loaders.hourly_v4(tables.readings_v4, ranges, small=small),
+        loaders.hourly_v4_filtered(tables.readings_v4, ranges, small=small),
+        loaders.hourly_v4_calibrated(tables.readings_v4, ranges, tables.calib_models, small=small),
+        loaders.fleet_positions(tables.readings_v4, ranges, small=small),
+        loaders.station_series(tables.station_readings, tables.station_sites, ranges, small=small),
     ]
     out = parts[0]
     for p in parts[1:]:
@@ -91,11 +89,13 @@ def experiment_results(tables: FleetTables, ranges: DataFrame) -> DataFrame:
     """Union of every experiment's range outputs, proxies expanded, no dedupe.
 
     Each concrete range is computed once; a range reached from a root by two
-    paths appears twice under that root.
+    paths appears twice under that root. The expansion has one row per
+    (root, path, range) and is broadcast when the range table is small.
     """
-    expansion = bounded_broadcast(expand_proxy_ranges(ranges).select(
-        F.col("root_experiment_id").alias("experiment_id"), "range_id"))
-    rows = concrete_results(tables, ranges)
+    small = fits_broadcast(ranges)
+    expansion = broadcast_if(expand_proxy_ranges(ranges).select(
+        F.col("root_experiment_id").alias("experiment_id"), "range_id"), small)
+    rows = concrete_results(tables, ranges, small)
     return rows.join(expansion, "range_id").select("experiment_id", "range_id", *RESULT_COLUMNS)
 
 

@@ -13,12 +13,11 @@ from pyspark.sql import functions as F
 
 from aerolake.functions.columns import nans_to_nulls
 from aerolake.operators.cleaning import distinct_by_hour, with_fingerprint
-from aerolake.operators.joins import assign_ranges, bounded_broadcast
+from aerolake.operators.joins import assign_ranges, bounded_broadcast, broadcast_if, fits_broadcast
 from aerolake.operators.models import distinct_models, model_value, models_for_ranges
-from aerolake.operators.quality import complete, mad_filter
+from aerolake.operators.quality import complete, flag_outliers
 from aerolake.operators.sequence import next_values
-from aerolake.operators.timeseries import (apply_overrides, hourly_rollup, melt, raw_position_means,
-                                           series_from_hourly)
+from aerolake.operators.timeseries import apply_overrides, hourly_rollup, melt, series_from_hourly
 from aerolake.schemas import (NO2_FEATURES, NO2_FILTER_COLUMNS, PM10_FEATURES, PM10_FILTER_COLUMNS,
                               RANGE_RESULT_COLUMNS, V3_HOURLY_SPECIES, V4_FILTER_COLUMNS,
                               V4_HOURLY_SPECIES)
@@ -33,98 +32,117 @@ NO2_SPECIES = "NO₂"
 PM10_SPECIES = "PM10"
 
 
-def _range_rows(readings: DataFrame, ranges: DataFrame, keep_cols) -> DataFrame:
-    rows = assign_ranges(with_fingerprint(readings), ranges)
-    return distinct_by_hour(rows, keep_cols)
+def _range_rows(readings: DataFrame, ranges: DataFrame, keep_cols, small: bool | None = None):
+    """Deduplicated rows of each range, and whether the range table is small
+    enough for its per-range tables to be broadcast (checked unless given)."""
+    small = fits_broadcast(ranges) if small is None else small
+    rows = assign_ranges(with_fingerprint(readings), ranges, small=small)
+    return distinct_by_hour(rows, keep_cols), small
 
 
 def hourly_v3(readings_v3: DataFrame, ranges: DataFrame,
-              max_hours: int | None = DEFAULT_MAX_HOURS) -> DataFrame:
+              max_hours: int | None = DEFAULT_MAX_HOURS, small: bool | None = None) -> DataFrame:
     """Hourly means of six v3 channels per HourlyV3 / HourlyDemo range, with gap markers."""
     r = ranges_of_kind(ranges, HOURLY_V3_LOADERS)
-    rows = _range_rows(readings_v3, r, V3_HOURLY_SPECIES + ["latitude", "longitude", "gps_fix"])
+    rows, small = _range_rows(readings_v3, r, V3_HOURLY_SPECIES + ["latitude", "longitude", "gps_fix"], small)
     hourly = hourly_rollup(rows, V3_HOURLY_SPECIES, "latitude", "longitude", "gps_fix")
-    return series_from_hourly(hourly, r, V3_HOURLY_SPECIES, max_hours)
+    return series_from_hourly(hourly, r, V3_HOURLY_SPECIES, max_hours, small=small)
 
 
 def hourly_v4(readings_v4: DataFrame, ranges: DataFrame,
-              max_hours: int | None = DEFAULT_MAX_HOURS) -> DataFrame:
+              max_hours: int | None = DEFAULT_MAX_HOURS, small: bool | None = None) -> DataFrame:
     """Hourly means of the 44 v4 channels per HourlyV4 range, with gap markers.
     Species lat and long are unmasked means; row positions are fix-masked."""
     r = ranges_of_kind(ranges, HOURLY_V4_LOADERS)
-    rows = _range_rows(readings_v4, r, V4_HOURLY_SPECIES)
+    rows, small = _range_rows(readings_v4, r, V4_HOURLY_SPECIES, small)
     hourly = hourly_rollup(rows, V4_HOURLY_SPECIES, "lat", "long", "fix")
-    return series_from_hourly(hourly, r, V4_HOURLY_SPECIES, max_hours)
+    return series_from_hourly(hourly, r, V4_HOURLY_SPECIES, max_hours, small=small)
 
 
-def hourly_v4_filtered(readings_v4: DataFrame, ranges: DataFrame) -> DataFrame:
-    """Hourly v4 means after dropping incomplete and MAD-outlier raw rows per range."""
+def hourly_v4_filtered(readings_v4: DataFrame, ranges: DataFrame, small: bool | None = None) -> DataFrame:
+    """Hourly v4 means after dropping incomplete and MAD-outlier raw rows per range.
+    Stationary positions average the kept raw rows; no cap on hours."""
     r = ranges_of_kind(ranges, FILTERED_V4_LOADERS)
-    rows = _range_rows(readings_v4, r, V4_HOURLY_SPECIES)
-    kept = mad_filter(rows, V4_FILTER_COLUMNS)
+    rows, small = _range_rows(readings_v4, r, V4_HOURLY_SPECIES, small)
+    kept = flag_outliers(rows, {"f": V4_FILTER_COLUMNS}, small=small).filter(F.col("_keep_f"))
     hourly = hourly_rollup(kept, V4_HOURLY_SPECIES, "lat", "long", "fix")
-    return series_from_hourly(hourly, r, V4_HOURLY_SPECIES, None,
-                              raw_position_means(kept, "lat", "long", "fix"))
+    return series_from_hourly(hourly, r, V4_HOURLY_SPECIES, None, raw_positions=True, small=small)
 
 
-def score_calibrated_rows(rows: DataFrame, ranges: DataFrame, calib_models: DataFrame) -> DataFrame:
-    """Per raw row of a calibrated range, the NO2 and PM10 predictions.
+_ORDER = ["timestamp", "_fp1", "_fp2"]
 
-    Each pollutant is filtered on its own inputs; rows failing a filter keep
-    a null prediction. Lags are the next later kept rows (the stored models
-    look one and two readings ahead).
+
+def _predictions(kept: DataFrame, per_range_models: DataFrame, prefix: str, feature_cols,
+                 small: bool) -> DataFrame:
+    """(range_id, _hour, _pred) for kept rows whose range has a model."""
+    m = broadcast_if(per_range_models.filter(F.col(f"{prefix}_features").isNotNull()), small)
+    pred = model_value(F.col(f"{prefix}_features"), F.col(f"{prefix}_coefficients"),
+                       F.col(f"{prefix}_intercept"), F.col(f"{prefix}_log"), feature_cols)
+    return kept.join(m, "range_id").select("range_id", "_hour", pred.alias("_pred"))
+
+
+def calibrated_predictions(rows: DataFrame, ranges: DataFrame, calib_models: DataFrame, small: bool = True):
+    """Per raw row of a calibrated range, NO2 and PM10 predictions.
+
+    Returns two DataFrames of (range_id, _hour, _pred), one per pollutant.
+    Each pollutant is filtered on its own inputs (one shared pass of range
+    statistics); rows failing a filter get no prediction. The lag features
+    are the next later kept rows of the range (the stored models look one and
+    two readings ahead), found per (range, hour) plus a small hand-over
+    between hours, so a long range never lands in a single task.
     """
     models = distinct_models(calib_models)
     per_range = (models_for_ranges(ranges, models, "no2_models", "NO2", "no2")
                  .join(models_for_ranges(ranges, models, "pm10_models", "PM10", "pm10"), "range_id"))
-    flagged = mad_filter(rows, NO2_FILTER_COLUMNS, flag_col="_keep_no2")
-    flagged = mad_filter(flagged, PM10_FILTER_COLUMNS, flag_col="_keep_pm10")
-    flagged = (flagged
-               .withColumn("_no2_part", F.col("_keep_no2") & complete(NO2_FILTER_COLUMNS))
-               .withColumn("_pm10_part", F.col("_keep_pm10") & complete(PM10_FILTER_COLUMNS)
-                           & (F.col("pm110a") > 0) & (F.col("pm210a") > 0))
-               .withColumn("log_pm110a", F.log(F.col("pm110a")))
-               .withColumn("log_pm210a", F.log(F.col("pm210a"))))
-    order = ["timestamp", "_fp1", "_fp2"]
-    with_lags = next_values(flagged, ["range_id", "_no2_part"], "_hour", order, ["afewrk3"], 1, "_nx")
-    with_lags = next_values(with_lags, ["range_id", "_pm10_part"], "_hour", order,
-                            ["log_pm110a", "log_pm210a"], 2, "_px")
-    with_lags = (with_lags
-                 .withColumn("lag_afewrk3_1", F.col("_nx1_afewrk3"))
-                 .withColumn("lag_log_pm110a_1", F.col("_px1_log_pm110a"))
-                 .withColumn("lag_log_pm110a_2", F.col("_px2_log_pm110a"))
-                 .withColumn("lag_log_pm210a_1", F.col("_px1_log_pm210a"))
-                 .withColumn("lag_log_pm210a_2", F.col("_px2_log_pm210a")))
-    # One model row per range: bounded by the size-checked range table.
-    scored = with_lags.join(F.broadcast(per_range), "range_id", "left")
-    no2 = model_value(F.col("no2_features"), F.col("no2_coefficients"), F.col("no2_intercept"),
-                      F.col("no2_log"), NO2_FEATURES)
-    pm10 = model_value(F.col("pm10_features"), F.col("pm10_coefficients"), F.col("pm10_intercept"),
-                       F.col("pm10_log"), PM10_FEATURES)
-    return (scored.withColumn("no2_pred", F.when(F.col("_no2_part") & complete(NO2_FEATURES), no2))
-                  .withColumn("pm10_pred", F.when(F.col("_pm10_part") & complete(PM10_FEATURES), pm10)))
-
-
-def hourly_v4_calibrated(readings_v4: DataFrame, ranges: DataFrame, calib_models: DataFrame) -> DataFrame:
+    flagged = flag_outliers(rows, {"no2": NO2_FILTER_COLUMNS, "pm10": PM10_FILTER_COLUMNS}, small=small)
+
+    no2_rows = flagged.filter(F.col("_keep_no2") & complete(NO2_FILTER_COLUMNS))
+    no2_rows = next_values(no2_rows, ["range_id"], "_hour", _ORDER, ["afewrk3"], 1, "_nx")
+    no2_rows = no2_rows.withColumnRenamed("_nx1_afewrk3", "lag_afewrk3_1")
+    no2 = _predictions(no2_rows, per_range, "no2", NO2_FEATURES, small)
+
+    pm_rows = flagged.filter(F.col("_keep_pm10") & complete(PM10_FILTER_COLUMNS)
+                             & (F.col("pm110a") > 0) & (F.col("pm210a") > 0))
+    pm_rows = pm_rows.select("*", F.log(F.col("pm110a")).alias("log_pm110a"),
+                             F.log(F.col("pm210a")).alias("log_pm210a"))
+    pm_rows = next_values(pm_rows, ["range_id"], "_hour", _ORDER, ["log_pm110a", "log_pm210a"], 2, "_px")
+    pm_rows = pm_rows.select("*", *[F.col(f"_px{k}_{c}").alias(f"lag_{c}_{k}")
+                                    for k in (1, 2) for c in ("log_pm110a", "log_pm210a")])
+    pm10 = _predictions(pm_rows, per_range, "pm10", PM10_FEATURES, small)
+    return no2, pm10
+
+
+def hourly_v4_calibrated(readings_v4: DataFrame, ranges: DataFrame, calib_models: DataFrame,
+                         small: bool | None = None) -> DataFrame:
     """Hourly calibrated NO₂ and PM10 in μg/m³ per HourlyV4Calibrated range.
 
     Predictions are made per raw row and then averaged per hour; rows
-    without a prediction still count for positions and the hour grid.
+    without a prediction still count for positions and the hour grid, and
+    stationary positions average every raw row of the range.
     """
     r = ranges_of_kind(ranges, CALIBRATED_V4_LOADERS)
     needed = sorted(set(NO2_FILTER_COLUMNS + PM10_FILTER_COLUMNS + ["lat", "long", "fix"]))
-    rows = _range_rows(readings_v4, r, needed)
-    scored = score_calibrated_rows(rows, r, calib_models)
-    hourly = (scored.withColumn(NO2_SPECIES, F.col("no2_pred")).withColumn(PM10_SPECIES, F.col("pm10_pred")))
-    hourly = hourly_rollup(hourly, [NO2_SPECIES, PM10_SPECIES], "lat", "long", "fix")
-    return series_from_hourly(hourly, r, [NO2_SPECIES, PM10_SPECIES], None,
-                              raw_position_means(rows, "lat", "long", "fix"), CALIBRATED_UNIT)
-
-
-def demo_raw_v3(readings_v3: DataFrame, ranges: DataFrame) -> DataFrame:
+    rows, small = _range_rows(readings_v4, r, needed, small)
+    no2, pm10 = calibrated_predictions(rows, r, calib_models, small)
+    null_d = F.lit(None).cast("double")
+    null_i = F.lit(None).cast("int")
+    parts = (rows.select("range_id", "_hour", null_d.alias(NO2_SPECIES), null_d.alias(PM10_SPECIES),
+                         "lat", "long", "fix")
+             .unionByName(no2.select("range_id", "_hour", F.col("_pred").alias(NO2_SPECIES),
+                                     null_d.alias(PM10_SPECIES), null_d.alias("lat"), null_d.alias("long"),
+                                     null_i.alias("fix")))
+             .unionByName(pm10.select("range_id", "_hour", null_d.alias(NO2_SPECIES),
+                                      F.col("_pred").alias(PM10_SPECIES), null_d.alias("lat"),
+                                      null_d.alias("long"), null_i.alias("fix"))))
+    hourly = hourly_rollup(parts, [NO2_SPECIES, PM10_SPECIES], "lat", "long", "fix")
+    return series_from_hourly(hourly, r, [NO2_SPECIES, PM10_SPECIES], None, raw_positions=True,
+                              unit=CALIBRATED_UNIT, small=small)
+
+
+def demo_raw_v3(readings_v3: DataFrame, ranges: DataFrame, small: bool | None = None) -> DataFrame:
     """Raw v3 rows of each Demo range melted to one row per channel, positions as stored."""
     r = ranges_of_kind(ranges, DEMO_LOADERS)
-    rows = assign_ranges(with_fingerprint(readings_v3), r)
+    rows = assign_ranges(with_fingerprint(readings_v3), r, small=small)
     rows = rows.dropDuplicates(["range_id", "id", "timestamp", "_fp1", "_fp2"])
     rows = nans_to_nulls(rows.select("range_id", "id", "timestamp", "latitude", "longitude",
                                      *V3_HOURLY_SPECIES))
@@ -133,12 +151,13 @@ def demo_raw_v3(readings_v3: DataFrame, ranges: DataFrame) -> DataFrame:
                             F.col("id").cast("string").alias("device_id"), F.lit("").alias("unit"))
 
 
-def station_series(station_readings: DataFrame, station_sites: DataFrame, ranges: DataFrame) -> DataFrame:
+def station_series(station_readings: DataFrame, station_sites: DataFrame, ranges: DataFrame,
+                   small: bool | None = None) -> DataFrame:
     """Stored station values of each Station range's site and species, with the site position."""
     r = ranges_of_kind(ranges, STATION_LOADERS).select(
         "range_id", F.col("site_code").alias("_site"), F.upper("range_species").alias("_sp"),
         F.col("start_ts").alias("_start"), F.col("end_ts").alias("_end"))
-    r = bounded_broadcast(r)
+    r = broadcast_if(r, fits_broadcast(r) if small is None else small)
     sr = station_readings
     ts = sr["timestamp"]
     cond = ((sr["site_code"] == r["_site"]) & (F.upper(sr["species_code"]) == r["_sp"])
@@ -157,7 +176,8 @@ def station_series(station_readings: DataFrame, station_sites: DataFrame, ranges
 STATUS_ROWS = 300
 
 
-def fleet_positions(readings_v4: DataFrame, ranges: DataFrame, n: int = STATUS_ROWS) -> DataFrame:
+def fleet_positions(readings_v4: DataFrame, ranges: DataFrame, n: int = STATUS_ROWS,
+                    small: bool | None = None) -> DataFrame:
     """Per V4Status range, the fleet's newest ``n`` v4 rows as positions with the id as value.
 
     The top-n is a distributed take-ordered (each partition keeps its n
@@ -172,5 +192,5 @@ def fleet_positions(readings_v4: DataFrame, ranges: DataFrame, n: int = STATUS_R
                    F.col("id").cast("string").alias("device_id"), F.lit("").alias("unit"),
                    F.lit(1).alias("_k")))
     # Every status range receives the same n rows: at most n x status ranges.
-    rows = bounded_broadcast(r).join(top, "_k").drop("_k")
+    rows = broadcast_if(r, fits_broadcast(r) if small is None else small).join(top, "_k").drop("_k")
     return apply_overrides(rows, ranges).select(*RANGE_RESULT_COLUMNS)

@@ -9,15 +9,19 @@ from pyspark.sql import SparkSession
 
 
 def build_session(master: str | None = None, app_name: str = "aerolake",
-                  shuffle_partitions: int | None = None) -> SparkSession:
+                  shuffle_partitions: int | None = None, driver_memory: str | None = None) -> SparkSession:
     """Create (or reuse) a session configured for the jobs.
 
     Instants are handled in UTC, adaptive execution re-plans joins and
     splits skewed partitions at run time, and the web UI stays off.
+    ``driver_memory`` only takes effect when this call starts the JVM (local
+    mode); on a cluster it is set by the launcher.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
+    if driver_memory:
+        builder = builder.config("spark.driver.memory", driver_memory)
     builder = (
         builder.config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.adaptive.enabled", "true")

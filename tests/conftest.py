@@ -12,7 +12,7 @@ def data_dir(scale: str) -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    s = build_session("local[4]", "aerolake-tests", shuffle_partitions=4)
+    s = build_session("local[4]", "aerolake-tests", shuffle_partitions=4, driver_memory="4g")
     s.sparkContext.setLogLevel("ERROR")
     ensure_checkpoint_dir(s, tempfile.mkdtemp(prefix="aerolake-ckpt-"))
     yield s
