@@ -14,12 +14,19 @@ def nan_to_null(c: Column) -> Column:
     return F.nanvl(c, F.lit(None).cast("double"))
 
 
+def q(name: str) -> str:
+    """A column name quoted for SQL text."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def nans_to_nulls(df: DataFrame, columns=None) -> DataFrame:
-    """Replace NaN with null in every double column (or the given ones)."""
+    """Replace NaN with null in every double column (or the given ones).
+
+    Written as one ``selectExpr`` so a wide table costs one call to build."""
     targets = set(columns) if columns is not None else {
         f.name for f in df.schema.fields if isinstance(f.dataType, (T.DoubleType, T.FloatType))}
-    return df.select([nan_to_null(F.col(f"`{f.name}`")).alias(f.name) if f.name in targets
-                      else F.col(f"`{f.name}`") for f in df.schema.fields])
+    return df.selectExpr(*[f"nanvl({q(f.name)}, CAST(NULL AS DOUBLE)) AS {q(f.name)}" if f.name in targets
+                           else q(f.name) for f in df.schema.fields])
 
 
 def hour_of(ts: Column) -> Column:
@@ -54,6 +61,7 @@ def row_fingerprint(df: DataFrame, columns=None) -> tuple[Column, Column]:
     around 2^-96. Deduplicating on (key, fingerprint) lets a shuffle carry only
     the columns a job needs instead of every stored column.
     """
-    cols = [F.col(f"`{c}`") for c in (columns or df.columns)]
-    nulls = F.concat_ws("", *[F.when(c.isNull(), F.lit("1")).otherwise(F.lit("0")) for c in cols])
-    return F.xxhash64(nulls, *cols), F.hash(*cols, nulls)
+    cols = [q(c) for c in (columns or df.columns)]
+    nulls = "concat_ws('', " + ", ".join(f"IF({c} IS NULL, '1', '0')" for c in cols) + ")"
+    return (F.expr(f"xxhash64({nulls}, {', '.join(cols)})"),
+            F.expr(f"hash({', '.join(cols)}, {nulls})"))

@@ -3,8 +3,10 @@
 Each function takes a session and the folder holding the tables
 (``<name>.parquet``) and returns the job's result DataFrame with its
 default parameters. Parameters that name a moment ("now", "at") default to
-a moment derived from the data itself, so a job is meaningful on any
-snapshot; the library functions they call take every parameter explicitly.
+a moment derived from the data itself (the newest stored reading), so a job
+is meaningful on any snapshot; the library functions they call take every
+parameter explicitly. Jobs that store a table write it under a fresh folder
+of the session's shared checkpoint directory and return what they wrote.
 """
 
 from __future__ import annotations
@@ -12,12 +14,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerolake.plans import experiments, loaders
+from aerolake.plans import (experiments, feeds, fleet, ingest, loaders, quality_reports, results, v3_live,
+                            weather)
 from aerolake.session import shared_dir
 from aerolake.sources.ranges import PRECOMPUTED_LOADER, parse_ranges
 from aerolake.sources.tables import read_table
 
 
+def latest_time(*tables: DataFrame, col: str = "timestamp"):
+    """The greatest ``col`` over the given tables: the default "now" of the jobs.
+    One scalar aggregate per table."""
+    vals = [t.agg(F.max(col)).first()[0] for t in tables]
+    vals = [v for v in vals if v is not None]
+    return max(vals) if vals else None
+
+
 def _ranges(spark: SparkSession, tables_dir: str) -> DataFrame:
     return parse_ranges(read_table(spark, tables_dir, "device_ranges"))
 
@@ -27,45 +38,48 @@ def _direct(ranges: DataFrame) -> DataFrame:
     return ranges.filter(F.col("loader") != PRECOMPUTED_LOADER)
 
 
+def _t(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    return read_table(spark, tables_dir, name)
+
+
+# ------------------------------------------------------------------ loaders
+
 def hourly_v3(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return loaders.hourly_v3(read_table(spark, tables_dir, "readings_v3"), _direct(_ranges(spark, tables_dir)))
+    return loaders.hourly_v3(_t(spark, tables_dir, "readings_v3"), _direct(_ranges(spark, tables_dir)))
 
 
 def demo_raw_v3(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return loaders.demo_raw_v3(read_table(spark, tables_dir, "readings_v3"), _direct(_ranges(spark, tables_dir)))
+    return loaders.demo_raw_v3(_t(spark, tables_dir, "readings_v3"), _direct(_ranges(spark, tables_dir)))
 
 
 def hourly_v4(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return loaders.hourly_v4(read_table(spark, tables_dir, "readings_v4"), _direct(_ranges(spark, tables_dir)))
+    return loaders.hourly_v4(_t(spark, tables_dir, "readings_v4"), _direct(_ranges(spark, tables_dir)))
 
 
 def hourly_v4_filtered(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return loaders.hourly_v4_filtered(read_table(spark, tables_dir, "readings_v4"),
-                                      _direct(_ranges(spark, tables_dir)))
+    return loaders.hourly_v4_filtered(_t(spark, tables_dir, "readings_v4"), _direct(_ranges(spark, tables_dir)))
 
 
 def hourly_v4_calibrated(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return loaders.hourly_v4_calibrated(read_table(spark, tables_dir, "readings_v4"),
-                                        _direct(_ranges(spark, tables_dir)),
-                                        read_table(spark, tables_dir, "calib_models"))
+    return loaders.hourly_v4_calibrated(_t(spark, tables_dir, "readings_v4"), _direct(_ranges(spark, tables_dir)),
+                                        _t(spark, tables_dir, "calib_models"))
 
 
 def station_series(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return loaders.station_series(read_table(spark, tables_dir, "station_readings"),
-                                  read_table(spark, tables_dir, "station_sites"),
+    return loaders.station_series(_t(spark, tables_dir, "station_readings"), _t(spark, tables_dir, "station_sites"),
                                   _direct(_ranges(spark, tables_dir)))
 
 
 def fleet_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return loaders.fleet_positions(read_table(spark, tables_dir, "readings_v4"),
-                                   _direct(_ranges(spark, tables_dir)))
+    return loaders.fleet_positions(_t(spark, tables_dir, "readings_v4"), _direct(_ranges(spark, tables_dir)))
+
 
+# -------------------------------------------------------------- experiments
 
 def _fleet(spark: SparkSession, tables_dir: str) -> experiments.FleetTables:
-    def rt(name):
-        return read_table(spark, tables_dir, name)
-    return experiments.FleetTables(rt("readings_v3"), rt("readings_v4"), rt("station_readings"),
-                                   rt("station_sites"), rt("calib_models"))
+    return experiments.FleetTables(*[_t(spark, tables_dir, n) for n in
+                                     ("readings_v3", "readings_v4", "station_readings", "station_sites",
+                                      "calib_models")])
 
 
 def expand_proxy_ranges(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -82,8 +96,8 @@ def experiment_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def experiment_series_api(spark: SparkSession, tables_dir: str) -> DataFrame:
-    results = experiments.experiment_results(_fleet(spark, tables_dir), _ranges(spark, tables_dir))
-    return experiments.nest_series(experiments.filter_results(results))
+    res = experiments.experiment_results(_fleet(spark, tables_dir), _ranges(spark, tables_dir))
+    return experiments.nest_series(experiments.filter_results(res))
 
 
 def series_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -91,24 +105,304 @@ def series_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def all_device_ranges(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return experiments.all_device_ranges(read_table(spark, tables_dir, "readings_v3"),
-                                         read_table(spark, tables_dir, "readings_v4"))
+    return experiments.all_device_ranges(_t(spark, tables_dir, "readings_v3"), _t(spark, tables_dir, "readings_v4"))
 
 
 def uncalibrated_ranges(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return experiments.uncalibrated_ranges(_ranges(spark, tables_dir), read_table(spark, tables_dir, "calib_models"))
+    return experiments.uncalibrated_ranges(_ranges(spark, tables_dir), _t(spark, tables_dir, "calib_models"))
 
 
 def refresh_precomputed_results(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Refresh into a new store under the session's shared checkpoint folder."""
     store = shared_dir(spark, "precomputed")
-    now = latest_time(read_table(spark, tables_dir, "readings_v4"))
+    now = latest_time(_t(spark, tables_dir, "readings_v4"), _t(spark, tables_dir, "readings_v3"))
     return experiments.refresh_precomputed_results(_fleet(spark, tables_dir), _ranges(spark, tables_dir),
                                                    now, store)
 
 
-def latest_time(*tables: DataFrame, col: str = "timestamp"):
-    """The greatest ``col`` over the given tables: the default "now" of the jobs."""
-    vals = [t.agg(F.max(col)).first()[0] for t in tables]
-    vals = [v for v in vals if v is not None]
-    return max(vals) if vals else None
+def _results(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return experiments.experiment_results(_fleet(spark, tables_dir), _ranges(spark, tables_dir))
+
+
+# ------------------------------------------------------------------- alerts
+
+def alert_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return results.alert_flags(_results(spark, tables_dir), _t(spark, tables_dir, "alert_rules"))
+
+
+def alert_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return results.alert_transitions(alert_flags(spark, tables_dir))
+
+
+def refresh_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    now = latest_time(_t(spark, tables_dir, "readings_v4"), _t(spark, tables_dir, "readings_v3"))
+    return results.refresh_alerts(_t(spark, tables_dir, "alert_rules"), _results(spark, tables_dir), now,
+                                  shared_dir(spark, "alerts"))
+
+
+def limit_exceedances(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return results.limit_exceedances(_results(spark, tables_dir))
+
+
+def classify_levels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return results.classify_levels(_results(spark, tables_dir))
+
+
+def to_local_time(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return results.to_local_time(_results(spark, tables_dir))
+
+
+def _snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Map snapshot of NO₂ at the newest hour with a calibrated NO₂ result."""
+    res = _results(spark, tables_dir)
+    at = latest_time(res.filter(F.col("species") == loaders.NO2_SPECIES))
+    return results.map_snapshot(res, at, loaders.NO2_SPECIES)
+
+
+def map_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _snapshot(spark, tables_dir)
+
+
+def position_spread(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return results.position_spread(_snapshot(spark, tables_dir))
+
+
+# ---------------------------------------------------------------- fleet ops
+
+def device_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return fleet.device_status(_t(spark, tables_dir, "readings_v3"))
+
+
+def device_liveness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    v3, v4 = _t(spark, tables_dir, "readings_v3"), _t(spark, tables_dir, "readings_v4")
+    return fleet.device_liveness(v3, v4, latest_time(v3, v4))
+
+
+def latest_per_device(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return fleet.latest_per_device(_t(spark, tables_dir, "readings_v4"))
+
+
+def latest_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return fleet.latest_readings(_t(spark, tables_dir, "readings_v3"))
+
+
+def readings_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return fleet.readings_per_day(_t(spark, tables_dir, "readings_v3"))
+
+
+def recent_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    v3 = _t(spark, tables_dir, "readings_v3")
+    return fleet.recent_readings(v3, latest_time(v3))
+
+
+def recent_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    v3 = _t(spark, tables_dir, "readings_v3")
+    return fleet.recent_matrix(v3, latest_time(v3))
+
+
+def first_last_values(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return fleet.first_last_values(_t(spark, tables_dir, "readings_v4"))
+
+
+def duplicate_readings_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return fleet.duplicate_readings_report(_t(spark, tables_dir, "readings_v3"), _t(spark, tables_dir, "readings_v4"))
+
+
+def fleet_health_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    v4 = _t(spark, tables_dir, "readings_v4")
+    return fleet.fleet_health_report(v4, _t(spark, tables_dir, "calib_models"), latest_time(v4))
+
+
+def active_calibrated_devices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    v3 = _t(spark, tables_dir, "readings_v3")
+    return fleet.active_calibrated_devices(v3, _t(spark, tables_dir, "calib_models"), latest_time(v3))
+
+
+def compact_v4_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return fleet.compact_v4_readings(_t(spark, tables_dir, "readings_v4"), shared_dir(spark, "readings_v4_compact"))
+
+
+def outlier_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality_reports.outlier_report(_t(spark, tables_dir, "readings_v4"), _direct(_ranges(spark, tables_dir)))
+
+
+def approx_range_medians(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality_reports.approx_range_medians(_t(spark, tables_dir, "readings_v4"),
+                                                _direct(_ranges(spark, tables_dir)))
+
+
+# ------------------------------------------------------------------ v3 live
+
+def impute_out_of_range(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return v3_live.impute_out_of_range(_t(spark, tables_dir, "readings_v3"))
+
+
+def calibrate_linear_v3(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return v3_live.calibrate_linear_v3(_t(spark, tables_dir, "readings_v3"), _t(spark, tables_dir, "calib_models"))
+
+
+def rolling_mean_no2(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return v3_live.rolling_mean_no2(calibrate_linear_v3(spark, tables_dir))
+
+
+def snap_to_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return v3_live.snap_to_hour(_t(spark, tables_dir, "readings_v3"))
+
+
+# ------------------------------------------------------------------- ingest
+
+def _ingest(spark: SparkSession, tables_dir: str, fmt: ingest.PostFormat, stored_name: str | None,
+            table_name: str) -> DataFrame:
+    posts = _t(spark, tables_dir, "form_posts")
+    stored = _t(spark, tables_dir, stored_name) if stored_name else None
+    accepted, rejected = ingest.ingest_posts(posts, fmt, stored)
+    out = shared_dir(spark, f"ingest-{table_name}")
+    accepted.write.mode("errorifexists").parquet(f"{out}/{table_name}")
+    rejected.write.mode("errorifexists").parquet(f"{out}/quarantine")
+    return spark.read.parquet(f"{out}/{table_name}")
+
+
+def ingest_v4_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _ingest(spark, tables_dir, ingest.V4_FORMAT, "readings_v4", "readings_v4")
+
+
+def ingest_v3_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _ingest(spark, tables_dir, ingest.V3_FORMAT, "readings_v3", "readings_v3")
+
+
+def ingest_v1_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _ingest(spark, tables_dir, ingest.V1_FORMAT, None, "readings_v1")
+
+
+def quarantine_bad_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    bad = ingest.quarantine_bad_posts(_t(spark, tables_dir, "form_posts"), _t(spark, tables_dir, "readings_v3"),
+                                      _t(spark, tables_dir, "readings_v4"))
+    out = shared_dir(spark, "quarantine")
+    bad.write.mode("errorifexists").parquet(out)
+    return spark.read.parquet(out)
+
+
+def decode_uplinks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    readings, rejected = ingest.decode_uplinks(_t(spark, tables_dir, "uplinks"))
+    out = shared_dir(spark, "radio")
+    readings.write.mode("errorifexists").parquet(f"{out}/readings_radio")
+    rejected.write.mode("errorifexists").parquet(f"{out}/rejected")
+    return spark.read.parquet(f"{out}/readings_radio")
+
+
+# Default experimenter and experiment the asset export publishes under.
+EXPORT_EXPERIMENTER = "airpublic"
+EXPORT_EXPERIMENT = "sensors"
+
+
+def export_assets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    accepted, _ = ingest.ingest_posts(_t(spark, tables_dir, "form_posts"), ingest.V1_FORMAT, None)
+    docs = ingest.export_assets(accepted, EXPORT_EXPERIMENTER, EXPORT_EXPERIMENT)
+    out = shared_dir(spark, "assets")
+    docs.write.mode("errorifexists").parquet(f"{out}/table")
+    docs.select("body").write.mode("errorifexists").text(f"{out}/json")
+    return spark.read.parquet(f"{out}/table")
+
+
+# -------------------------------------------------------------------- feeds
+
+def _write_back(df: DataFrame, purpose: str) -> DataFrame:
+    out = shared_dir(df.sparkSession, purpose)
+    df.write.mode("errorifexists").parquet(out)
+    return df.sparkSession.read.parquet(out)
+
+
+def import_station_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _write_back(feeds.import_station_groups(_t(spark, tables_dir, "feed_docs")), "station_groups")
+
+
+def import_station_sites(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _write_back(feeds.import_station_sites(_t(spark, tables_dir, "feed_docs"),
+                                                  _t(spark, tables_dir, "station_sites")), "station_sites")
+
+
+def import_station_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _write_back(feeds.import_station_readings(_t(spark, tables_dir, "feed_docs"),
+                                                     _t(spark, tables_dir, "station_readings")), "station_readings")
+
+
+def import_weather_sites(spark: SparkSession, tables_dir: str) -> DataFrame:
+    sites = feeds.import_weather_sites(_t(spark, tables_dir, "feed_docs"))
+    out = shared_dir(spark, "weather_sites")
+    feeds.with_site_surrogate(sites).write.mode("errorifexists").parquet(out)
+    return spark.read.parquet(out).select("site_id", "mode", "name", "latitude", "longitude")
+
+
+def import_weather_observations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    obs = feeds.weather_observations(_t(spark, tables_dir, "feed_docs"))
+    out = shared_dir(spark, "weather")
+    obs.write.mode("errorifexists").parquet(f"{out}/observations")
+    stored = spark.read.parquet(f"{out}/observations")
+    for name, table in feeds.normalize_weather(stored).items():
+        table.write.mode("errorifexists").parquet(f"{out}/{name}")
+    return stored
+
+
+def station_backfill_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    readings = _t(spark, tables_dir, "station_readings")
+    today = latest_time(readings).date()
+    return feeds.backfill_windows(_t(spark, tables_dir, "station_sites"), readings, today)
+
+
+def _weather(spark: SparkSession, tables_dir: str):
+    docs = _t(spark, tables_dir, "feed_docs")
+    obs = feeds.weather_observations(docs)
+    return obs, feeds.import_weather_sites(docs)
+
+
+def _weather_long(spark: SparkSession, tables_dir: str) -> DataFrame:
+    obs, sites = _weather(spark, tables_dir)
+    return feeds.weather_long(feeds.normalize_weather(obs), sites)
+
+
+def weather_long(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _weather_long(spark, tables_dir)
+
+
+def weather_wide(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return weather.weather_wide(_weather_long(spark, tables_dir))
+
+
+def weather_hourly_wind(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return weather.weather_hourly_wind(_weather_long(spark, tables_dir))
+
+
+def weather_sites_with_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    obs, sites = _weather(spark, tables_dir)
+    return weather.weather_sites_with_data(sites, obs)
+
+
+def sites_within_radius(spark: SparkSession, tables_dir: str) -> DataFrame:
+    _, sites = _weather(spark, tables_dir)
+    centres = spark.createDataFrame(weather.DEFAULT_CENTRES, "centre_latitude double, centre_longitude double")
+    return weather.sites_within_radius(sites, centres)
+
+
+def wind_rose(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return weather.wind_rose(weather_hourly_wind(spark, tables_dir))
+
+
+def _rose_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Results beside the wind of the site with the most observations, over the
+    week before the end of its observations."""
+    wind = weather.decode_wind(_weather_long(spark, tables_dir))
+    site = wind.groupBy("site_id").count().orderBy(F.col("count").desc(), "site_id").first()
+    if site is None:
+        return weather.join_weather_pollution(_results(spark, tables_dir), wind, "1970-01-01", -1)
+    at = wind.filter(F.col("site_id") == site["site_id"]).agg(F.max("timestamp")).first()[0]
+    at_next_hour = F.lit(at).cast("timestamp") + F.make_dt_interval(F.lit(0), F.lit(1))
+    at_value = spark.range(1).select(at_next_hour).first()[0]
+    return weather.join_weather_pollution(_results(spark, tables_dir), wind, at_value, site["site_id"])
+
+
+def pollution_rose(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return weather.pollution_rose(_rose_rows(spark, tables_dir))
+
+
+def rose_with_calm(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return weather.rose_with_calm(_rose_rows(spark, tables_dir))

@@ -11,15 +11,19 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from aerolake.functions.columns import q
+
 
 def distinct_models(calib_models: DataFrame) -> DataFrame:
     """One model per (model_set, device_id, species); stored copies collapse."""
     return calib_models.dropDuplicates(["model_set", "device_id", "species"])
 
 
-def linear_score(features: Column, coefficients: Column, intercept: Column, feature_cols) -> Column:
-    """intercept + sum of coefficient x the named feature, null if any is null."""
-    values = F.create_map(*[x for c in feature_cols for x in (F.lit(c), F.col(f"`{c}`").cast("double"))])
+def linear_score(features: Column, coefficients: Column, intercept: Column, feature_cols,
+                 prefix: str = "") -> Column:
+    """intercept + sum of coefficient x the named feature, null if any is null
+    or not among ``feature_cols`` (read from columns ``prefix + name``)."""
+    values = F.expr("map(" + ", ".join(f"'{c}', CAST({q(prefix + c)} AS DOUBLE)" for c in feature_cols) + ")")
     terms = F.zip_with(features, coefficients, lambda f, c: c * F.try_element_at(values, f))
     has_null = F.exists(terms, lambda t: t.isNull())
     total = F.aggregate(terms, intercept.cast("double"), lambda acc, t: acc + t)
@@ -27,8 +31,8 @@ def linear_score(features: Column, coefficients: Column, intercept: Column, feat
 
 
 def model_value(features: Column, coefficients: Column, intercept: Column, log_target: Column,
-                feature_cols) -> Column:
-    lin = linear_score(features, coefficients, intercept, feature_cols)
+                feature_cols, prefix: str = "") -> Column:
+    lin = linear_score(features, coefficients, intercept, feature_cols, prefix)
     return F.when(log_target, F.exp(lin)).otherwise(lin)
 
 

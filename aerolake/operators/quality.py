@@ -14,11 +14,10 @@ complete row and its own statistics, named ``_med_<group>_<column>`` and
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from aerolake.functions.columns import q
 from aerolake.operators.joins import broadcast_if
 
 # Scale that makes the MAD of normal data comparable to a standard deviation.
@@ -28,12 +27,17 @@ DEFAULT_THRESHOLD = 7.0
 APPROX_ACCURACY = 100_000
 
 
+def complete_sql(cols) -> str:
+    return "(" + " AND ".join(f"{q(c)} IS NOT NULL" for c in cols) + ")"
+
+
 def complete(cols) -> Column:
-    return reduce(lambda a, b: a & b, [F.col(f"`{c}`").isNotNull() for c in cols])
+    """True when none of ``cols`` is null."""
+    return F.expr(complete_sql(cols))
 
 
-def _median(c: Column, exact: bool) -> Column:
-    return F.median(c) if exact else F.percentile_approx(c, 0.5, APPROX_ACCURACY)
+def _median_sql(x: str, exact: bool) -> str:
+    return f"median({x})" if exact else f"percentile_approx({x}, 0.5, {APPROX_ACCURACY})"
 
 
 def mad_stats(rows: DataFrame, groups: dict, key: str = "range_id", exact: bool = True,
@@ -50,18 +54,18 @@ def mad_stats(rows: DataFrame, groups: dict, key: str = "range_id", exact: bool
     range) are broadcast back onto the rows when ``small``, so the rows are
     never shuffled by range alone; the result is a single aggregate.
     """
-    comp = {g: complete(cols) for g, cols in groups.items()}
-    first = [F.count(F.lit(1)).alias("n_rows")]
+    comp = {g: complete_sql(cols) for g, cols in groups.items()}
+    first = ["count(1) AS n_rows"]
     for g, cols in groups.items():
-        first.append(F.count_if(comp[g]).alias(f"n_complete_{g}"))
-        first += [_median(F.when(comp[g], F.col(f"`{c}`")), exact).alias(f"_med_{g}_{c}")
+        first.append(f"count_if({comp[g]}) AS n_complete_{g}")
+        first += [f"{_median_sql(f'CASE WHEN {comp[g]} THEN {q(c)} END', exact)} AS {q(f'_med_{g}_{c}')}"
                   for c in cols]
-    meds = rows.groupBy(key).agg(*first)
+    meds = rows.groupBy(key).agg(*[F.expr(e) for e in first])
     carried = [c for c in meds.columns if c != key]
-    second = [F.first(c).alias(c) for c in carried]
-    second += [_median(F.when(comp[g], F.abs(F.col(f"`{c}`") - F.col(f"_med_{g}_{c}"))), exact)
-               .alias(f"_mad_{g}_{c}") for g, cols in groups.items() for c in cols]
-    return rows.join(broadcast_if(meds, small), key).groupBy(key).agg(*second)
+    second = [f"first({q(c)}) AS {q(c)}" for c in carried]
+    second += [f"{_median_sql(f'CASE WHEN {comp[g]} THEN abs({q(c)} - {q(f'_med_{g}_{c}')}) END', exact)} "
+               f"AS {q(f'_mad_{g}_{c}')}" for g, cols in groups.items() for c in cols]
+    return rows.join(broadcast_if(meds, small), key).groupBy(key).agg(*[F.expr(e) for e in second])
 
 
 def outlier_flag(group: str, c: str, threshold: float = DEFAULT_THRESHOLD) -> Column:
@@ -80,12 +84,13 @@ def keep_flag(group: str, cols, threshold: float = DEFAULT_THRESHOLD) -> Column:
     The per-column tests are one array expression rather than a tree of
     dozens of OR-ed conditions, which keeps query optimisation fast.
     """
-    vals = F.array(*[F.col(f"`{c}`").cast("double") for c in cols])
-    meds = F.array(*[F.col(f"_med_{group}_{c}").cast("double") for c in cols])
-    mads = F.array(*[F.col(f"_mad_{group}_{c}").cast("double") for c in cols])
-    flags = F.transform(vals, lambda v, i: F.coalesce(_is_outlier(v, meds[i], mads[i], threshold), F.lit(False)))
-    is_complete = ~F.exists(vals, lambda v: v.isNull())
-    return (F.col("n_rows") <= 1) | (is_complete & ~F.array_contains(flags, True))
+    def arr(names) -> str:
+        return "array(" + ", ".join(f"CAST({q(n)} AS DOUBLE)" for n in names) + ")"
+    vals = arr(cols)
+    devs = f"zip_with({vals}, {arr([f'_med_{group}_{c}' for c in cols])}, (v, m) -> abs(v - m))"
+    flags = (f"zip_with({devs}, {arr([f'_mad_{group}_{c}' for c in cols])}, (d, s) -> "
+             f"coalesce(CASE WHEN s = 0 THEN d > 0 ELSE {MAD_SCALE} * d / s > {threshold} END, false))")
+    return F.expr(f"n_rows <= 1 OR (NOT exists({vals}, v -> v IS NULL) AND NOT exists({flags}, x -> x))")
 
 
 def flag_outliers(rows: DataFrame, groups: dict, key: str = "range_id",

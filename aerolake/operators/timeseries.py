@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from aerolake.functions.columns import hour_of, masked
+from aerolake.functions.columns import hour_of, q
 from aerolake.operators.joins import broadcast_if
 
 
@@ -30,13 +30,13 @@ def hourly_rollup(rows: DataFrame, value_cols, lat: str, lon: str, fix: str,
     partial aggregation on the map side shrinks the shuffle to one row per
     hour and partition.
     """
-    mlat, mlon = masked(F.col(lat), F.col(fix)), masked(F.col(lon), F.col(fix))
-    aggs = [F.avg(F.col(f"`{c}`")).alias(c) for c in value_cols]
-    aggs += [F.avg(mlat).alias("latitude"), F.avg(mlon).alias("longitude"),
-             F.sum(mlat).alias("_lat_sum"), F.count(mlat).alias("_lat_n"),
-             F.sum(mlon).alias("_lon_sum"), F.count(mlon).alias("_lon_n")]
+    mlat = f"CASE WHEN {q(fix)} = 1 THEN {q(lat)} END"
+    mlon = f"CASE WHEN {q(fix)} = 1 THEN {q(lon)} END"
+    aggs = [f"avg({q(c)}) AS {q(c)}" for c in value_cols]
+    aggs += [f"avg({mlat}) AS latitude", f"avg({mlon}) AS longitude", f"sum({mlat}) AS _lat_sum",
+             f"count({mlat}) AS _lat_n", f"sum({mlon}) AS _lon_sum", f"count({mlon}) AS _lon_n"]
     hour = F.col("_hour") if "_hour" in rows.columns else hour_of(F.col(ts))
-    return rows.groupBy(F.col(key), hour.alias("hour")).agg(*aggs)
+    return rows.groupBy(F.col(key), hour.alias("hour")).agg(*[F.expr(a) for a in aggs])
 
 
 def keep_newest_hours(hourly: DataFrame, max_hours: int | None, key: str = "range_id") -> DataFrame:
@@ -54,7 +54,7 @@ def keep_newest_hours(hourly: DataFrame, max_hours: int | None, key: str = "rang
 def melt(wide: DataFrame, species_cols, id_cols) -> DataFrame:
     """Wide to long: one row per channel with the channel name as ``species``.
     Null values stay."""
-    return wide.unpivot(list(id_cols), [F.col(f"`{c}`").cast("double").alias(c) for c in species_cols],
+    return wide.unpivot(list(id_cols), [F.expr(f"CAST({q(c)} AS DOUBLE) AS {q(c)}") for c in species_cols],
                         "species", "value")
 
 
