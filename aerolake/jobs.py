@@ -14,8 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerolake.plans import (experiments, feeds, fleet, ingest, loaders, quality_reports, results, v3_live,
-                            weather)
+from aerolake.plans import (calibration, experiments, feeds, fleet, ingest, loaders, quality_reports, results,
+                            v3_live, weather)
 from aerolake.session import shared_dir
 from aerolake.sources.ranges import PRECOMPUTED_LOADER, parse_ranges
 from aerolake.sources.tables import read_table
@@ -406,3 +406,34 @@ def pollution_rose(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def rose_with_calm(spark: SparkSession, tables_dir: str) -> DataFrame:
     return weather.rose_with_calm(_rose_rows(spark, tables_dir))
+
+
+# -------------------------------------------------------------- calibration
+
+def colocated_training_set(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return calibration.colocated_training_set(_t(spark, tables_dir, "readings_v4"),
+                                              _t(spark, tables_dir, "station_readings"),
+                                              _t(spark, tables_dir, "station_sites"))
+
+
+def _training(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Training rows, stored once under the shared folder so the fits that
+    follow read a short plan."""
+    return _write_back(colocated_training_set(spark, tables_dir), "training")
+
+
+def fit_pls_models(spark: SparkSession, tables_dir: str) -> DataFrame:
+    models = calibration.fit_pls_models(_training(spark, tables_dir))
+    return _write_back(models, "calib_models_fitted")
+
+
+def evaluate_models(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return calibration.evaluate_models(_training(spark, tables_dir))
+
+
+def vip_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return calibration.vip_importance(_training(spark, tables_dir))
+
+
+def sweep_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return calibration.sweep_components(_training(spark, tables_dir))
