@@ -18,7 +18,8 @@ from aerolake.plans import (calibration, experiments, feeds, fleet, ingest, load
                             v3_live, weather)
 from aerolake.session import shared_dir
 from aerolake.sources.ranges import PRECOMPUTED_LOADER, parse_ranges
-from aerolake.sources.tables import read_table
+from aerolake.sources.tables import read_stream, read_table, table_path
+from aerolake.streaming import jobs as streams
 
 
 def latest_time(*tables: DataFrame, col: str = "timestamp"):
@@ -437,3 +438,87 @@ def vip_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def sweep_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     return calibration.sweep_components(_training(spark, tables_dir))
+
+
+# ---------------------------------------------------------------- streaming
+
+def _stream(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    return read_stream(spark, table_path(tables_dir, name))
+
+
+def _closed_and_flushed(spark: SparkSession, base: str) -> DataFrame:
+    """What a finished stream stored: its sink plus the windows closed at the end."""
+    out = spark.read.parquet(f"{base}/stream")
+    try:
+        flushed = spark.read.parquet(f"{base}/flush")
+    except Exception:
+        return out
+    return out.unionByName(flushed)
+
+
+def _micros_after(ts_col, watermark):
+    if watermark is None:
+        return F.lit(True)
+    return F.unix_micros(ts_col) > F.unix_micros(F.lit(watermark).cast("timestamp"))
+
+
+def stream_radio_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    base = shared_dir(spark, "radio-stream")
+    readings, rejected = streams.radio_ingest(_stream(spark, tables_dir, "uplinks"))
+    streams.run_to_table(readings, f"{base}/stream", f"{base}/checkpoints/readings")
+    streams.run_to_table(rejected, f"{base}/rejected", f"{base}/checkpoints/rejected")
+    return spark.read.parquet(f"{base}/stream")
+
+
+def stream_tail_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Live tail from two days before the newest stored reading."""
+    v3 = _t(spark, tables_dir, "readings_v3")
+    start = spark.range(1).select(F.lit(latest_time(v3)).cast("timestamp")
+                                  - F.make_dt_interval(F.lit(2))).first()[0]
+    base = shared_dir(spark, "tail-stream")
+    streams.run_to_table(streams.tail_readings(_stream(spark, tables_dir, "readings_v3"), start),
+                         f"{base}/stream", f"{base}/checkpoint")
+    return spark.read.parquet(f"{base}/stream")
+
+
+def stream_hourly_means(spark: SparkSession, tables_dir: str) -> DataFrame:
+    ranges = _direct(_ranges(spark, tables_dir))
+    base = shared_dir(spark, "hourly-stream")
+    wm = streams.run_to_table(streams.hourly_means(_stream(spark, tables_dir, "readings_v4"), ranges),
+                              f"{base}/stream", f"{base}/checkpoint")
+    twin = streams.hourly_means_batch(_t(spark, tables_dir, "readings_v4"), ranges)
+    streams.flush_open(twin, _micros_after(F.col("timestamp") + F.make_dt_interval(F.lit(0), F.lit(1)), wm)
+                       if wm else F.lit(True), f"{base}/flush")
+    return _closed_and_flushed(spark, base)
+
+
+def stream_liveness_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    base = shared_dir(spark, "sessions-stream")
+    wm = streams.run_to_table(streams.liveness_sessions(_stream(spark, tables_dir, "readings_v4")),
+                              f"{base}/stream", f"{base}/checkpoint")
+    twin = streams.liveness_sessions_batch(_t(spark, tables_dir, "readings_v4"))
+    gap = F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.lit(streams.SESSION_GAP_MICROS / 1e6))
+    streams.flush_open(twin, _micros_after(F.col("session_end") + gap, wm), f"{base}/flush")
+    return _closed_and_flushed(spark, base)
+
+
+def stream_rolling_no2(spark: SparkSession, tables_dir: str) -> DataFrame:
+    models = _t(spark, tables_dir, "calib_models")
+    base = shared_dir(spark, "rolling-stream")
+    wm = streams.run_to_table(streams.rolling_no2(_stream(spark, tables_dir, "readings_v3"), models),
+                              f"{base}/stream", f"{base}/checkpoint")
+    twin = streams.rolling_no2_batch(_t(spark, tables_dir, "readings_v3"), models)
+    streams.flush_open(twin, _micros_after(F.col("timestamp"), wm), f"{base}/flush")
+    return _closed_and_flushed(spark, base)
+
+
+def stream_alert_flips(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Alert flips over the experiment results, stored first and then read as a stream."""
+    base = shared_dir(spark, "alert-stream")
+    _results(spark, tables_dir).write.parquet(f"{base}/results")
+    rules = _t(spark, tables_dir, "alert_rules")
+    wm = streams.run_to_table(streams.alert_flips(read_stream(spark, f"{base}/results"), rules),
+                              f"{base}/stream", f"{base}/checkpoint")
+    twin = streams.alert_flips_batch(results.alert_flags(spark.read.parquet(f"{base}/results"), rules))
+    streams.flush_open(twin, _micros_after(F.col("timestamp"), wm), f"{base}/flush")
+    return _closed_and_flushed(spark, base)

@@ -17,9 +17,11 @@ splits also follow from the moments, so the rows are read once.
 from __future__ import annotations
 
 import math
+import sys
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -269,3 +271,8 @@ def score_models(training: DataFrame, models: DataFrame) -> DataFrame:
     return training.join(m, "device_id").select(
         "*", linear_score(F.col("features"), F.col("coefficients"), F.col("intercept"), MODEL_FEATURES)
         .alias("p")).drop("features", "coefficients", "intercept")
+
+
+# The per-group steps above run in executor Python processes, which need not
+# have this package installed: ship this module's code with the tasks.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

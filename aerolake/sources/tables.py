@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -34,3 +36,19 @@ def table_reader(spark: SparkSession, tables_dir: str):
     def read(name: str) -> DataFrame:
         return read_table(spark, tables_dir, name)
     return read
+
+
+def streamable_path(path: str) -> str:
+    """A path a file stream source can watch. Stream sources watch folders or
+    globs; a table stored as a single local file is watched through a glob
+    that matches only that file."""
+    if "://" not in path and os.path.isfile(path):
+        head, tail = os.path.split(path)
+        return os.path.join(head, f"{tail[:-1]}[{tail[-1]}]")
+    return path
+
+
+def read_stream(spark: SparkSession, path: str) -> DataFrame:
+    """A stream of the rows of the table at ``path`` (schema taken from it)."""
+    schema = spark.read.parquet(path).schema
+    return spark.readStream.schema(schema).parquet(streamable_path(path))
