@@ -27,3 +27,8 @@ def sf001():
 @pytest.fixture(scope="session")
 def odd():
     return data_dir("odd")
+
+
+@pytest.fixture(scope="session")
+def tables():
+    return data_dir
