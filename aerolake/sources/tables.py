@@ -48,7 +48,11 @@ def streamable_path(path: str) -> str:
     return path
 
 
-def read_stream(spark: SparkSession, path: str) -> DataFrame:
-    """A stream of the rows of the table at ``path`` (schema taken from it)."""
+def read_stream(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
+    """A stream of the rows of the table at ``path`` (schema taken from it),
+    optionally at most ``files_per_batch`` new files per micro-batch."""
     schema = spark.read.parquet(path).schema
-    return spark.readStream.schema(schema).parquet(streamable_path(path))
+    reader = spark.readStream.schema(schema)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(streamable_path(path))
