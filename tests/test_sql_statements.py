@@ -4,6 +4,7 @@ tables and on the small tables with nulls, repeats and repeated keys."""
 import pytest
 
 from aerolake import jobs
+from aerolake.plans import hourly_v4_statements
 from aerolake.sqlfiles import read_sql
 
 from compare import assert_same, duck
@@ -31,3 +32,11 @@ STATEMENTS = [
 def test_job_matches_statement(spark, tables, job, statement, scale):
     folder = tables(scale)
     assert_same(getattr(jobs, job)(spark, folder), duck(folder), read_sql("aerolake.plans", statement))
+
+
+@pytest.mark.parametrize("job,statement", [("hourly_v4", "HOURLY_V4_SERIES_SQL"),
+                                           ("hourly_v4_filtered", "HOURLY_V4_FILTERED_SERIES_SQL")])
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_v4_series_match_dense_grid_statements(spark, tables, job, statement, scale):
+    folder = tables(scale)
+    assert_same(getattr(jobs, job)(spark, folder), duck(folder), getattr(hourly_v4_statements, statement))
