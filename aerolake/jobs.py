@@ -122,7 +122,11 @@ def refresh_precomputed_results(spark: SparkSession, tables_dir: str) -> DataFra
 
 
 def _results(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return experiments.experiment_results(_fleet(spark, tables_dir), _ranges(spark, tables_dir))
+    """Experiment results stored once under the shared folder: the jobs built
+    on them read the stored rows instead of re-running every loader in each
+    branch of their plans."""
+    return _write_back(experiments.experiment_results(_fleet(spark, tables_dir), _ranges(spark, tables_dir)),
+                       "experiment_results")
 
 
 # ------------------------------------------------------------------- alerts

@@ -18,6 +18,7 @@ from aerolake.operators.models import distinct_models, model_value, models_for_r
 from aerolake.operators.quality import complete, flag_outliers
 from aerolake.operators.sequence import next_values
 from aerolake.operators.timeseries import apply_overrides, hourly_rollup, melt, series_from_hourly
+from aerolake.session import checkpoints_ready
 from aerolake.schemas import (NO2_FEATURES, NO2_FILTER_COLUMNS, PM10_FEATURES, PM10_FILTER_COLUMNS,
                               RANGE_RESULT_COLUMNS, V3_HOURLY_SPECIES, V4_FILTER_COLUMNS,
                               V4_HOURLY_SPECIES)
@@ -89,12 +90,18 @@ def calibrated_predictions(rows: DataFrame, ranges: DataFrame, calib_models: Dat
     statistics); rows failing a filter get no prediction. The lag features
     are the next later kept rows of the range (the stored models look one and
     two readings ahead), found per (range, hour) plus a small hand-over
-    between hours, so a long range never lands in a single task.
+    between hours, so a long range never lands in a single task. Needs the
+    session's checkpoint folder (see ``aerolake.session``).
     """
     models = distinct_models(calib_models)
     per_range = (models_for_ranges(ranges, models, "no2_models", "NO2", "no2")
                  .join(models_for_ranges(ranges, models, "pm10_models", "PM10", "pm10"), "range_id"))
-    flagged = flag_outliers(rows, {"no2": NO2_FILTER_COLUMNS, "pm10": PM10_FILTER_COLUMNS}, small=small)
+    # Both pollutant branches and the lag hand-overs read the flagged rows; a
+    # reliable checkpoint (in the shared checkpoint folder) computes them once
+    # and cuts the lineage a lost executor would otherwise replay.
+    checkpoints_ready(rows.sparkSession)
+    flagged = flag_outliers(rows, {"no2": NO2_FILTER_COLUMNS, "pm10": PM10_FILTER_COLUMNS},
+                            small=small).checkpoint()
 
     no2_rows = flagged.filter(F.col("_keep_no2") & complete(NO2_FILTER_COLUMNS))
     no2_rows = next_values(no2_rows, ["range_id"], "_hour", _ORDER, ["afewrk3"], 1, "_nx")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -43,15 +44,25 @@ def shared_dir(spark: SparkSession, purpose: str) -> str:
     Jobs that cut lineage or stage output write here. The directory comes
     from ``spark.checkpoint.dir``; it must be set on a cluster.
     """
-    base = spark.conf.get("spark.checkpoint.dir", None)
-    if not base:
-        base = spark.sparkContext.getCheckpointDir()
+    base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not base:
-        raise RuntimeError("spark.checkpoint.dir is not set; the jobs need a shared folder")
+        base = local_checkpoint_dir(spark)
     base = base.rstrip("/")
     return f"{base}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+def local_checkpoint_dir(spark: SparkSession) -> str:
+    """A checkpoint folder for a session in local mode that names none.
+
+    In local mode the driver's disk is the only disk, so a fresh temporary
+    folder is shared by every task. On a cluster ``spark.checkpoint.dir``
+    must name a shared folder; nothing is guessed there.
+    """
+    if not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError("spark.checkpoint.dir is not set; the jobs need a shared folder")
+    return ensure_checkpoint_dir(spark, tempfile.mkdtemp(prefix="aerolake-checkpoints-"))
+
+
 def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
     """Use the session's checkpoint folder, or set ``fallback`` when none is set (tests)."""
     base = spark.conf.get("spark.checkpoint.dir", None)
@@ -63,3 +74,15 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(base)
     return base
+
+
+def checkpoints_ready(spark: SparkSession) -> None:
+    """Make ``DataFrame.checkpoint()`` write to the session's shared checkpoint
+    folder (``spark.checkpoint.dir``), or in local mode to a fresh folder."""
+    if spark.sparkContext.getCheckpointDir():
+        return
+    base = spark.conf.get("spark.checkpoint.dir", None)
+    if base:
+        spark.sparkContext.setCheckpointDir(base)
+    else:
+        local_checkpoint_dir(spark)
