@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from aerolake.functions.columns import sorted_distinct
-from aerolake.operators.joins import BROADCAST_ROW_LIMIT, broadcast_if, fits_broadcast
+from aerolake.operators.joins import BROADCAST_ROW_LIMIT, bounded_broadcast, broadcast_if, fits_broadcast
 from aerolake.plans import loaders
 from aerolake.schemas import RESULT_COLUMNS, RESULT_SCHEMA, V3_HOURLY_SPECIES, V4_HOURLY_SPECIES
 from aerolake.sources.ranges import (CALIBRATED_V4_LOADERS, DEMO_LOADERS, FILTERED_V4_LOADERS,
@@ -70,12 +70,14 @@ def concrete_results(tables: FleetTables, ranges: DataFrame, small: bool | None
     size is checked once and shared by every loader.
     """
     small = fits_broadcast(ranges) if small is None else small
+    # One scan and one deduplicating shuffle of the v4 table serve all three v4 series loaders.
+    v4_rows, _ = loaders.v4_range_rows(tables.readings_v4, ranges, small)
     parts = [
         loaders.hourly_v3(tables.readings_v3, ranges, small=small),
         loaders.demo_raw_v3(tables.readings_v3, ranges, small=small),
-        loaders.hourly_v4(tables.readings_v4, ranges, small=small),
-        loaders.hourly_v4_filtered(tables.readings_v4, ranges, small=small),
-        loaders.hourly_v4_calibrated(tables.readings_v4, ranges, tables.calib_models, small=small),
+        loaders.hourly_v4_from_rows(v4_rows, ranges, small=small),
+        loaders.hourly_v4_filtered_from_rows(v4_rows, ranges, small=small),
+        loaders.hourly_v4_calibrated_from_rows(v4_rows, ranges, tables.calib_models, small=small),
         loaders.fleet_positions(tables.readings_v4, ranges, small=small),
         loaders.station_series(tables.station_readings, tables.station_sites, ranges, small=small),
     ]
@@ -258,4 +260,4 @@ def read_precomputed(spark, store: str) -> DataFrame:
     """Current stored rows of every range, read through the manifest."""
     current = current_manifest(spark, store).filter(F.col("n_rows") > 0).select("range_id", "run_id")
     rows = _stored_results(spark, store)
-    return rows.join(F.broadcast(current), ["range_id", "run_id"], "left_semi").drop("run_id")
+    return rows.join(bounded_broadcast(current), ["range_id", "run_id"], "left_semi").drop("run_id")

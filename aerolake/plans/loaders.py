@@ -37,8 +37,22 @@ def _range_rows(readings: DataFrame, ranges: DataFrame, keep_cols, small: bool |
     """Deduplicated rows of each range, and whether the range table is small
     enough for its per-range tables to be broadcast (checked unless given)."""
     small = fits_broadcast(ranges) if small is None else small
-    rows = assign_ranges(with_fingerprint(readings), ranges, small=small)
-    return distinct_by_hour(rows, keep_cols), small
+    rows = assign_ranges(with_fingerprint(readings), ranges, range_cols=("range_id", "kind"), small=small)
+    return distinct_by_hour(rows, list(keep_cols) + ["kind"]), small
+
+
+V4_SERIES_LOADERS = HOURLY_V4_LOADERS + FILTERED_V4_LOADERS + CALIBRATED_V4_LOADERS
+
+
+def v4_range_rows(readings_v4: DataFrame, ranges: DataFrame, small: bool | None = None):
+    """Deduplicated rows of every hourly, filtered and calibrated v4 range in
+    one scan and one shuffle, tagged with the range's ``kind``; the three
+    loaders then take their own ranges' rows from it."""
+    return _range_rows(readings_v4, ranges_of_kind(ranges, V4_SERIES_LOADERS), V4_HOURLY_SPECIES, small)
+
+
+def _of_kind(rows: DataFrame, kinds) -> DataFrame:
+    return rows.filter(F.col("kind").isin(list(kinds)))
 
 
 def hourly_v3(readings_v3: DataFrame, ranges: DataFrame,
@@ -56,7 +70,14 @@ def hourly_v4(readings_v4: DataFrame, ranges: DataFrame,
     Species lat and long are unmasked means; row positions are fix-masked."""
     r = ranges_of_kind(ranges, HOURLY_V4_LOADERS)
     rows, small = _range_rows(readings_v4, r, V4_HOURLY_SPECIES, small)
-    hourly = hourly_rollup(rows, V4_HOURLY_SPECIES, "lat", "long", "fix")
+    return hourly_v4_from_rows(rows, r, max_hours, small)
+
+
+def hourly_v4_from_rows(rows: DataFrame, ranges: DataFrame, max_hours: int | None = DEFAULT_MAX_HOURS,
+                        small: bool = True) -> DataFrame:
+    """:func:`hourly_v4` over rows from :func:`v4_range_rows`."""
+    r = ranges_of_kind(ranges, HOURLY_V4_LOADERS)
+    hourly = hourly_rollup(_of_kind(rows, HOURLY_V4_LOADERS), V4_HOURLY_SPECIES, "lat", "long", "fix")
     return series_from_hourly(hourly, r, V4_HOURLY_SPECIES, max_hours, small=small)
 
 
@@ -65,7 +86,14 @@ def hourly_v4_filtered(readings_v4: DataFrame, ranges: DataFrame, small: bool |
     Stationary positions average the kept raw rows; no cap on hours."""
     r = ranges_of_kind(ranges, FILTERED_V4_LOADERS)
     rows, small = _range_rows(readings_v4, r, V4_HOURLY_SPECIES, small)
-    kept = flag_outliers(rows, {"f": V4_FILTER_COLUMNS}, small=small).filter(F.col("_keep_f"))
+    return hourly_v4_filtered_from_rows(rows, r, small)
+
+
+def hourly_v4_filtered_from_rows(rows: DataFrame, ranges: DataFrame, small: bool = True) -> DataFrame:
+    """:func:`hourly_v4_filtered` over rows from :func:`v4_range_rows`."""
+    r = ranges_of_kind(ranges, FILTERED_V4_LOADERS)
+    mine = _of_kind(rows, FILTERED_V4_LOADERS)
+    kept = flag_outliers(mine, {"f": V4_FILTER_COLUMNS}, small=small).filter(F.col("_keep_f"))
     hourly = hourly_rollup(kept, V4_HOURLY_SPECIES, "lat", "long", "fix")
     return series_from_hourly(hourly, r, V4_HOURLY_SPECIES, None, raw_positions=True, small=small)
 
@@ -130,6 +158,16 @@ def hourly_v4_calibrated(readings_v4: DataFrame, ranges: DataFrame, calib_models
     r = ranges_of_kind(ranges, CALIBRATED_V4_LOADERS)
     needed = sorted(set(NO2_FILTER_COLUMNS + PM10_FILTER_COLUMNS + ["lat", "long", "fix"]))
     rows, small = _range_rows(readings_v4, r, needed, small)
+    return hourly_v4_calibrated_from_rows(rows, r, calib_models, small)
+
+
+def hourly_v4_calibrated_from_rows(rows: DataFrame, ranges: DataFrame, calib_models: DataFrame,
+                                   small: bool = True) -> DataFrame:
+    """:func:`hourly_v4_calibrated` over rows from :func:`v4_range_rows`."""
+    r = ranges_of_kind(ranges, CALIBRATED_V4_LOADERS)
+    needed = sorted(set(NO2_FILTER_COLUMNS + PM10_FILTER_COLUMNS + ["lat", "long", "fix"]))
+    rows = _of_kind(rows, CALIBRATED_V4_LOADERS).select("range_id", "id", "timestamp", "_hour", "_fp1", "_fp2",
+                                                         *needed)
     no2, pm10 = calibrated_predictions(rows, r, calib_models, small)
     null_d = F.lit(None).cast("double")
     null_i = F.lit(None).cast("int")

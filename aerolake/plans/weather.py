@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aerolake.functions.columns import haversine_m
+from aerolake.operators.joins import bounded_broadcast
 
 # Compass labels of wind direction, in order; label k means 22.5 * k degrees.
 COMPASS_16 = ["N", "NNE", "NE", "ENE", "E", "ESE", "SE", "SSE",
@@ -92,7 +93,7 @@ def sites_within_radius(weather_sites: DataFrame, centres: DataFrame, radius_m:
         "site_id", "name", "latitude", "longitude")
     c = centres.select("centre_latitude", "centre_longitude")
     cond = (F.abs(s["latitude"] - c["centre_latitude"]) <= F.lit(band + 1e-9))
-    pairs = s.join(F.broadcast(c), cond, "inner")
+    pairs = s.join(bounded_broadcast(c), cond, "inner")
     d = haversine_m(F.col("latitude"), F.col("longitude"), F.col("centre_latitude"), F.col("centre_longitude"),
                     EARTH_RADIUS_M)
     return pairs.select("site_id", "name", "centre_latitude", "centre_longitude", d.alias("distance_m")).filter(
