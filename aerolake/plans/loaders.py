@@ -98,7 +98,11 @@ def hourly_v4_filtered_from_rows(rows: DataFrame, ranges: DataFrame, small: bool
     return series_from_hourly(hourly, r, V4_HOURLY_SPECIES, None, raw_positions=True, small=small)
 
 
-_ORDER = ["timestamp", "_fp1", "_fp2"]
+# Series order of kept rows: time, then the model inputs. Rows that tie on
+# all of these give the same prediction whichever order they take, so the
+# result does not depend on how ties are broken.
+NO2_ORDER = ["timestamp"] + NO2_FILTER_COLUMNS
+PM10_ORDER = ["timestamp"] + PM10_FILTER_COLUMNS
 
 
 def _predictions(kept: DataFrame, per_range_models: DataFrame, prefix: str, feature_cols,
@@ -132,7 +136,7 @@ def calibrated_predictions(rows: DataFrame, ranges: DataFrame, calib_models: Dat
                             small=small).checkpoint()
 
     no2_rows = flagged.filter(F.col("_keep_no2") & complete(NO2_FILTER_COLUMNS))
-    no2_rows = next_values(no2_rows, ["range_id"], "_hour", _ORDER, ["afewrk3"], 1, "_nx")
+    no2_rows = next_values(no2_rows, ["range_id"], "_hour", NO2_ORDER, ["afewrk3"], 1, "_nx")
     no2_rows = no2_rows.withColumnRenamed("_nx1_afewrk3", "lag_afewrk3_1")
     no2 = _predictions(no2_rows, per_range, "no2", NO2_FEATURES, small)
 
@@ -140,7 +144,7 @@ def calibrated_predictions(rows: DataFrame, ranges: DataFrame, calib_models: Dat
                              & (F.col("pm110a") > 0) & (F.col("pm210a") > 0))
     pm_rows = pm_rows.select("*", F.log(F.col("pm110a")).alias("log_pm110a"),
                              F.log(F.col("pm210a")).alias("log_pm210a"))
-    pm_rows = next_values(pm_rows, ["range_id"], "_hour", _ORDER, ["log_pm110a", "log_pm210a"], 2, "_px")
+    pm_rows = next_values(pm_rows, ["range_id"], "_hour", PM10_ORDER, ["log_pm110a", "log_pm210a"], 2, "_px")
     pm_rows = pm_rows.select("*", *[F.col(f"_px{k}_{c}").alias(f"lag_{c}_{k}")
                                     for k in (1, 2) for c in ("log_pm110a", "log_pm210a")])
     pm10 = _predictions(pm_rows, per_range, "pm10", PM10_FEATURES, small)
