@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Dimension tables (ranges, models, sites, rules) are broadcast when they hold
@@ -31,6 +31,26 @@ def broadcast_if(df: DataFrame, small: bool) -> DataFrame:
     return F.broadcast(df) if small else df
 
 
+def range_scan_filter(ranges: DataFrame, id_col: str = "id", ts_col: str = "timestamp") -> Column:
+    """A filter on the readings implied by a small range table, for the scan.
+
+    The join keeps only rows of the ranges' devices inside their bounds; the
+    same facts as literals (the device ids, and the overall window when every
+    range is bounded on that side) reach the Parquet reader as pushed filters,
+    so files and row groups of other devices and times are skipped. One small
+    aggregate over the range table, already checked to be small.
+    """
+    s = ranges.agg(F.collect_set("device_id").alias("devices"), F.min("start_ts").alias("lo"),
+                   F.max("end_ts").alias("hi"), F.count_if(F.col("start_ts").isNull()).alias("open_lo"),
+                   F.count_if(F.col("end_ts").isNull()).alias("open_hi")).first()
+    cond = F.col(id_col).isin(list(s["devices"]))
+    if s["open_lo"] == 0 and s["lo"] is not None:
+        cond = cond & (F.col(ts_col) > F.lit(s["lo"]))
+    if s["open_hi"] == 0 and s["hi"] is not None:
+        cond = cond & (F.col(ts_col) < F.lit(s["hi"]))
+    return cond
+
+
 def assign_ranges(readings: DataFrame, ranges: DataFrame, id_col: str = "id",
                   ts_col: str = "timestamp", range_cols=("range_id",), small: bool | None = None) -> DataFrame:
     """Interval join: each reading of a range's device strictly inside its bounds.
@@ -43,7 +63,10 @@ def assign_ranges(readings: DataFrame, ranges: DataFrame, id_col: str = "id",
     """
     r = ranges.select(F.col("device_id").alias("_rdev"), F.col("start_ts").alias("_rstart"),
                       F.col("end_ts").alias("_rend"), *range_cols)
-    r = broadcast_if(r, fits_broadcast(r) if small is None else small)
+    small = fits_broadcast(r) if small is None else small
+    if small:
+        readings = readings.filter(range_scan_filter(ranges, id_col, ts_col))
+    r = broadcast_if(r, small)
     ts = readings[ts_col]
     cond = ((readings[id_col] == r["_rdev"])
             & (r["_rstart"].isNull() | (ts > r["_rstart"]))

@@ -39,18 +39,6 @@ def hourly_rollup(rows: DataFrame, value_cols, lat: str, lon: str, fix: str,
     return rows.groupBy(F.col(key), hour.alias("hour")).agg(*[F.expr(a) for a in aggs])
 
 
-def keep_newest_hours(hourly: DataFrame, max_hours: int | None, key: str = "range_id") -> DataFrame:
-    """Keep each range's newest ``max_hours`` hours; ``None`` keeps all.
-
-    Hourly rows of one range are bounded by its length in hours, so a window
-    per range stays small even for a device that reports most of the data.
-    """
-    if max_hours is None:
-        return hourly
-    w = Window.partitionBy(key).orderBy(F.col("hour").desc())
-    return hourly.select("*", F.row_number().over(w).alias("_rn")).filter(F.col("_rn") <= max_hours)
-
-
 def melt(wide: DataFrame, species_cols, id_cols) -> DataFrame:
     """Wide to long: one row per channel with the channel name as ``species``.
     Null values stay."""
@@ -68,14 +56,22 @@ def gap_markers(long_rows: DataFrame, key: str = "range_id") -> DataFrame:
     derived from each valued hour and its stored neighbours, so the work
     follows the stored hours, not the length of the gaps.
 
+    The window is partitioned by range only (ordered by species, then hour)
+    so it reuses the range partitioning of the steps before it; neighbours
+    of another species are ignored.
+
     Input columns: key, species, hour, value, latitude, longitude, grid_first,
     grid_last; other columns are carried through.
     """
-    w = Window.partitionBy(key, "species").orderBy("hour")
+    w = Window.partitionBy(key).orderBy("species", "hour")
     nn = F.col("value").isNotNull()
     h = F.col("hour")
-    staged = long_rows.select("*", F.lag("hour").over(w).alias("_ph"), F.lead("hour").over(w).alias("_nh"),
-                              F.lag(nn).over(w).alias("_pnn"), F.lead(nn).over(w).alias("_nnn"))
+    same_prev = F.lag("species").over(w) == F.col("species")
+    same_next = F.lead("species").over(w) == F.col("species")
+    staged = long_rows.select(
+        "*", F.when(same_prev, F.lag("hour").over(w)).alias("_ph"),
+        F.when(same_next, F.lead("hour").over(w)).alias("_nh"),
+        F.when(same_prev, F.lag(nn).over(w)).alias("_pnn"), F.when(same_next, F.lead(nn).over(w)).alias("_nnn"))
     h1, hm1 = h + _hours(1), h - _hours(1)
     pnn, nnn = F.coalesce(F.col("_pnn"), F.lit(False)), F.coalesce(F.col("_nnn"), F.lit(False))
     keep_self = (nn | (h == F.col("grid_first")) | (h == F.col("grid_last"))
@@ -116,24 +112,26 @@ def series_from_hourly(hourly: DataFrame, ranges: DataFrame, species, max_hours:
     Steps: keep the newest ``max_hours`` hours, set stationary positions (the
     mean of the kept hourly positions, or with ``raw_positions`` the mean over
     the raw rows behind them), melt, gap markers, then the range's device
-    label and fixed location. Per-range tables are one row per range and are
-    broadcast when ``small`` (the range table passed its size check).
+    label and fixed location. After one shuffle by range every step is a
+    window over that same partitioning (a range's hourly rows are bounded by
+    its length in hours); the per-range labels are broadcast when ``small``.
     """
-    hourly = keep_newest_hours(hourly, max_hours)
+    labelled = hourly.join(broadcast_if(range_labels(ranges), small), "range_id")
+    if max_hours is not None:
+        newest = Window.partitionBy("range_id").orderBy(F.col("hour").desc())
+        labelled = labelled.select("*", F.row_number().over(newest).alias("_rn")).filter(F.col("_rn") <= max_hours)
+    whole = Window.partitionBy("range_id")
     if raw_positions:
-        mlat = F.try_divide(F.sum("_lat_sum"), F.sum("_lat_n"))
-        mlon = F.try_divide(F.sum("_lon_sum"), F.sum("_lon_n"))
+        mlat = F.try_divide(F.sum("_lat_sum").over(whole), F.sum("_lat_n").over(whole))
+        mlon = F.try_divide(F.sum("_lon_sum").over(whole), F.sum("_lon_n").over(whole))
     else:
-        mlat, mlon = F.avg("latitude"), F.avg("longitude")
-    per_range = (hourly.groupBy("range_id")
-                 .agg(F.min("hour").alias("grid_first"), F.max("hour").alias("grid_last"),
-                      mlat.alias("_mlat"), mlon.alias("_mlon"))
-                 .join(range_labels(ranges), "range_id"))
+        mlat, mlon = F.avg("latitude").over(whole), F.avg("longitude").over(whole)
     st = F.col("_stationary")
-    wide = hourly.join(broadcast_if(per_range, small), "range_id").select(
-        "range_id", "hour", "grid_first", "grid_last", "_label", "_loc_lat", "_loc_lon",
-        F.when(st, F.col("_mlat")).otherwise(F.col("latitude")).alias("latitude"),
-        F.when(st, F.col("_mlon")).otherwise(F.col("longitude")).alias("longitude"),
+    wide = labelled.select(
+        "range_id", "hour", F.min("hour").over(whole).alias("grid_first"),
+        F.max("hour").over(whole).alias("grid_last"), "_label", "_loc_lat", "_loc_lon",
+        F.when(st, mlat).otherwise(F.col("latitude")).alias("latitude"),
+        F.when(st, mlon).otherwise(F.col("longitude")).alias("longitude"),
         *[F.col(f"`{c}`") for c in species])
     long_rows = melt(wide, species, ["range_id", "hour", "grid_first", "grid_last", "_label", "_loc_lat",
                                      "_loc_lon", "latitude", "longitude"])
