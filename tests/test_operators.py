@@ -269,3 +269,46 @@ def test_next_values_cross_bucket_boundaries(spark):
     vals = [r.v for r in out]
     assert [r._n1_v for r in out] == vals[1:] + [None]
     assert [r._n2_v for r in out] == vals[2:] + [None, None]
+
+
+def test_ingest_rerun_accepts_nothing_new(spark):
+    # Made-up v3 posts for the test.
+    posts = spark.createDataFrame(
+        [(1, "v2/readings", ts("2024-05-01 00:00:00"), "id=3&date=1&retries=0&temp=20"),
+         (2, "v2/readings", ts("2024-05-01 00:00:01"), "id=3&date=1&retries=0&timestamp=2024-05-01T09:00:00Z")],
+        "request_id long, endpoint string, received_at timestamp, body string")
+    stored = spark.createDataFrame([], "id int, timestamp timestamp")
+    accepted, _ = ingest.ingest_posts(posts, ingest.V3_FORMAT, stored)
+    assert accepted.count() == 2
+    appended = stored.unionByName(accepted.select("id", "timestamp"))
+    again, rejected = ingest.ingest_posts(posts, ingest.V3_FORMAT, appended)
+    assert again.count() == 0 and {tuple(r.reasons) for r in rejected.collect()} == {("duplicate",)}
+
+
+def test_sites_within_radius_matches_haversine(spark):
+    sites = spark.createDataFrame([(1, "wxobs", "a", 51.40, -0.10), (2, "wxobs", "b", 51.80, -0.10),
+                                   (3, "wxobs", "c", None, None), (4, "wxobs", "d", 51.3763008, 0.47)],
+                                  "site_id int, mode string, name string, latitude double, longitude double")
+    centres = spark.createDataFrame([(51.3763008, -0.0987762)], "centre_latitude double, centre_longitude double")
+    got = {r.site_id: r.distance_m for r in weather.sites_within_radius(sites, centres).collect()}
+
+    def hav(a, b, c, d):
+        p1, p2 = math.radians(a), math.radians(c)
+        h = math.sin((p2 - p1) / 2) ** 2 + math.cos(p1) * math.cos(p2) * math.sin(math.radians(d - b) / 2) ** 2
+        return 2 * 6371000 * math.asin(math.sqrt(h))
+    assert set(got) == {1, 4}
+    assert math.isclose(got[1], hav(51.3763008, -0.0987762, 51.40, -0.10), rel_tol=1e-9)
+    assert hav(51.3763008, -0.0987762, 51.80, -0.10) > 40000 and got[4] < 40000
+
+
+def test_weather_wide_columns(spark):
+    rows = [(1, "s", ts("2024-05-01 00:00:00"), 3600, "Wind Speed", "mph", "10"),
+            (1, "s", ts("2024-05-01 00:00:00"), 3600, "Pressure", "hpa", "1003"),
+            (1, "s", ts("2024-05-01 01:00:00"), 3600, "Gust", "mph", "3")]
+    long_rows = spark.createDataFrame(rows, "site_id int, site_name string, start_time timestamp, duration int, "
+                                            "field string, unit string, value string")
+    out = weather.weather_wide(long_rows)
+    assert out.columns == ["site_id", "start_time", "wind_direction", "wind_speed", "air_temperature",
+                           "relative_humidity", "pressure"]
+    got = {r.start_time.hour: (r.wind_speed, r.pressure) for r in out.collect()}
+    assert got == {0: ("10", "1003"), 1: (None, None)}
