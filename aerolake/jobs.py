@@ -11,6 +11,8 @@ of the session's shared checkpoint directory and return what they wrote.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -353,8 +355,10 @@ def import_weather_observations(spark: SparkSession, tables_dir: str) -> DataFra
 
 
 def station_backfill_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """"Today" is the day the newest stored hourly value was complete (its
+    hour ends one hour after its time stamp)."""
     readings = _t(spark, tables_dir, "station_readings")
-    today = latest_time(readings).date()
+    today = (latest_time(readings) + dt.timedelta(hours=1)).date()
     return feeds.backfill_windows(_t(spark, tables_dir, "station_sites"), readings, today)
 
 
