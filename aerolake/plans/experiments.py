@@ -261,3 +261,28 @@ def read_precomputed(spark, store: str) -> DataFrame:
     current = current_manifest(spark, store).filter(F.col("n_rows") > 0).select("range_id", "run_id")
     rows = _stored_results(spark, store)
     return rows.join(bounded_broadcast(current), ["range_id", "run_id"], "left_semi").drop("run_id")
+
+
+def visible_experiments(principals: DataFrame, client_users: DataFrame, api_keys: DataFrame,
+                        client_experiments: DataFrame) -> DataFrame:
+    """(principal_id, experiment_id) pairs each principal may see.
+
+    ``principals`` holds (principal_id, user_id, api_key). A non-empty API key
+    selects the clients that hold that key (keys need not be unique);
+    otherwise the user's clients. A principal sees every experiment of its
+    clients. Grants are bridge tables joined on their keys; the result is
+    used with :func:`restrict_to_visible` to limit any experiment query.
+    """
+    has_key = F.coalesce(F.col("api_key") != "", F.lit(False))
+    by_key = (principals.filter(has_key).join(api_keys.select(F.col("key").alias("api_key"), "client_id"), "api_key")
+              .select("principal_id", "client_id"))
+    by_user = principals.filter(~has_key).join(client_users.select("user_id", "client_id"), "user_id").select(
+        "principal_id", "client_id")
+    return (by_key.unionByName(by_user).join(client_experiments.select("client_id", "experiment_id"), "client_id")
+            .select("principal_id", "experiment_id").distinct())
+
+
+def restrict_to_visible(rows: DataFrame, visible: DataFrame, principal_id) -> DataFrame:
+    """Rows of experiments the principal may see (a semi join on experiment_id)."""
+    mine = visible.filter(F.col("principal_id") == principal_id).select("experiment_id")
+    return rows.join(mine, "experiment_id", "left_semi")

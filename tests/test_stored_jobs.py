@@ -87,3 +87,18 @@ def test_precomputed_refresh_replaces_and_hides_stale_rows(spark, tables):
                               tables_.station_sites, tables_.calib_models)
     experiments.refresh_precomputed_results(empty, ranges, _t(3), store)
     assert experiments.read_precomputed(spark, store).count() == 0
+
+
+def test_visible_experiments_by_key_or_user(spark):
+    # Made-up grants for the test.
+    principals = spark.createDataFrame([(1, 10, None), (2, 10, "k1"), (3, 11, ""), (4, 12, "nope")],
+                                       "principal_id long, user_id long, api_key string")
+    client_users = spark.createDataFrame([(10, 100), (11, 101)], "user_id long, client_id long")
+    api_keys = spark.createDataFrame([("k1", 101), ("k1", 102)], "key string, client_id long")
+    client_experiments = spark.createDataFrame([(100, 1), (101, 2), (102, 3), (102, 2)],
+                                               "client_id long, experiment_id long")
+    vis = experiments.visible_experiments(principals, client_users, api_keys, client_experiments)
+    got = sorted((r.principal_id, r.experiment_id) for r in vis.collect())
+    assert got == [(1, 1), (2, 2), (2, 3), (3, 2)]
+    rows = spark.createDataFrame([(1, "a"), (2, "b"), (3, "c")], "experiment_id long, x string")
+    assert sorted(r.x for r in experiments.restrict_to_visible(rows, vis, 2).collect()) == ["b", "c"]
