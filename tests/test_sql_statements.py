@@ -24,6 +24,9 @@ STATEMENTS = [
     ("station_backfill_windows", "station_backfill_windows"),
     ("expand_proxy_ranges", "expand_proxy_ranges"),
     ("station_series", "station_series"),
+    ("demo_raw_v3", "demo_raw_v3"),
+    ("all_device_ranges", "all_device_ranges"),
+    ("active_calibrated_devices", "active_calibrated_devices"),
 ]
 
 
