@@ -7,7 +7,6 @@ import math
 import struct
 
 import numpy as np
-import pytest
 from pyspark.sql import functions as F
 
 from aerolake.plans import calibration, ingest, results, v3_live, weather
