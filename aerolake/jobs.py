@@ -33,7 +33,7 @@ def latest_time(*tables: DataFrame, col: str = "timestamp"):
 
 
 def _ranges(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return parse_ranges(read_table(spark, tables_dir, "device_ranges"))
+    return parse_ranges(_t(spark, tables_dir, "device_ranges"))
 
 
 def _direct(ranges: DataFrame) -> DataFrame:
@@ -42,6 +42,9 @@ def _direct(ranges: DataFrame) -> DataFrame:
 
 
 def _t(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    # Hours and days are UTC hours and days: the jobs run with the session in UTC.
+    if spark.conf.get("spark.sql.session.timeZone", "UTC") != "UTC":
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
     return read_table(spark, tables_dir, name)
 
 
