@@ -41,10 +41,14 @@ def _direct(ranges: DataFrame) -> DataFrame:
     return ranges.filter(F.col("loader") != PRECOMPUTED_LOADER)
 
 
-def _t(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    # Hours and days are UTC hours and days: the jobs run with the session in UTC.
+def _utc(spark: SparkSession) -> None:
+    """Hours and days are UTC hours and days: the jobs run with the session in UTC."""
     if spark.conf.get("spark.sql.session.timeZone", "UTC") != "UTC":
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def _t(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    _utc(spark)
     return read_table(spark, tables_dir, name)
 
 
@@ -458,6 +462,7 @@ def sweep_components(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- streaming
 
 def _stream(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    _utc(spark)
     return read_stream(spark, table_path(tables_dir, name))
 
 
