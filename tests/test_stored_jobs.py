@@ -102,3 +102,19 @@ def test_visible_experiments_by_key_or_user(spark):
     assert got == [(1, 1), (2, 2), (2, 3), (3, 2)]
     rows = spark.createDataFrame([(1, "a"), (2, "b"), (3, "c")], "experiment_id long, x string")
     assert sorted(r.x for r in experiments.restrict_to_visible(rows, vis, 2).collect()) == ["b", "c"]
+
+
+def test_every_loader_returns_the_result_form_on_empty_input(spark, tables):
+    folder = tables("odd")
+    empty = jobs._fleet(spark, folder)
+    empty = empty.__class__(*[t.limit(0) for t in (empty.readings_v3, empty.readings_v4, empty.station_readings,
+                                                   empty.station_sites, empty.calib_models)])
+    ranges = parse_ranges(spark.read.parquet(f"{folder}/device_ranges.parquet"))
+    for rs in (ranges, ranges.limit(0)):
+        out = experiments.experiment_results(empty, rs)
+        assert out.columns == ["experiment_id", "range_id", "timestamp", "latitude", "longitude", "species",
+                               "value", "device_id", "unit"]
+        assert [f.dataType.simpleString() for f in out.schema.fields] == [
+            "bigint", "bigint", "timestamp", "double", "double", "string", "double", "string", "string"]
+        # Only status ranges yield rows without readings (they show the fleet's newest rows: none here).
+        assert out.count() == 0
