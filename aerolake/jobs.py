@@ -356,8 +356,8 @@ def import_weather_observations(spark: SparkSession, tables_dir: str) -> DataFra
     out = shared_dir(spark, "weather")
     obs.write.mode("errorifexists").parquet(f"{out}/observations")
     stored = spark.read.parquet(f"{out}/observations")
-    for name, table in feeds.normalize_weather(stored).items():
-        table.write.mode("errorifexists").parquet(f"{out}/{name}")
+    for name, table in feeds.weather_star_additions(stored).items():
+        table.write.mode("append").parquet(f"{out}/{name}")
     return stored
 
 
