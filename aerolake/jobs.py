@@ -267,17 +267,20 @@ def snap_to_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _ingest(spark: SparkSession, tables_dir: str, fmt: ingest.PostFormat, stored_name: str | None,
             table_name: str) -> DataFrame:
-    """Parse and judge the posts once, store them split by verdict (accepted
-    readings and the quarantine share one write), and return the accepted rows."""
+    """Parse and judge the posts once and store them split by verdict (the
+    quarantine keeps the reasons); then append the accepted readings, in the
+    readings table's columns, to ``<table_name>`` beside them. Returns the
+    accepted rows with their request ids."""
     posts = _t(spark, tables_dir, "form_posts")
     stored = _t(spark, tables_dir, stored_name) if stored_name else None
     judged = ingest.judge_posts(ingest.parse_posts(posts, fmt), stored)
     out = shared_dir(spark, f"ingest-{table_name}")
     verdict = F.when(F.size("reasons") == 0, "accepted").otherwise("rejected")
-    judged.withColumn("verdict", verdict).write.mode("errorifexists").partitionBy("verdict").parquet(out)
-    stored_posts = spark.read.parquet(out)
-    return stored_posts.filter(F.col("verdict") == "accepted").select("request_id", "id", "timestamp",
-                                                                      *fmt.value_cols)
+    judged.withColumn("verdict", verdict).write.mode("errorifexists").partitionBy("verdict").parquet(f"{out}/posts")
+    accepted = spark.read.parquet(f"{out}/posts").filter(F.col("verdict") == "accepted").select(
+        "request_id", "id", "timestamp", *fmt.value_cols)
+    accepted.drop("request_id").write.mode("append").parquet(f"{out}/{table_name}")
+    return accepted
 
 
 def ingest_v4_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
