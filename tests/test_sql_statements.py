@@ -27,6 +27,8 @@ STATEMENTS = [
     ("demo_raw_v3", "demo_raw_v3"),
     ("all_device_ranges", "all_device_ranges"),
     ("active_calibrated_devices", "active_calibrated_devices"),
+    ("import_station_groups", "import_station_groups"),
+    ("import_station_readings", "import_station_readings"),
 ]
 
 
