@@ -4,7 +4,7 @@ tables and on the small tables with nulls, repeats and repeated keys."""
 import pytest
 
 from aerolake import jobs
-from aerolake.plans import experiment_statements, hourly_v4_statements
+from aerolake.plans import experiment_statements, feed_statements, hourly_v4_statements
 from aerolake.sqlfiles import read_sql
 
 from compare import assert_same, duck
@@ -52,3 +52,11 @@ def test_v4_series_match_dense_grid_statements(spark, tables, job, statement, sc
 def test_series_catalog_matches_statement(spark, tables, scale):
     folder = tables(scale)
     assert_same(jobs.series_catalog(spark, folder), duck(folder), experiment_statements.SERIES_CATALOG_SQL)
+
+
+@pytest.mark.parametrize("job,statement", [("import_station_sites", "IMPORT_STATION_SITES_SQL"),
+                                           ("import_weather_sites", "IMPORT_WEATHER_SITES_SQL")])
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_site_imports_match_statements(spark, tables, job, statement, scale):
+    folder = tables(scale)
+    assert_same(getattr(jobs, job)(spark, folder), duck(folder), getattr(feed_statements, statement))
