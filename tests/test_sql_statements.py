@@ -29,6 +29,7 @@ STATEMENTS = [
     ("active_calibrated_devices", "active_calibrated_devices"),
     ("import_station_groups", "import_station_groups"),
     ("import_station_readings", "import_station_readings"),
+    ("import_weather_observations", "import_weather_observations"),
 ]
 
 
