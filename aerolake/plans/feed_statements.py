@@ -1,12 +1,15 @@
-"""DuckDB statements of the site imports, over the stored tables.
+"""DuckDB statements of the feed imports and weather views, over the stored tables.
 
-They state the results of ``import_station_sites`` and
-``import_weather_sites`` straight from the JSON documents and are used only
-to test the jobs. The station-site text is generated from the field list.
+They state the results of the site imports and of the weather views (long,
+wide, sites with data, hourly wind, wind rose) straight from the JSON
+documents and are used only to test the jobs. Texts are generated from the
+field lists and composed from the observation statement beside them.
 """
 
 from __future__ import annotations
 
+from importlib import resources
+
 from aerolake.plans.feeds import SITE_DOUBLES, SITE_FIELDS, SITE_TIMESTAMPS
 
 _ELEMENTS = """a AS (SELECT doc_id, fetched_at, CASE WHEN json_type(g) = 'ARRAY' THEN g ELSE json_array(g) END AS arr
@@ -66,3 +69,65 @@ SELECT site_id, 'wxobs' AS mode,
        arg_max({{'n': name, 'a': latitude, 'o': longitude}}, {{'f': fetched_at, 'd': doc_id, 'p': i}}).a AS latitude,
        arg_max({{'n': name, 'a': latitude, 'o': longitude}}, {{'f': fetched_at, 'd': doc_id, 'p': i}}).o AS longitude
 FROM r WHERE site_id IS NOT NULL GROUP BY site_id"""
+
+
+def _statement(name: str) -> str:
+    return resources.files("aerolake.plans").joinpath(f"{name}.sql").read_text(encoding="utf-8")
+
+
+_OBS_AND_SITES = (f"obs AS (\n{_statement('import_weather_observations')}\n),\n"
+                  f"sites AS (\n{IMPORT_WEATHER_SITES_SQL}\n),\n"
+                  "long_rows AS (\n  SELECT o.site_id, s.name AS site_name, o.start_time, o.duration, o.field, o.unit,"
+                  " o.value\n  FROM obs o JOIN sites s USING (site_id))")
+
+# Observations with their site name, as long rows.
+WEATHER_LONG_SQL = f"WITH {_OBS_AND_SITES}\nSELECT * FROM long_rows"
+
+# One row per (site, time) with the text of five chosen fields.
+WEATHER_WIDE_SQL = f"""WITH {_OBS_AND_SITES}
+SELECT site_id, start_time,
+       max(value) FILTER (WHERE field = 'Wind Direction') AS wind_direction,
+       max(value) FILTER (WHERE field = 'Wind Speed') AS wind_speed,
+       max(value) FILTER (WHERE field = 'Air Temperature') AS air_temperature,
+       max(value) FILTER (WHERE field = 'Relative Humidity') AS relative_humidity,
+       max(value) FILTER (WHERE field = 'Pressure') AS pressure
+FROM long_rows GROUP BY site_id, start_time"""
+
+# Sites with at least one observation.
+WEATHER_SITES_WITH_DATA_SQL = f"""WITH {_OBS_AND_SITES}
+SELECT * FROM sites WHERE site_id IN (SELECT site_id FROM obs)"""
+
+_COMPASS = " ".join(f"WHEN '{lab}' THEN {22.5 * i}" for i, lab in enumerate(
+    ["N", "NNE", "NE", "ENE", "E", "ESE", "SE", "SSE", "S", "SSW", "SW", "WSW", "W", "WNW", "NW", "NNW"]))
+
+_HOURLY_WIND = f"""wind AS (
+  SELECT site_id, start_time AS timestamp,
+         1.15 * TRY_CAST(max(value) FILTER (WHERE field = 'Wind Speed') AS DOUBLE) AS wind_speed,
+         CASE max(value) FILTER (WHERE field = 'Wind Direction') {_COMPASS} END AS wind_dir
+  FROM long_rows GROUP BY site_id, start_time),
+nxt AS (SELECT *, lead(timestamp) OVER (PARTITION BY site_id ORDER BY timestamp) AS nx FROM wind),
+gaps AS (
+  SELECT site_id, unnest(generate_series(timestamp + INTERVAL 1 HOUR, nx - INTERVAL 1 HOUR, INTERVAL 1 HOUR))
+           AS timestamp, wind_speed, wind_dir
+  FROM nxt WHERE nx > timestamp + INTERVAL 1 HOUR),
+hourly_wind AS (
+  SELECT site_id, timestamp, wind_speed, wind_dir, false AS filled FROM wind
+  UNION ALL SELECT site_id, timestamp, wind_speed, wind_dir, true AS filled FROM gaps)"""
+
+# Hourly wind per site, missing hours repeating the previous observation hour.
+WEATHER_HOURLY_WIND_SQL = f"WITH {_OBS_AND_SITES},\n{_HOURLY_WIND}\nSELECT * FROM hourly_wind"
+
+# Observation counts per site on 19 one-unit speed bins x 24 sectors of 15 degrees.
+WIND_ROSE_SQL = f"""WITH {_OBS_AND_SITES},
+{_HOURLY_WIND},
+observed AS (SELECT * FROM hourly_wind WHERE NOT filled),
+binned AS (
+  SELECT site_id, floor(wind_speed) AS speed_bin,
+         -7.5 + 15 * floor((((wind_dir + 7.5) % 360) + 360) % 360 / 15) AS dir_bin
+  FROM observed WHERE wind_speed >= 0 AND wind_speed < 19 AND wind_dir IS NOT NULL),
+counts AS (SELECT site_id, speed_bin, dir_bin, count(*) AS n FROM binned GROUP BY ALL),
+grid AS (
+  SELECT s.site_id, CAST(a.sb AS DOUBLE) AS speed_bin, -7.5 + 15 * b.k AS dir_bin
+  FROM (SELECT DISTINCT site_id FROM observed) s, range(19) a(sb), range(24) b(k))
+SELECT g.site_id, g.speed_bin, g.dir_bin, coalesce(c.n, 0) AS n
+FROM grid g LEFT JOIN counts c ON c.site_id = g.site_id AND c.speed_bin = g.speed_bin AND c.dir_bin = g.dir_bin"""

@@ -56,7 +56,12 @@ def test_series_catalog_matches_statement(spark, tables, scale):
 
 
 @pytest.mark.parametrize("job,statement", [("import_station_sites", "IMPORT_STATION_SITES_SQL"),
-                                           ("import_weather_sites", "IMPORT_WEATHER_SITES_SQL")])
+                                           ("import_weather_sites", "IMPORT_WEATHER_SITES_SQL"),
+                                           ("weather_long", "WEATHER_LONG_SQL"),
+                                           ("weather_wide", "WEATHER_WIDE_SQL"),
+                                           ("weather_sites_with_data", "WEATHER_SITES_WITH_DATA_SQL"),
+                                           ("weather_hourly_wind", "WEATHER_HOURLY_WIND_SQL"),
+                                           ("wind_rose", "WIND_ROSE_SQL")])
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_site_imports_match_statements(spark, tables, job, statement, scale):
     folder = tables(scale)
