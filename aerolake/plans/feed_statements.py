@@ -131,3 +131,17 @@ grid AS (
   FROM (SELECT DISTINCT site_id FROM observed) s, range(19) a(sb), range(24) b(k))
 SELECT g.site_id, g.speed_bin, g.dir_bin, coalesce(c.n, 0) AS n
 FROM grid g LEFT JOIN counts c ON c.site_id = g.site_id AND c.speed_bin = g.speed_bin AND c.dir_bin = g.dir_bin"""
+
+# Weather sites within 40 km (haversine on a 6,371 km sphere) of the default centre in south London.
+SITES_WITHIN_RADIUS_SQL = f"""WITH sites AS (
+{IMPORT_WEATHER_SITES_SQL}
+),
+c AS (SELECT 51.3763008 AS centre_latitude, -0.0987762 AS centre_longitude),
+d AS (
+  SELECT s.site_id, s.name, c.centre_latitude, c.centre_longitude,
+         2 * 6371000.0 * asin(least(1.0, sqrt(
+           pow(sin(radians(s.latitude - c.centre_latitude) / 2), 2)
+           + cos(radians(c.centre_latitude)) * cos(radians(s.latitude))
+             * pow(sin(radians(s.longitude - c.centre_longitude) / 2), 2)))) AS distance_m
+  FROM sites s, c WHERE s.latitude IS NOT NULL AND s.longitude IS NOT NULL)
+SELECT * FROM d WHERE distance_m < 40000"""

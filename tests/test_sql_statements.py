@@ -61,7 +61,8 @@ def test_series_catalog_matches_statement(spark, tables, scale):
                                            ("weather_wide", "WEATHER_WIDE_SQL"),
                                            ("weather_sites_with_data", "WEATHER_SITES_WITH_DATA_SQL"),
                                            ("weather_hourly_wind", "WEATHER_HOURLY_WIND_SQL"),
-                                           ("wind_rose", "WIND_ROSE_SQL")])
+                                           ("wind_rose", "WIND_ROSE_SQL"),
+                                           ("sites_within_radius", "SITES_WITHIN_RADIUS_SQL")])
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_site_imports_match_statements(spark, tables, job, statement, scale):
     folder = tables(scale)
