@@ -1,9 +1,9 @@
 """DuckDB statements of the v4 hourly series, over the stored tables.
 
-They state the results of ``hourly_v4``, ``hourly_v4_filtered`` and
-``hourly_v4_calibrated`` with a dense hour grid and whole-range windows (a
-different formulation from the jobs, which build neither) and are used only
-to test the jobs. The text is generated from the column lists, so it is
+They state the results of ``hourly_v4``, ``hourly_v4_filtered``,
+``hourly_v4_calibrated`` and ``outlier_report`` with a dense hour grid and
+whole-range windows (a different formulation from the jobs, which build
+neither) and are used only to test the jobs. The text is generated from the column lists, so it is
 written out once here as constants.
 """
 
@@ -197,3 +197,30 @@ HOURLY_V4_CALIBRATED_SERIES_SQL = ("WITH " + _ranges("HourlyV4Calibrated") + ",\
     "clean", "", "any_value(p.mlat) AS mlat, any_value(p.mlon) AS mlon", ["NO₂", "PM10"], "μg/m³",
     _CALIBRATED_HOURLY).replace(
     "FROM capped c GROUP BY c.range_id", "FROM capped c JOIN raw_pos p USING (range_id) GROUP BY c.range_id"))
+
+
+def _outlier_report() -> str:
+    cols = V4_FILTER_COLUMNS
+    complete = " AND ".join(f"{_q(c)} IS NOT NULL" for c in cols)
+    test = {c: (f"(CASE WHEN {_q('d_' + c)} = 0 THEN abs({_q(c)} - {_q('m_' + c)}) > 0 "
+                f"ELSE 0.6745 * abs({_q(c)} - {_q('m_' + c)}) / {_q('d_' + c)} > 7 END)") for c in cols}
+    counts = ",\n         ".join(f"count(*) FILTER (WHERE {complete} AND {test[c]}) AS {_q('o_' + c)}" for c in cols)
+    kept = f"count(*) FILTER (WHERE n_rows <= 1 OR ({complete} AND NOT ({' OR '.join(test.values())})))"
+    unpivot = ", ".join(_q("o_" + c) for c in cols)
+    return f"""WITH {_ranges("HourlyV4Filtered")},
+{_filter()},
+per_range AS (
+  SELECT clean.range_id, any_value(n_rows) AS n_rows, count(*) FILTER (WHERE {complete}) AS n_complete,
+         {kept} AS kept,
+         {counts}
+  FROM clean JOIN n USING (range_id) LEFT JOIN med USING (range_id) LEFT JOIN mad USING (range_id)
+  GROUP BY clean.range_id),
+long AS (SELECT * FROM per_range UNPIVOT (n_outliers FOR col IN ({unpivot})))
+SELECT range_id, substr(col, 3) AS "column", n_rows, n_complete, n_outliers,
+       CASE WHEN n_complete > 0 THEN n_outliers / n_complete END AS outlier_share,
+       coalesce(n_outliers / n_complete > 0.05, false) AS flagged, kept / n_rows AS kept_share
+FROM long WHERE n_rows >= 2"""
+
+
+# Per filtered range and tested column: outliers the filter flags and the share of rows it keeps.
+OUTLIER_REPORT_SQL = _outlier_report()

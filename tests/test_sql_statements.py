@@ -42,7 +42,8 @@ def test_job_matches_statement(spark, tables, job, statement, scale):
 
 @pytest.mark.parametrize("job,statement", [("hourly_v4", "HOURLY_V4_SERIES_SQL"),
                                            ("hourly_v4_filtered", "HOURLY_V4_FILTERED_SERIES_SQL"),
-                                           ("hourly_v4_calibrated", "HOURLY_V4_CALIBRATED_SERIES_SQL")])
+                                           ("hourly_v4_calibrated", "HOURLY_V4_CALIBRATED_SERIES_SQL"),
+                                           ("outlier_report", "OUTLIER_REPORT_SQL")])
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_v4_series_match_dense_grid_statements(spark, tables, job, statement, scale):
     folder = tables(scale)
