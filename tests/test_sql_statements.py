@@ -4,7 +4,7 @@ tables and on the small tables with nulls, repeats and repeated keys."""
 import pytest
 
 from aerolake import jobs
-from aerolake.plans import experiment_statements, feed_statements, hourly_v4_statements
+from aerolake.plans import experiment_statements, feed_statements, hourly_v4_statements, v3_statements
 from aerolake.sqlfiles import read_sql
 
 from compare import assert_same, duck
@@ -30,6 +30,7 @@ STATEMENTS = [
     ("import_station_groups", "import_station_groups"),
     ("import_station_readings", "import_station_readings"),
     ("import_weather_observations", "import_weather_observations"),
+    ("calibrate_linear_v3", "calibrate_linear_v3"),
 ]
 
 
@@ -68,3 +69,9 @@ def test_series_catalog_matches_statement(spark, tables, scale):
 def test_site_imports_match_statements(spark, tables, job, statement, scale):
     folder = tables(scale)
     assert_same(getattr(jobs, job)(spark, folder), duck(folder), getattr(feed_statements, statement))
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_rolling_mean_matches_statement(spark, tables, scale):
+    folder = tables(scale)
+    assert_same(jobs.rolling_mean_no2(spark, folder), duck(folder), v3_statements.ROLLING_MEAN_NO2_SQL)
