@@ -118,3 +118,38 @@ def test_every_loader_returns_the_result_form_on_empty_input(spark, tables):
             "bigint", "bigint", "timestamp", "double", "double", "string", "double", "string", "string"]
         # Only status ranges yield rows without readings (they show the fleet's newest rows: none here).
         assert out.count() == 0
+
+
+def test_first_last_values_match_brute_force(spark, tables):
+    folder = tables("odd")
+    v4 = spark.read.parquet(f"{folder}/readings_v4.parquet")
+    got = {(r.id, r.column): r for r in fleet.first_last_values(v4).collect()}
+    pdf = v4.select("id", "timestamp", "afewrk3", "pm110a", "lat", "long").toPandas()
+    for (dev, col), r in got.items():
+        rows = pdf[(pdf.id == dev) & pdf[col].notna()]
+        if rows.empty:
+            assert r.first_value is None and r.last_value is None
+            continue
+        first_t, last_t = rows.timestamp.min(), rows.timestamp.max()
+        assert r.first_timestamp == first_t.to_pydatetime().replace(tzinfo=None)
+        assert r.last_timestamp == last_t.to_pydatetime().replace(tzinfo=None)
+        # Rows tied on the time may supply either value.
+        assert r.first_value in set(rows[rows.timestamp == first_t][col])
+        assert r.last_value in set(rows[rows.timestamp == last_t][col])
+    assert len(got) == 4 * pdf.id.nunique()
+
+
+def test_latest_per_device_and_latest_readings_brute_force(spark, tables):
+    folder = tables("odd")
+    v4 = spark.read.parquet(f"{folder}/readings_v4.parquet")
+    newest = v4.groupBy("id").agg(F.max("timestamp").alias("t"))
+    got = fleet.latest_per_device(v4)
+    assert got.count() == newest.count()
+    # Each returned row is a stored row holding its device's newest time.
+    assert got.join(newest, "id").filter(F.col("timestamp") != F.col("t")).count() == 0
+    assert got.exceptAll(v4.select(*got.columns)).count() == 0
+    v3 = spark.read.parquet(f"{folder}/readings_v3.parquet")
+    top = fleet.latest_readings(v3).collect()
+    cut = sorted((r.timestamp for r in v3.select("timestamp").collect()), reverse=True)[9]
+    assert len(top) == 10 and all(r.timestamp >= cut for r in top)
+    assert all(r.time_text == r.timestamp.strftime("%Y-%m-%d %H:%M:%S.%f") for r in top)
