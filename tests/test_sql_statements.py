@@ -31,6 +31,7 @@ STATEMENTS = [
     ("import_station_readings", "import_station_readings"),
     ("import_weather_observations", "import_weather_observations"),
     ("calibrate_linear_v3", "calibrate_linear_v3"),
+    ("snap_to_hour", "snap_to_hour"),
 ]
 
 
