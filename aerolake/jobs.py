@@ -101,13 +101,11 @@ def experiment_results(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def experiment_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    ranges = _ranges(spark, tables_dir)
-    return experiments.experiment_summary(experiments.experiment_results(_fleet(spark, tables_dir), ranges), ranges)
+    return experiments.experiment_summary(_results(spark, tables_dir), _ranges(spark, tables_dir))
 
 
 def experiment_series_api(spark: SparkSession, tables_dir: str) -> DataFrame:
-    res = experiments.experiment_results(_fleet(spark, tables_dir), _ranges(spark, tables_dir))
-    return experiments.nest_series(experiments.filter_results(res))
+    return experiments.nest_series(experiments.filter_results(_results(spark, tables_dir)))
 
 
 def series_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
