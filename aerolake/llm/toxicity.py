@@ -64,7 +64,7 @@ def is_held_out(doc_id: Column | str, folds: int = 5) -> Column:
     return F.crc32(text.cast("binary")) % folds == 0
 
 
-def train(docs: DataFrame, labels: DataFrame, max_per_label: int = 4000, folds: int = 5,
+def train(docs: DataFrame, labels: DataFrame, max_per_label: int = 3000, folds: int = 5,
           epochs: int = 8, rate: float = 0.3) -> ToxicityModel:
     """Fit the model on labelled documents (``labels``: doc_id, toxic 0 or 1) outside the held-out fold.
 
@@ -98,13 +98,12 @@ def train(docs: DataFrame, labels: DataFrame, max_per_label: int = 4000, folds:
     return _fit(rows, epochs, rate)
 
 
-def _log_odds(features: np.ndarray, text: np.ndarray, toxic: np.ndarray, fewest: int = 3) -> np.ndarray:
+def _log_odds(features: list[np.ndarray], toxic: np.ndarray, fewest: int = 3) -> np.ndarray:
     """How much more often toxic documents hold each feature than clean ones, as a log ratio,
     never under 0; features of under ``fewest`` documents count for nothing."""
-    size = 1 << FEATURE_BITS
-    held = np.unique((text.astype(np.int64)[:, None] << FEATURE_BITS | features).ravel())
-    feature, label = held & (size - 1), toxic[held >> FEATURE_BITS]
-    bad, good = (np.bincount(feature[label == y], minlength=size) for y in (1, 0))
+    good, bad = np.zeros((2, 1 << FEATURE_BITS))
+    for held, label in zip(features, toxic):
+        (bad if label else good)[np.unique(held)] += 1
     ratio = np.log((bad + 0.5) / (toxic.sum() + 1)) - np.log((good + 0.5) / (len(toxic) - toxic.sum() + 1))
     return np.where(bad + good >= fewest, np.maximum(ratio, 0), 0)
 
@@ -119,7 +118,7 @@ def _fit(rows: list[dict], epochs: int, rate: float, batch: int = 64) -> Toxicit
     features = [np.frombuffer(r["features"], dtype=np.int32).reshape(-1, width) for r in rows]
     sizes = [np.frombuffer(r["sizes"], dtype=np.int32) for r in rows]
     toxic = np.array([r["toxic"] for r in rows])
-    value = _log_odds(np.concatenate(features), np.repeat(np.arange(len(rows)), [len(f) for f in features]), toxic)
+    value = _log_odds(features, toxic)
     learned, seen, order = np.zeros(size), np.full(size + 1, 1e-6), np.random.default_rng(0)
     for _ in range(epochs):
         for part in np.array_split(order.permutation(len(rows)), -(-len(rows) // batch)):
