@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerolake.llm import decontamination, pieces, pii, simhash, toxicity
+from aerolake.llm import decontamination, html_text, language_model, pieces, pii, repeated_text, simhash, token_files, toxicity, vector_search
 from aerolake.sources.tables import read_table
 
 
@@ -44,3 +44,29 @@ def piece_encoding(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document as pieces of the 32,000-piece model, with the three next best segmentations."""
     return pieces.encode(read_table(spark, tables_dir, "documents"),
                          os.path.join(os.environ["TOKENIZER_DIR"], pieces.MODEL_FILE))
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five best matches, by exact inner product, of every fiftieth vector."""
+    return vector_search.nearest(read_table(spark, tables_dir, "embeddings"), k=5, query_every=50)
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The article text of every web page."""
+    return html_text.extract(read_table(spark, tables_dir, "pages"))
+
+
+def text_likelihoods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's log probability under a model of the documents not held out."""
+    return language_model.score(read_table(spark, tables_dir, "documents"))
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without passages of 35 or more words that also occur elsewhere."""
+    return repeated_text.remove_repeated(read_table(spark, tables_dir, "documents"), length=35).drop("kept")
+
+
+def token_file_checksums(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write every document's token ids to compressed files and read them back: place, size and checksum of each."""
+    return token_files.checksums(token_files.write(
+        read_table(spark, tables_dir, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], token_files.TOKENIZER_FILE)))
