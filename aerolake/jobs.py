@@ -310,7 +310,7 @@ def decode_uplinks(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 # Default experimenter and experiment the asset export publishes under.
-EXPORT_EXPERIMENTER = "airpublic"
+EXPORT_EXPERIMENTER = "fleet"
 EXPORT_EXPERIMENT = "sensors"
 
 
@@ -362,11 +362,24 @@ def import_weather_observations(spark: SparkSession, tables_dir: str) -> DataFra
     return stored
 
 
+def visible_experiments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored experiments that each user and each API key may see, as (principal_id, experiment_id);
+    principals are named user:<user id> and key:<id of the key>."""
+    users, keys = _t(spark, tables_dir, "client_users"), _t(spark, tables_dir, "api_keys")
+    principals = users.select(F.concat(F.lit("user:"), "user_id").alias("principal_id"), "user_id",
+                              F.lit(None).cast("string").alias("api_key")).distinct().unionByName(
+        keys.select(F.concat(F.lit("key:"), "api_key_id").alias("principal_id"), F.lit(None).cast("long").alias("user_id"),
+                    F.col("key").alias("api_key")))
+    seen = experiments.visible_experiments(principals, users, keys, _t(spark, tables_dir, "client_experiments"))
+    return seen.join(_t(spark, tables_dir, "device_ranges").select("experiment_id").distinct(), "experiment_id", "left_semi").select(
+        "principal_id", "experiment_id")
+
+
 def station_backfill_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """"Today" is the day the newest stored hourly value was complete (its
     hour ends one hour after its time stamp)."""
     readings = _t(spark, tables_dir, "station_readings")
-    today = (latest_time(readings) + dt.timedelta(hours=1)).date()
+    today = readings.agg(F.to_date(F.max("timestamp") + F.expr("INTERVAL 1 HOUR"))).first()[0]
     return feeds.backfill_windows(_t(spark, tables_dir, "station_sites"), readings, today)
 
 
@@ -469,12 +482,7 @@ def _stream(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 def _closed_and_flushed(spark: SparkSession, base: str) -> DataFrame:
     """What a finished stream stored: its sink plus the windows closed at the end."""
-    out = spark.read.parquet(f"{base}/stream")
-    try:
-        flushed = spark.read.parquet(f"{base}/flush")
-    except Exception:
-        return out
-    return out.unionByName(flushed)
+    return spark.read.parquet(f"{base}/stream").unionByName(spark.read.parquet(f"{base}/flush"))
 
 
 def _micros_after(ts_col, watermark):

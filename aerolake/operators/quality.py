@@ -37,7 +37,11 @@ def complete(cols) -> Column:
 
 
 def _median_sql(x: str, exact: bool) -> str:
-    return f"median({x})" if exact else f"percentile_approx({x}, 0.5, {APPROX_ACCURACY})"
+    if exact:
+        return f"median({x})"
+    # The sketch returns the lower middle value; mirrored, it gives the upper one.
+    lower, upper = f"percentile_approx({x}, 0.5, {APPROX_ACCURACY})", f"percentile_approx(-({x}), 0.5, {APPROX_ACCURACY})"
+    return f"(({lower} - {upper}) / 2)"
 
 
 def mad_stats(rows: DataFrame, groups: dict, key: str = "range_id", exact: bool = True,

@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 from aerolake.functions.columns import nans_to_nulls, row_fingerprint
 from aerolake.operators.joins import bounded_broadcast
 from aerolake.schemas import v4_schema
+from aerolake.sources.tables import in_table_order
 
 LIVENESS_SECONDS = 80
 
@@ -203,7 +204,7 @@ def compact_v4_readings(readings_v4: DataFrame, out_path: str) -> DataFrame:
     table is read back against the expected schema.
     """
     cols = readings_v4.columns
-    ordered = readings_v4.withColumn("_order", F.monotonically_increasing_id())
+    ordered = in_table_order(readings_v4)
     first = F.min_by(F.struct(*[F.col(f"`{c}`") for c in cols if c not in ("id", "timestamp")]), F.col("_order"))
     deduped = ordered.groupBy("id", "timestamp").agg(first.alias("_row")).select(
         "id", "timestamp", *[F.col("_row")[c].alias(c) for c in cols if c not in ("id", "timestamp")])

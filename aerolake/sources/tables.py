@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
@@ -31,11 +32,15 @@ def read_table(spark: SparkSession, tables_dir: str, name: str,
     return df.select([df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
-def table_reader(spark: SparkSession, tables_dir: str):
-    """A function that reads named tables from one folder."""
-    def read(name: str) -> DataFrame:
-        return read_table(spark, tables_dir, name)
-    return read
+def in_table_order(df: DataFrame) -> DataFrame:
+    """``df`` with a column ``_order`` that sorts its rows as they are stored: by file, then row.
+
+    Scan partitions follow the files' sizes, not their order. A table that isn't
+    read from files is ordered by its partitions.
+    """
+    if df.inputFiles():
+        return df.select("*", F.struct("_metadata.file_path", "_metadata.row_index").alias("_order"))
+    return df.withColumn("_order", F.monotonically_increasing_id())
 
 
 def streamable_path(path: str) -> str:
