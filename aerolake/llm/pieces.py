@@ -81,14 +81,14 @@ def load_model(path: str) -> PieceModel:
             probes = max(probes, at - first + 1)
         found[at] = i
     byte_ids = np.array([model.piece_to_id(f"<0x{b:02X}>") for b in range(256)], dtype=np.int32)
-    texts = [bytes([int(p[3:5], 16)]) if model.is_byte(i) else b"" if model.is_control(i) else p.encode()
+    texts = [bytes([int(p[3:5], 16)]) if model.is_byte(i) else b"" if model.is_control(i) else p.replace("▁", " ").encode()
              for i in range(size) for p in [model.id_to_piece(i)]]
     return PieceModel(keys, found, own.astype(np.float32), probes, max(map(len, pieces.values())), byte_ids, texts)
 
 
 def decode(model: PieceModel, ids: list[int]) -> str:
     """The text of a list of piece ids."""
-    return b"".join(model.texts[i] for i in ids).replace("▁".encode(), b" ").decode(errors="replace")[1:]
+    return b"".join(model.texts[i] for i in ids).decode(errors="replace")[1:]
 
 
 def _characters(text: bytes) -> np.ndarray:
