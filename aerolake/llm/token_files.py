@@ -49,8 +49,8 @@ class _Encoder:
         if len(self.known) + len(new) > self.most:
             self.known = {}
             new = list({p for parts in split for p in parts[1:]})
-        self.known.update(zip(new, (e.ids for e in self.tokenizer.encode_batch([" " + p for p in new], add_special_tokens=False))))
-        starts = self.tokenizer.encode_batch([parts[0] for parts in split], add_special_tokens=False)
+        self.known.update(zip(new, (e.ids for e in self.tokenizer.encode_batch_fast([" " + p for p in new], add_special_tokens=False))))
+        starts = self.tokenizer.encode_batch_fast([parts[0] for parts in split], add_special_tokens=False)
         return [np.fromiter(chain(first.ids, chain.from_iterable(map(self.known.__getitem__, parts[1:])), (end,)), dtype=np.int32)
                 for first, parts in zip(starts, split)]
 
