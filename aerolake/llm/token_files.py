@@ -13,6 +13,7 @@ import os
 import re
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -28,31 +29,56 @@ TOKENIZER_FILE = "byte_bpe_50k.json"
 SHARD_IDS = 1 << 20
 #: Byte-level BPE never merges over a space that follows one of these and precedes a letter or digit.
 _JOINTS = re.compile(r"(?<=[\w.,;:!?]) (?=\w)")
+_SOLID = re.compile(r"\S+").fullmatch
 
 
 class _Encoder:
     """Encodes texts piecewise and remembers the ids of pieces seen before."""
 
-    def __init__(self, path: str, most: int = 500_000) -> None:
+    def __init__(self, path: str, most: int = 1_000_000) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
-        self.known: dict[str, list[int]] = {}
+        self.line_feed = self.tokenizer.encode("\n", add_special_tokens=False).ids
+        self.known: dict[str, bytes] = {}
         self.most = most
 
+    def _ids(self, texts: list[str]) -> list[bytes]:
+        """Each text's ids as 32-bit integers."""
+        return [np.array(e.ids, dtype=np.int32).tobytes()
+                for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _learn(self, pieces: set[str]) -> None:
+        """Remember the ids of pieces that follow a space. Those without white space are encoded
+        as lines of one text: a line feed before a space is always a token of its own."""
+        lines = [p for p in pieces if _SOLID(p)]
+        others = list(pieces.difference(lines))
+        self.known.update(zip(others, self._ids([" " + p for p in others])))
+        if lines:
+            joined = np.frombuffer(self._ids([" " + "\n ".join(lines) + "\n"])[0], dtype=np.int32)
+            stops = (np.flatnonzero(joined == self.line_feed[0]) * 4).tolist()
+            data = joined.tobytes()
+            self.known.update(zip(lines, (data[a:b] for a, b in zip([0, *(s + 4 for s in stops)], stops))))
+
     def encode(self, texts: list[str], end: int) -> list[np.ndarray]:
         """Ids of each text, then ``end``."""
         split = [_JOINTS.split(t) for t in texts]
-        new = list({p for parts in split for p in parts[1:]} - self.known.keys())
+        pieces = set(chain.from_iterable(parts[1:] for parts in split))
+        new = pieces - self.known.keys()
         if len(self.known) + len(new) > self.most:
-            self.known = {}
-            new = list({p for parts in split for p in parts[1:]})
-        self.known.update(zip(new, (e.ids for e in self.tokenizer.encode_batch_fast([" " + p for p in new], add_special_tokens=False))))
-        starts = self.tokenizer.encode_batch_fast([parts[0] for parts in split], add_special_tokens=False)
-        return [np.fromiter(chain(first.ids, chain.from_iterable(map(self.known.__getitem__, parts[1:])), (end,)), dtype=np.int32)
-                for first, parts in zip(starts, split)]
+            self.known, new = {}, pieces
+        self._learn(new)
+        last = np.int32(end).tobytes()
+        return [np.frombuffer(b"".join((first, *map(self.known.__getitem__, parts[1:]), last)), dtype=np.int32)
+                for first, parts in zip(self._ids([parts[0] for parts in split]), split)]
+
+
+@lru_cache(maxsize=1)
+def _encoder(path: str) -> _Encoder:
+    """One encoder for all tasks of a worker process, which keeps the pieces it knows."""
+    return _Encoder(path)
 
 
 def compress(ids: np.ndarray, end: int, first_symbol: int, rounds: int = 8, fewest: int = 16,
@@ -118,7 +144,7 @@ def write(docs: DataFrame, tokenizer_path: str, end: int = 2) -> DataFrame:
     id_type = docs.schema["doc_id"].dataType.simpleString()
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, before, size = _Encoder(tokenizer_path), 0, 0
+        encoder, before, size = _encoder(tokenizer_path), 0, 0
         first_symbol = encoder.tokenizer.get_vocab_size()
         waiting: list[np.ndarray] = []
         names: list[pa.Array] = []
