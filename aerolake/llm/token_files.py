@@ -27,8 +27,10 @@ from aerolake.llm.words import text_chunks
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 SHARD_IDS = 1 << 20
-#: Byte-level BPE never merges over a space that follows one of these and precedes a letter or digit.
-_JOINTS = re.compile(r"(?<=[\w.,;:!?]) (?=\w)")
+_BUCKETS, _SPREAD = 1 << 20, 0x1E3779B97F4A7C15
+#: Byte-level BPE never merges over a space between two other characters that aren't white space.
+_JOINTS = re.compile(r"(?<=\S) (?=\S)")
+_WIDE_SPACE = re.compile(r" \s|(?<! )\s ").search
 _SOLID = re.compile(r"\S+").fullmatch
 
 
@@ -64,7 +66,7 @@ class _Encoder:
 
     def encode(self, texts: list[str], end: int) -> list[np.ndarray]:
         """Ids of each text, then ``end``."""
-        split = [_JOINTS.split(t) for t in texts]
+        split = [_JOINTS.split(t) if _WIDE_SPACE(t) else t.split(" ") for t in texts]
         pieces = set(chain.from_iterable(parts[1:] for parts in split))
         new = pieces - self.known.keys()
         if len(self.known) + len(new) > self.most:
@@ -87,23 +89,31 @@ def compress(ids: np.ndarray, end: int, first_symbol: int, rounds: int = 8, fewe
 
     Each round replaces all frequent pairs at once, the most frequent first to
     get a symbol while symbols under ``symbols`` are left; where two such
-    pairs overlap, the left one is replaced.
+    pairs overlap, the left one is replaced. Pairs are counted in buckets, one
+    pair in each; others of the bucket wait for the next round, which deals
+    the buckets anew.
     """
     rules = np.empty((0, 2), dtype=np.int32)
     for turn in range(rounds):
         pairs = ids[:-1].astype(np.int64) << 32 | ids[1:]
-        bucket = (pairs * 0x9E3779B1 >> 13) & ((1 << 20) - 1)
-        often = np.flatnonzero((np.bincount(bucket, minlength=1 << 20)[bucket] >= fewest) & (ids[:-1] != end) & (ids[1:] != end))
-        found, which, counts = np.unique(pairs[often], return_inverse=True, return_counts=True)
+        bucket = (pairs * _SPREAD >> 36 + turn % 8) & (_BUCKETS - 1)
+        often = np.flatnonzero((np.bincount(bucket, minlength=_BUCKETS)[bucket] >= fewest) & (ids[:-1] != end) & (ids[1:] != end))
+        pairs, bucket = pairs[often], bucket[often]
+        owner = np.zeros(_BUCKETS, dtype=np.int64)
+        owner[bucket] = pairs
+        owned = owner[bucket] == pairs
+        often, bucket = often[owned], bucket[owned]
+        counts = np.bincount(bucket, minlength=_BUCKETS)
         room = max(0, symbols - first_symbol - len(rules)) // (rounds - turn)
-        chosen = np.argsort(-counts, kind="stable")[:room]
-        chosen = chosen[counts[chosen] >= fewest]
+        chosen = np.flatnonzero(counts >= fewest)
+        chosen = chosen[np.argsort(-counts[chosen], kind="stable")[:room]]
         if not len(chosen):
             continue
-        symbol = np.full(len(found), -1, dtype=np.int32)
+        symbol = np.full(_BUCKETS, -1, dtype=np.int32)
         symbol[chosen] = first_symbol + len(rules) + np.arange(len(chosen))
-        rules = np.concatenate([rules, np.stack([found[chosen] >> 32, found[chosen] & 0xFFFFFFFF], axis=1).astype(np.int32)])
-        at, new = often[symbol[which] >= 0], symbol[which][symbol[which] >= 0]
+        rules = np.concatenate([rules, np.stack([owner[chosen] >> 32, owner[chosen] & 0xFFFFFFFF], axis=1).astype(np.int32)])
+        new = symbol[bucket]
+        at, new = often[new >= 0], new[new >= 0]
         run = np.flatnonzero(np.diff(at, prepend=-2) != 1)
         free = (np.arange(len(at)) - np.repeat(run, np.diff(np.append(run, len(at))))) % 2 == 0
         ids = ids.copy()
@@ -112,24 +122,22 @@ def compress(ids: np.ndarray, end: int, first_symbol: int, rounds: int = 8, fewe
     return ids, rules
 
 
+def _expansions(rules: np.ndarray, first_symbol: int) -> list[bytes]:
+    """The ids, as 32-bit integers, that each rule expands to; rules only refer to earlier ones."""
+    found: list[bytes] = []
+    for pair in rules.tolist():
+        found.append(b"".join(s.to_bytes(4, "little") if s < first_symbol else found[s - first_symbol] for s in pair))
+    return found
+
+
 def expand(symbols: np.ndarray, rules: np.ndarray, first_symbol: int) -> np.ndarray:
     """The ids that a sequence of symbols stands for."""
-    symbols = symbols.astype(np.int64)
-    while (compound := symbols >= first_symbol).any():
-        at = np.cumsum(compound + 1) - compound - 1
-        out = np.repeat(symbols, compound + 1)
-        pairs = rules[symbols[compound] - first_symbol]
-        out[at[compound]], out[at[compound] + 1] = pairs[:, 0], pairs[:, 1]
-        symbols = out
-    return symbols
-
-
-def _lengths(rules: np.ndarray, first_symbol: int) -> np.ndarray:
-    """Number of ids that each rule expands to; rules only refer to earlier ones."""
-    sizes: list[int] = []
-    for pair in rules.tolist():
-        sizes.append(sum(1 if s < first_symbol else sizes[s - first_symbol] for s in pair))
-    return np.array(sizes, dtype=np.int32)
+    rule_ids = _expansions(rules, first_symbol)
+    ids = np.concatenate([np.arange(first_symbol, dtype="<u4"), np.frombuffer(b"".join(rule_ids), dtype="<u4")])
+    sizes = np.concatenate([np.ones(first_symbol, dtype=np.int64), np.array([len(r) // 4 for r in rule_ids], dtype=np.int64)])
+    starts, lengths = (np.cumsum(sizes) - sizes)[symbols], sizes[symbols]
+    before = np.cumsum(lengths) - lengths
+    return ids[np.repeat(starts - before, lengths) + np.arange(lengths.sum())]
 
 
 def write(docs: DataFrame, tokenizer_path: str, end: int = 2) -> DataFrame:
@@ -156,11 +164,12 @@ def write(docs: DataFrame, tokenizer_path: str, end: int = 2) -> DataFrame:
             if len(stops) != len(waiting):  # the end id also occurs inside texts, and always stands alone
                 stops = stops[np.cumsum([np.count_nonzero(w == end) for w in waiting]) - 1]
             kind = np.uint16 if first_symbol + len(rules) <= 1 << 16 else np.uint32
+            sizes = np.array([len(r) // 4 for r in _expansions(rules, first_symbol)], dtype=np.int32)
             return pa.RecordBatch.from_arrays(
                 [pa.array([TaskContext.get().partitionId()]), pa.array([before]), pa.array([first_symbol]),
                  pa.array([pa.concat_arrays(names).to_pylist()], pa.list_(names[0].type)),
                  *(pa.array([np.diff(x, prepend=0).astype(np.int64).tolist()], pa.list_(pa.int64())) for x in (stops, ends)),
-                 *(pa.array([x.tobytes()], pa.binary()) for x in (symbols.astype(kind), rules, _lengths(rules, first_symbol)))],
+                 *(pa.array([x.tobytes()], pa.binary()) for x in (symbols.astype(kind), rules, sizes))],
                 names=["part", "ids_before", "first_symbol", "doc_ids", "doc_symbols", "doc_tokens", "symbols", "rules", "rule_tokens"])
 
         for batch, texts in text_chunks(batches):
@@ -210,7 +219,7 @@ def checksums(shards: DataFrame) -> DataFrame:
                 shard = batch.slice(i, 1).to_pylist()[0]
                 kind = np.uint16 if shard["first_symbol"] + len(shard["rules"]) // 8 <= 1 << 16 else np.uint32
                 ids = expand(np.frombuffer(shard["symbols"], dtype=kind),
-                             np.frombuffer(shard["rules"], dtype=np.int32).reshape(-1, 2), shard["first_symbol"]).astype("<u4")
+                             np.frombuffer(shard["rules"], dtype=np.int32).reshape(-1, 2), shard["first_symbol"])
                 ends = np.cumsum(shard["doc_tokens"])
                 starts = ends - shard["doc_tokens"]
                 yield pa.RecordBatch.from_arrays(
