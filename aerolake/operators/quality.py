@@ -14,17 +14,20 @@ complete row and its own statistics, named ``_med_<group>_<column>`` and
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aerolake.functions.columns import q
 from aerolake.operators.joins import broadcast_if
+from aerolake.session import checkpoints_ready
 
 # Scale that makes the MAD of normal data comparable to a standard deviation.
 MAD_SCALE = 0.6745
 DEFAULT_THRESHOLD = 7.0
 # Rank accuracy of the sketch behind approximate medians (relative error 1e-5).
 APPROX_ACCURACY = 100_000
+# The sketch that brackets a median errs by at most 1/1000 of the ranks; the bracket is twice as wide.
+BRACKET_ACCURACY, BRACKET_MARGIN = 1000, 0.002
 
 
 def complete_sql(cols) -> str:
@@ -36,40 +39,73 @@ def complete(cols) -> Column:
     return F.expr(complete_sql(cols))
 
 
-def _median_sql(x: str, exact: bool) -> str:
-    if exact:
-        return f"median({x})"
+def _approx_median_sql(x: str) -> str:
     # The sketch returns the lower middle value; mirrored, it gives the upper one.
     lower, upper = f"percentile_approx({x}, 0.5, {APPROX_ACCURACY})", f"percentile_approx(-({x}), 0.5, {APPROX_ACCURACY})"
     return f"(({lower} - {upper}) / 2)"
 
 
+def exact_medians(rows: DataFrame, values: dict[str, str], key: str, small: bool) -> DataFrame:
+    """``key`` and the exact median of each SQL expression in ``values``, under its name; null where all are null.
+
+    A sketch of fixed size brackets the middle ranks of every group. One pass
+    then counts the values below each bracket, and only values inside it are
+    grouped and ranked, each column of a group on its own; equal values are
+    counted before the shuffle. No task holds all distinct values of a group.
+    ``small``: tables with one row per group may be broadcast.
+    """
+    names = list(values)
+    doubles = [f"CAST({x} AS DOUBLE)" for x in values.values()]
+    brackets = rows.groupBy(key).agg(*[F.expr(
+        f"percentile_approx({x}, array({0.5 - BRACKET_MARGIN}, {0.5 + BRACKET_MARGIN}), {BRACKET_ACCURACY}) AS _b{i}")
+        for i, x in enumerate(doubles)])
+    placed = rows.join(broadcast_if(brackets, small), key)
+    below = placed.groupBy(key).agg(F.array(*[F.expr(f"struct(count({x}) AS n, count_if({x} < _b{i}[0]) AS below)")
+                                              for i, x in enumerate(doubles)]).alias("_counts"))
+    below = below.select(key, F.posexplode("_counts").alias("_column", "_c")).select(key, "_column", "_c.*")
+    inside = ", ".join(f"CASE WHEN {x} BETWEEN _b{i}[0] AND _b{i}[1] THEN {x} END" for i, x in enumerate(doubles))
+    counted = (placed.select(key, F.expr(f"posexplode(array({inside})) AS (_column, _value)"))
+               .filter("_value IS NOT NULL").groupBy(key, "_column", "_value").agg(F.count(F.lit(1)).alias("_times")))
+    up_to = F.sum("_times").over(Window.partitionBy(key, "_column").orderBy("_value")
+                                 .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    ranked = (counted.withColumn("_up_to", up_to).join(below, [key, "_column"])
+              .withColumn("_last", F.col("below") + F.col("_up_to")).withColumn("_before", F.col("_last") - F.col("_times")))
+    middle = [F.max(F.expr(f"CASE WHEN {rank} > _before AND {rank} <= _last THEN _value END"))
+              for rank in ("(n + 1) div 2", "(n + 2) div 2")]
+    medians = ranked.groupBy(key, "_column").agg(((middle[0] + middle[1]) / 2).alias("_median"))
+    wide = medians.groupBy(key).agg(*[F.max(F.when(F.col("_column") == i, F.col("_median"))).alias(name)
+                                      for i, name in enumerate(names)])
+    return rows.select(key).distinct().join(wide, key, "left")
+
+
 def mad_stats(rows: DataFrame, groups: dict, key: str = "range_id", exact: bool = True,
               small: bool = True) -> DataFrame:
     """Per ``key``: ``n_rows``, ``n_complete_<g>`` and the median and MAD of every
     column of every group ``g`` (a dict of group name to tested columns).
 
-    Two grouped aggregations: medians, then medians of the absolute
-    deviations. Exact medians average the two middle values; Spark keeps a
-    value-count map per group and merges partial maps from every partition,
-    so memory follows the number of distinct values, not rows. With
-    ``exact=False`` both come from ``percentile_approx`` sketches of fixed
-    size, for ranges too long for exact buffers. The medians (one row per
-    range) are broadcast back onto the rows when ``small``, so the rows are
-    never shuffled by range alone; the result is a single aggregate.
+    Medians come first, then medians of the absolute deviations from them.
+    With ``exact=False`` both come straight from sketches of fixed size. The
+    medians (one row per range) are broadcast back onto the rows when
+    ``small``, so the rows are never shuffled by range alone. Exact medians
+    read ``rows`` several times: pass stored rows.
     """
     comp = {g: complete_sql(cols) for g, cols in groups.items()}
-    first = ["count(1) AS n_rows"]
-    for g, cols in groups.items():
-        first.append(f"count_if({comp[g]}) AS n_complete_{g}")
-        first += [f"{_median_sql(f'CASE WHEN {comp[g]} THEN {q(c)} END', exact)} AS {q(f'_med_{g}_{c}')}"
-                  for c in cols]
-    meds = rows.groupBy(key).agg(*[F.expr(e) for e in first])
-    carried = [c for c in meds.columns if c != key]
-    second = [f"first({q(c)}) AS {q(c)}" for c in carried]
-    second += [f"{_median_sql(f'CASE WHEN {comp[g]} THEN abs({q(c)} - {q(f'_med_{g}_{c}')}) END', exact)} "
-               f"AS {q(f'_mad_{g}_{c}')}" for g, cols in groups.items() for c in cols]
-    return rows.join(broadcast_if(meds, small), key).groupBy(key).agg(*[F.expr(e) for e in second])
+    counts = [F.expr("count(1) AS n_rows"), *[F.expr(f"count_if({comp[g]}) AS n_complete_{g}") for g in groups]]
+    tested = [(g, c) for g, cols in groups.items() for c in cols]
+    values = {f"_med_{g}_{c}": f"CASE WHEN {comp[g]} THEN {q(c)} END" for g, c in tested}
+    deviations = {f"_mad_{g}_{c}": f"CASE WHEN {comp[g]} THEN abs({q(c)} - {q(f'_med_{g}_{c}')}) END" for g, c in tested}
+
+    def medians(table: DataFrame, wanted: dict[str, str]) -> DataFrame:
+        if exact:
+            return exact_medians(table, wanted, key, small)
+        return table.groupBy(key).agg(*[F.expr(f"{_approx_median_sql(x)} AS {q(name)}") for name, x in wanted.items()])
+
+    centres = medians(rows, values)
+    if exact:
+        checkpoints_ready(rows.sparkSession)
+        centres = centres.checkpoint()
+    spreads = medians(rows.join(broadcast_if(centres, small), key), deviations)
+    return rows.groupBy(key).agg(*counts).join(centres, key).join(spreads, key)
 
 
 def outlier_flag(group: str, c: str, threshold: float = DEFAULT_THRESHOLD) -> Column:
@@ -100,15 +136,11 @@ def keep_flag(group: str, cols, threshold: float = DEFAULT_THRESHOLD) -> Column:
 def flag_outliers(rows: DataFrame, groups: dict, key: str = "range_id",
                   threshold: float = DEFAULT_THRESHOLD, small: bool = True) -> DataFrame:
     """All rows with a boolean ``_keep_<g>`` per group: whether the filter keeps them.
-    ``small``: the statistics (one row per range) may be broadcast."""
+    ``small``: the statistics (one row per range) may be broadcast. The rows
+    are checkpointed first, as the statistics read them several times."""
+    checkpoints_ready(rows.sparkSession)
+    rows = rows.checkpoint()
     stats = mad_stats(rows, groups, key, small=small)
     flags = [keep_flag(g, cols, threshold).alias(f"_keep_{g}") for g, cols in groups.items()]
     joined = rows.join(broadcast_if(stats, small), key, "left")
     return joined.select(*[F.col(f"`{c}`") for c in rows.columns], *flags)
-
-
-def mad_filter(rows: DataFrame, cols, key: str = "range_id",
-               threshold: float = DEFAULT_THRESHOLD, small: bool = True) -> DataFrame:
-    """Rows that survive the outlier filter over ``cols``."""
-    flagged = flag_outliers(rows, {"f": list(cols)}, key, threshold, small)
-    return flagged.filter(F.col("_keep_f")).drop("_keep_f")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from aerolake.operators.joins import broadcast_if
 from aerolake.operators.quality import complete, keep_flag, mad_stats, outlier_flag
 from aerolake.plans.loaders import _range_rows
+from aerolake.session import checkpoints_ready
 from aerolake.schemas import V4_FILTER_COLUMNS, V4_HOURLY_SPECIES
 from aerolake.sources.ranges import FILTERED_V4_LOADERS, ranges_of_kind
 
@@ -23,6 +24,8 @@ def outlier_report(readings_v4: DataFrame, ranges: DataFrame, cols=None) -> Data
     cols = list(cols or V4_FILTER_COLUMNS)
     r = ranges_of_kind(ranges, FILTERED_V4_LOADERS)
     rows, small = _range_rows(readings_v4, r, V4_HOURLY_SPECIES)
+    checkpoints_ready(rows.sparkSession)
+    rows = rows.select("range_id", *cols).checkpoint()
     stats = mad_stats(rows, {"f": cols}, small=small)
     joined = rows.join(broadcast_if(stats, small), "range_id")
     is_complete = complete(cols)

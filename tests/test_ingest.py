@@ -5,7 +5,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from aerolake.operators.quality import _median_sql
+from aerolake.operators.quality import _approx_median_sql
 from aerolake.plans import ingest, results
 
 POSTS = "request_id long, endpoint string, received_at timestamp, body string"
@@ -68,7 +68,7 @@ def test_asset_documents(spark):
 
 
 def test_approximate_median_of_an_even_count_is_the_middle(spark):
-    found = spark.createDataFrame([(v,) for v in (0.0, 1.0, 1.0, 0.0)], "x double").agg(F.expr(_median_sql("x", False)))
+    found = spark.createDataFrame([(v,) for v in (0.0, 1.0, 1.0, 0.0)], "x double").agg(F.expr(_approx_median_sql("x")))
     assert found.first()[0] == 0.5
 
 

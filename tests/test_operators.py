@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from aerolake.plans import calibration, ingest, results, v3_live, weather
 from aerolake.plans.calibration import pls_from_moments
-from aerolake.operators.quality import flag_outliers
+from aerolake.operators.quality import exact_medians, flag_outliers
 from aerolake.operators.sequence import next_values
 from aerolake.operators.windows import trailing_mean
 
@@ -261,6 +261,19 @@ def test_outlier_filter_matches_pandas(spark):
     assert got == sorted(want)
 
 
+def test_exact_medians_of_even_counts_ties_and_nulls(spark):
+    rng = np.random.default_rng(3)
+    rows = [(group, float(rng.normal()), float(rng.integers(0, 4)) if i % 5 else None, None)
+            for group, size in enumerate((1, 2, 3, 4, 1000, 20_001)) for i in range(size)]
+    df = spark.createDataFrame(rows, "range_id int, spread double, tied double, empty double")
+    found = exact_medians(df, {c: c for c in ("spread", "tied", "empty")}, "range_id", small=True).toPandas()
+    want = df.toPandas().groupby("range_id").median().reset_index()
+    found = found.sort_values("range_id").reset_index(drop=True)
+    for c in ("spread", "tied"):
+        np.testing.assert_array_equal(found[c].astype(float), want[c].astype(float))
+    assert found["empty"].isna().all()
+
+
 def test_next_values_cross_bucket_boundaries(spark):
     rows = [(1, h, m, float(h * 100 + m)) for h in (0, 1, 3) for m in range(3 if h != 1 else 1)]
     df = spark.createDataFrame(rows, "s int, h int, m int, v double")
