@@ -117,7 +117,8 @@ def _predictions(kept: DataFrame, per_range_models: DataFrame, prefix: str, feat
 def calibrated_predictions(rows: DataFrame, ranges: DataFrame, calib_models: DataFrame, small: bool = True):
     """Per raw row of a calibrated range, NO2 and PM10 predictions.
 
-    Returns two DataFrames of (range_id, _hour, _pred), one per pollutant.
+    Returns two DataFrames of (range_id, _hour, _pred), one per pollutant,
+    and all rows as stored on the way, for later steps to read.
     Each pollutant is filtered on its own inputs (one shared pass of range
     statistics); rows failing a filter get no prediction. The lag features
     are the next later kept rows of the range (the stored models look one and
@@ -148,7 +149,7 @@ def calibrated_predictions(rows: DataFrame, ranges: DataFrame, calib_models: Dat
     pm_rows = pm_rows.select("*", *[F.col(f"_px{k}_{c}").alias(f"lag_{c}_{k}")
                                     for k in (1, 2) for c in ("log_pm110a", "log_pm210a")])
     pm10 = _predictions(pm_rows, per_range, "pm10", PM10_FEATURES, small)
-    return no2, pm10
+    return no2, pm10, flagged
 
 
 def hourly_v4_calibrated(readings_v4: DataFrame, ranges: DataFrame, calib_models: DataFrame,
@@ -172,11 +173,11 @@ def hourly_v4_calibrated_from_rows(rows: DataFrame, ranges: DataFrame, calib_mod
     needed = sorted(set(NO2_FILTER_COLUMNS + PM10_FILTER_COLUMNS + ["lat", "long", "fix"]))
     rows = _of_kind(rows, CALIBRATED_V4_LOADERS).select("range_id", "id", "timestamp", "_hour", "_fp1", "_fp2",
                                                          *needed)
-    no2, pm10 = calibrated_predictions(rows, r, calib_models, small)
+    no2, pm10, stored_rows = calibrated_predictions(rows, r, calib_models, small)
     null_d = F.lit(None).cast("double")
     null_i = F.lit(None).cast("int")
-    parts = (rows.select("range_id", "_hour", null_d.alias(NO2_SPECIES), null_d.alias(PM10_SPECIES),
-                         "lat", "long", "fix")
+    parts = (stored_rows.select("range_id", "_hour", null_d.alias(NO2_SPECIES), null_d.alias(PM10_SPECIES),
+                                "lat", "long", "fix")
              .unionByName(no2.select("range_id", "_hour", F.col("_pred").alias(NO2_SPECIES),
                                      null_d.alias(PM10_SPECIES), null_d.alias("lat"), null_d.alias("long"),
                                      null_i.alias("fix")))
