@@ -108,6 +108,23 @@ def test_benchmark_items_are_found_where_they_are(spark, docs, none):
     assert decontamination.find_items(none, items).count() == decontamination.find_items(docs, items.limit(0)).count() == 0
 
 
+def test_edited_copies_of_benchmark_items_are_found(spark):
+    """Copies with one to three replaced words, made up here, are found wherever their similarity is 0.8 or more."""
+    pick, items, copies = random.Random(5), [], []
+    for i in range(300):
+        item = [f"w{i}x{k}" for k in range(pick.randint(46, 130))]
+        shingles, words = {tuple(item[k:k + 5]) for k in range(len(item) - 4)}, list(item)
+        for place in pick.sample(range(len(item)), pick.randint(1, 3)):
+            words[place] = "edited"
+        kept = len(shingles & {tuple(words[k:k + 5]) for k in range(len(words) - 4)})
+        items.append((i, " ".join(item)))
+        if kept / (2 * len(shingles) - kept) >= 0.8:
+            copies.append((i, " ".join([prose(pick.randint(0, 90)), *words, prose(20)])))
+    found = decontamination.find_items(spark.createDataFrame(copies, "doc_id long, text string"),
+                                       spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert len(copies) > 150 and {(r.doc_id, r.item_id) for r in found} == {(i, i) for i, _ in copies}
+
+
 def test_personal_data_by_format_and_context(spark, docs, none):
     found = by_id(pii.find_personal_data(docs))
     text = TEXTS[13]
