@@ -33,11 +33,16 @@ _AROUND_NAMES = set("ad ads advert advertisement adverts banner breadcrumb bread
                     "cookie cookies disqus footer form header login masthead menu modal nav navbar navigation newsletter notice "
                     "popup promo promotion related replies search share sharing sidebar signup social sponsor sponsored "
                     "subscribe toolbar widget".split())
+#: Class names that tell what an element holds or lacks, and those of an article's own header.
+_NOT_AROUND = re.compile(r"(?<![\w-])(?:[a-z]+[-_]+)*?(?:has|with|no|without)[-_][\w-]+"
+                         r"|(?<![a-z])(?:article|content|entry|post|story)[-_]+header(?![a-z])")
 _ARTICLE_TAGS = {"article", "main"}
+#: Words outside links from which a block counts as running text.
+_PROSE = 20
 
 FEATURES = ("words", "linked", "words before", "linked before", "words after", "linked after", "around", "article")
 #: Labelled blocks: the features above, then 1 for article text. ``linked`` is a share of the words;
-#: ``around`` is 1 inside markup that surrounds articles; ``article`` is 1 inside an article element, -1
+#: ``around`` is 1 inside markup that surrounds articles and doesn't hold the page's main part; ``article`` is 1 inside an article element, -1
 #: outside the one that the page has, 0 where the page has none.
 EXAMPLES = [
     # pages with an article element: its title, paragraphs, short lines and lists of links
@@ -60,23 +65,32 @@ EXAMPLES = [
 class _Block:
     parts: list[str] = field(default_factory=list)
     linked: list[str] = field(default_factory=list)
-    around: bool = False
+    mark: int = 0
     article: bool = False
 
 
+@dataclass
+class _Mark:
+    """An element whose markup says that it surrounds an article; the first one stands for the whole page."""
+    outer: int = 0
+    titled: bool = False
+    words: int = 0
+
+
 def _marks(tag: str, attributes: str, in_article: bool) -> bool:
     """Whether an element holds what surrounds an article; an article's own header holds its title."""
     if tag in _AROUND_TAGS or tag == "header" and not in_article:
         return True
     names = " ".join("".join(m) for m in _NAMES.findall(attributes)) if attributes else ""
-    return tag not in ("html", "body") and not _AROUND_NAMES.isdisjoint(re.split(r"[^a-z]+", names.lower()))
+    words = set(re.split(r"[^a-z]+", _NOT_AROUND.sub(" ", names.lower())))
+    return tag not in ("html", "body") and not _AROUND_NAMES.isdisjoint(words - {"header"} if in_article else words)
 
 
-def _blocks(html: str) -> list[_Block]:
-    """Text between block-level tags, in page order. End tags without a start are ignored, and an end
-    tag also ends everything left open inside its element."""
+def _blocks(html: str) -> tuple[list[_Block], list[_Mark]]:
+    """Text between block-level tags, in page order, and the marked elements it lies in. End tags without
+    a start are ignored, and an end tag also ends everything left open inside its element."""
     blocks, open_tags, depth, at = [_Block()], [], {}, 0
-    around = articles = links = 0
+    marks, mark, articles, links = [_Mark()], 0, 0, 0
 
     def add(text: str) -> None:
         if text:
@@ -94,22 +108,46 @@ def _blocks(html: str) -> list[_Block]:
             add(" ")
         elif closing and depth.get(tag):
             while True:
-                name, was_around, was_article, was_link = open_tags.pop()
+                name, mark, was_article, was_link = open_tags.pop()
                 depth[name] -= 1
-                around, articles, links = around - was_around, articles - was_article, links - was_link
+                articles, links = articles - was_article, links - was_link
                 if name == tag:
                     break
         elif not closing and tag not in _EMPTY:
-            entry = (tag, _marks(tag, attributes, articles > 0), tag in _ARTICLE_TAGS, tag == "a")
+            entry = (tag, mark, tag in _ARTICLE_TAGS, tag == "a")
+            if _marks(tag, attributes, articles > 0):
+                marks.append(_Mark(mark))
+                mark = len(marks) - 1
+            marks[mark].titled |= tag == "h1"
             open_tags.append(entry)
             depth[tag] = depth.get(tag, 0) + 1
-            around, articles, links = around + entry[1], articles + entry[2], links + entry[3]
+            articles, links = articles + entry[2], links + entry[3]
         if tag not in _INLINE and tag != "br":
             blocks.append(_Block())
         if not blocks[-1].parts:
-            blocks[-1].around, blocks[-1].article = around > 0, articles > 0
+            blocks[-1].mark, blocks[-1].article = mark, articles > 0
     add(unescape(html[at:]))
-    return blocks
+    return blocks, marks
+
+
+def _around(marks: list[_Mark], found: list[tuple[int, int]]) -> list[bool]:
+    """Whether each marked element surrounds the article, given (mark, words outside links) of all blocks.
+
+    One that holds most of the page's words is a wrapper of the article if the
+    page's title is in it too, or if there is no running text but in elements
+    that surround. So long reader comments below a short article are left out.
+    """
+    for mark, words in found:
+        marks[mark].words += words
+    for one in reversed(marks[1:]):
+        marks[one.outer].words += one.words
+        marks[one.outer].titled |= one.titled
+    around = [False]
+    for one in marks[1:]:
+        wraps = not around[one.outer] and 2 * one.words > marks[0].words and (one.titled or not any(
+            words >= _PROSE and mark < len(around) and not around[mark] for mark, words in found))
+        around.append(not wraps)
+    return around
 
 
 def _grow(rows: np.ndarray, labels: np.ndarray) -> tuple | bool:
@@ -143,14 +181,16 @@ def _is_content(tree: tuple | bool, features: tuple) -> bool:
 def main_text(html: str, tree: tuple | bool) -> str:
     """The article text of a page: its blocks joined by line feeds, white space in each made one space."""
     found = []
-    for block in _blocks(html):
+    blocks, marks = _blocks(html)
+    for block in blocks:
         words = "".join(block.parts).split()
         if words:
             found.append((" ".join(words), len(words), len("".join(block.linked).split()) / len(words), block))
+    around = _around(marks, [(b.mark, round(words * (1 - linked))) for _, words, linked, b in found])
     has_article = any(b.article for *_, b in found)
     sizes = [(0, 0.0), *((words, linked) for _, words, linked, _ in found), (0, 0.0)]
     return "\n".join(text for i, (text, words, linked, block) in enumerate(found) if _is_content(tree, (
-        words, linked, *sizes[i], *sizes[i + 2], block.around, (1 if block.article else -1) if has_article else 0)))
+        words, linked, *sizes[i], *sizes[i + 2], around[block.mark], (1 if block.article else -1) if has_article else 0)))
 
 
 def extract(pages: DataFrame) -> DataFrame:

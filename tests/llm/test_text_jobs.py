@@ -203,6 +203,21 @@ def test_article_text_of_pages(spark):
     assert found[1] == ("A & B\nFirst bold part goes on.\nLast.", 36) and found[2] == found[3] == ("", 0)
 
 
+@pytest.mark.parametrize("start, end", [
+    ('<form id="aspnetForm"><div>', "</div></form>"), ('<div class="layout has-sidebar">', "</div>"),
+    ('<form><div class="page search-layout"><article>', "</article></div></form>"), ('<div class="sidebar-layout">', "</div>")])
+def test_articles_inside_marked_wrappers_are_kept(start, end):
+    """Pages made up for the test."""
+    title, body, comments = "A title of six words here", [prose(60), prose(45)], [prose(50) for _ in range(9)]
+    menu = '<ul class="menu"><li><a href="/">Home</a></li><li><a href="/b">More news</a></li></ul>'
+    article = f'<div class="entry-header"><h1>{title}</h1></div>' + "".join(f"<p>{b}</p>" for b in body)
+    page = f"<body>{menu}{start}{menu}{article}{end}<footer>All rights reserved</footer></body>"
+    assert html_text.main_text(page, html_text.train()) == "\n".join([title, *body])
+    below = '<div id="comments">' + "".join(f"<p>{c}</p>" for c in comments) + "</div>"
+    for page in (f"<body>{menu}{article}{below}</body>", f"<body>{start}{menu}{article}{below}{end}</body>"):
+        assert html_text.main_text(page, html_text.train()) == "\n".join([title, *body])
+
+
 def test_toxicity_is_learned_from_document_labels(spark, docs, none):
     bad = [prose(30) + ". " + ("You vile gorf! " if i % 3 == 0 else "") + prose(30) + "." for i in range(400)]
     table = spark.createDataFrame([(i, t, None, None) for i, t in enumerate(bad)], SCHEMA)
