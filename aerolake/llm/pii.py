@@ -2,8 +2,8 @@
 
 E-mail and IP addresses, card and phone numbers are found by their format.
 They seed a bootstrap: the words around a seed form a pattern, and a pattern
-whose identifiers are nearly all known to be of one kind vouches for the rest
-of them. Those vouch for further patterns, and so on for a few rounds. The
+whose identifiers are mostly known, and nearly all of one kind, vouches for the
+rest of them. Those vouch for further patterns, and so on for a few rounds. The
 graph of patterns and identifiers is scored with Spark joins.
 """
 
@@ -28,7 +28,9 @@ _DOMAIN = re.compile(r"[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")
 _IP = re.compile(r"[0-9](?<![0-9][0-9])[0-9]*+(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?<![0-9][0-9])(?:[ -]?[0-9]){15,}+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-_MARKED = re.compile(r"[0-9@]\S*")
+#: Groups of digits written apart, as in local phone numbers, or the rest of a word from its first digit or @.
+_MARKED = re.compile(r"(?<![^\s(+])[0-9]++(?:(?: ?\(|\) ?|[ .-])[0-9]++(?!\w))++\S*+|[0-9@]\S*+")
+_WORD_REST = re.compile(r"\S*+")
 _EDGES = string.punctuation
 
 
@@ -66,20 +68,27 @@ def base_spans(text: str) -> list[tuple[str, int, int]]:
 
 
 def _identifiers(text: str, spans: list[tuple[str, int, int]]) -> list[dict]:
-    """Seeds and other words with a digit or @, each with its hash and those of the patterns around it."""
+    """Seeds, other words with a digit or @ and groups of digits, each with its hash and those of the patterns around it."""
     places = {(a, b): kind for kind, a, b in reversed(spans)}
     covered, k, end = sorted(places), 0, 0
-    for m in _MARKED.finditer(text):
+    while m := _MARKED.search(text, end):
         start = m.start()
         while start > end and not text[start - 1].isspace():
             start -= 1
         end = m.end()
         while k < len(covered) and covered[k][1] <= start:
             k += 1
-        if k == len(covered) or covered[k][0] >= end:
-            word = text[start:end]
-            left = start + len(word) - len(word.lstrip(_EDGES))
-            places.setdefault((left, max(left, start + len(word.rstrip(_EDGES)))), None)
+        if k < len(covered) and covered[k][0] < end:
+            # Groups of digits end before a seed; a word that a seed is part of is passed over.
+            space = text.rfind(" ", start, max(start, covered[k][0]))
+            end = space if space >= 0 else _WORD_REST.match(text, covered[k][1]).end()
+            if space < 0:
+                continue
+        left = start + len(text[start:end]) - len(text[start:end].lstrip(_EDGES))
+        right = max(left, start + len(text[start:end].rstrip(_EDGES)))
+        if left > start and text[left - 1] == "(" and ")" in text[left:right]:
+            left -= 1
+        places.setdefault((left, right), None)
     found = []
     for (a, b), kind in sorted(places.items(), key=lambda p: p[0]):
         if a < b:
@@ -120,9 +129,10 @@ def _learned(edges: DataFrame, rounds: int, fewest: int, least: float) -> DataFr
     """identifier and kind of those without a fixed format that patterns vouch for.
 
     ``edges`` (pattern, identifier, kind) holds each pair once. A pattern's
-    score for a kind is the mean score of all its identifiers, seeds counting
-    1 and unknown ones 0; it needs ``fewest`` known identifiers and a score of
-    ``least``. An identifier takes the score and kind of its best pattern.
+    score for a kind is the mean score of its known identifiers, seeds counting
+    1 and those of other kinds 0. It needs a score of ``least`` and ``fewest``
+    known identifiers, and more known than unknown ones. An identifier takes
+    the score and kind of its best pattern.
     """
     known = edges.filter("kind is not null").select("identifier", "kind", F.lit(1.0).alias("score")).distinct()
     seeds = known = stored(known.groupBy("identifier").agg(F.min("kind").alias("kind"), F.max("score").alias("score")))
@@ -131,9 +141,9 @@ def _learned(edges: DataFrame, rounds: int, fewest: int, least: float) -> DataFr
         sums = [F.sum(F.when(F.col("kind") == k, F.col("score"))).alias(k) for k in KINDS]
         scored = pairs.join(known, "identifier", "left").groupBy("pattern").agg(
             F.count(F.lit(1)).alias("n"), F.count("score").alias("known"), *sums)
-        best = F.greatest(*(F.struct((F.coalesce(k, F.lit(0.0)) / F.col("n")).alias("score"), F.lit(k).alias("kind"))
+        best = F.greatest(*(F.struct((F.coalesce(k, F.lit(0.0)) / F.col("known")).alias("score"), F.lit(k).alias("kind"))
                             for k in KINDS))
-        patterns = stored(scored.filter(F.col("known") >= fewest).select("pattern", best.alias("best"))
+        patterns = stored(scored.filter((F.col("known") >= fewest) & (2 * F.col("known") > F.col("n"))).select("pattern", best.alias("best"))
                           .filter(F.col("best.score") >= least))
         new = (pairs.join(patterns, "pattern").groupBy("identifier").agg(F.max("best").alias("best"))
                .join(seeds, "identifier", "left_anti").select("identifier", "best.kind", "best.score"))

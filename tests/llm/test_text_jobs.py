@@ -138,6 +138,16 @@ def test_personal_data_by_format_and_context(spark, docs, none):
     assert pii.find_personal_data(none).count() == 0
 
 
+def test_numbers_of_an_unseen_format_are_learned_whole(spark):
+    """Two thirds of the numbers have a known format; all are made up."""
+    local = ["020 7946 0958", "(020) 7946 0{:03d}", "555.010.{:04d}", "020-7946 1{:03d}"]
+    numbers = [f"+1 555 010 {i:04d}" if i % 3 else local[i // 3 % 4].format(i) for i in range(60)]
+    calls = spark.createDataFrame([(i, f"call me at {n}, 7 days", None, None) for i, n in enumerate(numbers)], SCHEMA)
+    assert {r.text for r in pii.mask_personal_data(calls).collect()} == {"call me at [PHONE], 7 days"}
+    spans = pii.base_spans(text := "port 5 10.0.0.1 443 and (020) 7946 0958.")
+    assert [text[i["start"]:i["end"]] for i in pii._identifiers(text, spans)] == ["5", "10.0.0.1", "443", "(020) 7946 0958"]
+
+
 def test_best_segmentations_match_all_paths(docs):
     model = pieces.load_model(os.path.join(os.environ["TOKENIZER_DIR"], pieces.MODEL_FILE))
     rows = by_id(pieces.encode(docs, os.path.join(os.environ["TOKENIZER_DIR"], pieces.MODEL_FILE)))
