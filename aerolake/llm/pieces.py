@@ -21,7 +21,9 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StringType, StructField, StructType
 
 from aerolake.llm.words import span_hashes, text_chunks
 
@@ -86,7 +88,7 @@ def load_model(path: str) -> PieceModel:
     return PieceModel(keys, found, own.astype(np.float32), probes, max(map(len, pieces.values())), byte_ids, texts)
 
 
-def decode(model: PieceModel, ids: list[int]) -> str:
+def decode_ids(model: PieceModel, ids: list[int]) -> str:
     """The text of a list of piece ids."""
     return b"".join(model.texts[i] for i in ids).decode(errors="replace")[1:]
 
@@ -344,3 +346,25 @@ def encode(docs: DataFrame, model_path: str, n: int = 4) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(
         apply, f"doc_id {id_type}, ids array<int>, n_pieces bigint, score double, "
                f"runners_up array<struct<score:double,changes:{CHANGES}>>")
+
+
+def decode(encoded: DataFrame, model_path: str) -> DataFrame:
+    """``encoded`` (of :func:`encode`) with the text of each row's ``ids`` as a further column ``text``.
+
+    Rows without ids get an empty text. Bytes that don't form a character become U+FFFD.
+    """
+    texts = encoded.sparkSession.sparkContext.broadcast(load_model(model_path).texts)
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        spelled = pa.array(texts.value, pa.large_binary())
+        for batch in batches:
+            ids = batch.column("ids")
+            joined = spelled.take(ids.flatten())
+            ends = np.append(0, np.cumsum(pc.binary_length(joined).to_numpy()))
+            sizes = pc.fill_null(pc.list_value_length(ids), 0).to_numpy()
+            bounds = ends[np.append(0, np.cumsum(sizes))].tolist()
+            data = (joined.buffers()[2] or pa.py_buffer(b"")).to_pybytes()
+            found = [data[a:b].decode(errors="replace")[1:] for a, b in zip(bounds, bounds[1:])]
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(found, pa.string())], names=[*batch.schema.names, "text"])
+
+    return encoded.mapInArrow(apply, StructType([*encoded.schema, StructField("text", StringType())]))

@@ -17,7 +17,7 @@ import xxhash
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from aerolake.llm import (decontamination, html_text, language_model, pieces, pii, repeated_text, simhash, token_files,
+from aerolake.llm import (decontamination, html_text, jobs, language_model, pieces, pii, repeated_text, simhash, token_files,
                           toxicity, vector_search)
 from aerolake.llm.components import connected_components
 
@@ -152,14 +152,27 @@ def test_best_segmentations_match_all_paths(docs):
     model = pieces.load_model(os.path.join(os.environ["TOKENIZER_DIR"], pieces.MODEL_FILE))
     rows = by_id(pieces.encode(docs, os.path.join(os.environ["TOKENIZER_DIR"], pieces.MODEL_FILE)))
     for i, text in enumerate(TEXTS):
-        assert pieces.decode(model, rows[i].ids) == (text or "")
+        assert pieces.decode_ids(model, rows[i].ids) == (text or "")
         scores = [rows[i].score, *(r.score for r in rows[i].runners_up)]
         assert scores == sorted(scores, reverse=True) and (len(scores) == 4 or len(text or "") < 5)
         for runner in rows[i].runners_up:
             ids = list(rows[i].ids)
             for change in reversed(runner.changes):
                 ids[change.at:change.at + change.dropped] = change.ids
-            assert ids != rows[i].ids and pieces.decode(model, ids) == text
+            assert ids != rows[i].ids and pieces.decode_ids(model, ids) == text
+
+
+def test_pieces_decode_to_the_texts(docs, none):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], pieces.MODEL_FILE)
+    found = by_id(pieces.decode(pieces.encode(docs, path), path))
+    assert {i: r.text for i, r in found.items()} == {None: "no id", **{i: t or "" for i, t in enumerate(TEXTS)}}
+    assert pieces.decode(pieces.encode(none, path), path).count() == 0
+
+
+def test_piece_encoding_job_gives_digests_of_the_texts(spark, sf001):
+    texts = {r.doc_id: r.text or "" for r in spark.read.parquet(f"{sf001}/documents.parquet").collect()}
+    found = {r.doc_id: r.text_sha256 for r in jobs.piece_encoding(spark, sf001).select("doc_id", "text_sha256").collect()}
+    assert found == {i: hashlib.sha256(t.encode()).hexdigest() for i, t in texts.items()}
 
 
 def test_token_files_give_back_the_ids(docs, none):
