@@ -11,7 +11,11 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerolake.llm import decontamination, html_text, language_model, pieces, pii, repeated_text, simhash, token_files, toxicity, vector_search
+from aerolake.llm import (archives, centroids, decontamination, html_text, language_model, pieces, pii, repeated_text, simhash,
+                          token_files, toxicity, vector_search)
+from aerolake.llm import periodic_runs as runs
+from aerolake.llm.storage import stored
+from aerolake.session import shared_dir
 from aerolake.sources.tables import read_table
 
 
@@ -72,3 +76,35 @@ def token_file_checksums(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write every document's token ids to compressed files and read them back: place, size and checksum of each."""
     return token_files.checksums(token_files.write(
         read_table(spark, tables_dir, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], token_files.TOKENIZER_FILE)))
+
+
+def vector_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every vector's cluster among 16 and its squared distance, with the clusters' inertia and centroid digests."""
+    assigned, centres = centroids.cluster(read_table(spark, tables_dir, "embeddings"), k=16, rounds=3)
+    total = centres.agg(F.sum("inertia").alias("total"))
+    named = centres.crossJoin(total).select("cluster", F.col("inertia").alias("cluster_inertia"), F.col("total").alias("inertia"),
+                                            F.sha2(F.array_join("centroid", ","), 256).alias("centroid_sha256"))
+    return assigned.join(F.broadcast(named), "cluster").select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")  # at most one row per centroid
+
+
+def periodic_runs(docs: DataFrame) -> DataFrame:
+    """The number of periodic runs in every text, the longest one, and digests of all runs and of the text without repeats."""
+    found = runs.collapse_runs(docs)
+    lines = F.transform("runs", lambda r: F.concat(r["start"], F.lit(","), r["length"], F.lit(","), r["period"], F.lit("\n")))
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(r["length"].alias("length"), (-r["start"]).alias("start"), (-r["period"]).alias("period"))))
+    return found.select("*", longest.alias("_longest")).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), (-F.col("_longest.start")).alias("start"), F.col("_longest.length").alias("length"),
+        (-F.col("_longest.period")).alias("period"), F.floor(1000 * F.col("_longest.length") / -F.col("_longest.period")).alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("text", 256).alias("collapsed_sha256"))
+
+
+def page_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write every web page to WARC files and read them back: size and digest of each payload, and which page it repeats."""
+    pages, path = read_table(spark, tables_dir, "pages"), shared_dir(spark, "archives")
+    archives.write(pages, path)
+    records = stored(archives.read(spark, path).withColumn("payload_bytes", F.length("payload").cast("long")).drop("payload"))
+    id_type = pages.schema["page_id"].dataType
+    return archives.resolve_revisits(records).select(
+        F.col("source_id").cast(id_type).alias("page_id"), "payload_bytes", "payload_digest", "record_type",
+        F.col("first_source_id").cast(id_type).alias("refers_to"))
