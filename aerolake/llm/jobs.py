@@ -48,8 +48,7 @@ def piece_encoding(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document as pieces of the 32,000-piece model, with the three next best segmentations and
     the SHA-256 of the text that the pieces decode to."""
     model_path = os.path.join(os.environ["TOKENIZER_DIR"], pieces.MODEL_FILE)
-    encoded = pieces.encode(read_table(spark, tables_dir, "documents"), model_path)
-    return pieces.decode(encoded, model_path).withColumn("text_sha256", F.sha2("text", 256)).drop("text")
+    return pieces.encode_and_decode(read_table(spark, tables_dir, "documents"), model_path).withColumn("text_sha256", F.sha2("text", 256)).drop("text")
 
 
 def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:

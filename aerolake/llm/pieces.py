@@ -33,7 +33,7 @@ _LITERAL_MARK = 0x110000  # stands for that character itself; beyond Unicode, so
 _NONE = np.float32(-np.inf)
 _SLOTS = 1 << 20
 #: Distinct words whose best segmentation a task remembers; beyond them it starts anew.
-_REMEMBERED = 400_000
+_REMEMBERED = 200_000
 _STEP = 0x9E3779B97F4A7C15
 CHANGES = "array<struct<at:int,dropped:int,ids:array<int>>>"
 
@@ -317,6 +317,39 @@ def _runners_up(model: PieceModel, solved: _Solved, letters: np.ndarray, words:
     return found
 
 
+def _encoded(model: PieceModel, batches: Iterator[pa.RecordBatch], n: int) -> Iterator[pa.RecordBatch]:
+    change = pa.struct([("at", pa.int32()), ("dropped", pa.int32()), ("ids", pa.list_(pa.int32()))])
+    runner = pa.struct([("score", pa.float64()), ("changes", pa.list_(change))])
+    words = _Words(model)
+    for batch, texts in text_chunks(batches):
+        found = list(_encode(words, texts, n))
+        sizes = np.array([len(ids) for ids, _, _ in found])
+        ids = pa.ListArray.from_arrays(pa.array(np.cumsum([0, *sizes]), pa.int32()),
+                                       pa.array(np.concatenate([ids for ids, _, _ in found]), pa.int32()))
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("doc_id"), ids, pa.array(sizes, pa.int64()), pa.array([s for _, s, _ in found]),
+             pa.array([r for _, _, r in found], pa.list_(runner))],
+            names=["doc_id", "ids", "n_pieces", "score", "runners_up"])
+
+
+def _decoded(texts: list[bytes], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    spelled = pa.array(texts, pa.large_binary())
+    for batch in batches:
+        ids = batch.column("ids")
+        joined = spelled.take(ids.flatten())
+        ends = np.append(0, np.cumsum(pc.binary_length(joined).to_numpy()))
+        sizes = pc.fill_null(pc.list_value_length(ids), 0).to_numpy()
+        bounds = ends[np.append(0, np.cumsum(sizes))].tolist()
+        data = (joined.buffers()[2] or pa.py_buffer(b"")).to_pybytes()
+        found = [data[a:b].decode(errors="replace")[1:] for a, b in zip(bounds, bounds[1:])]
+        yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(found, pa.string())], names=[*batch.schema.names, "text"])
+
+
+def _encoded_columns(docs: DataFrame) -> str:
+    return (f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, ids array<int>, n_pieces bigint, score double, "
+            f"runners_up array<struct<score:double,changes:{CHANGES}>>")
+
+
 def encode(docs: DataFrame, model_path: str, n: int = 4) -> DataFrame:
     """doc_id, ids, n_pieces, score and runners_up of every row of ``docs``.
 
@@ -325,27 +358,12 @@ def encode(docs: DataFrame, model_path: str, n: int = 4) -> DataFrame:
     (at, dropped, ids): from place ``at`` of the best ids, ``dropped`` are replaced
     by others. Texts with fewer ways to cut them have fewer. Null and empty
     texts give the piece or pieces of a lone space. :func:`decode` restores the text.
+
+    For BPE models the scores follow :func:`load_model`, so the best
+    segmentation is often another than that of the merges.
     """
     model = docs.sparkSession.sparkContext.broadcast(load_model(model_path))
-    change = pa.struct([("at", pa.int32()), ("dropped", pa.int32()), ("ids", pa.list_(pa.int32()))])
-    runner = pa.struct([("score", pa.float64()), ("changes", pa.list_(change))])
-
-    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = _Words(model.value)
-        for batch, texts in text_chunks(batches, limit=1 << 21):
-            found = list(_encode(words, texts, n))
-            sizes = np.array([len(ids) for ids, _, _ in found])
-            ids = pa.ListArray.from_arrays(pa.array(np.cumsum([0, *sizes]), pa.int32()),
-                                           pa.array(np.concatenate([ids for ids, _, _ in found]), pa.int32()))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), ids, pa.array(sizes, pa.int64()), pa.array([s for _, s, _ in found]),
-                 pa.array([r for _, _, r in found], pa.list_(runner))],
-                names=["doc_id", "ids", "n_pieces", "score", "runners_up"])
-
-    id_type = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(
-        apply, f"doc_id {id_type}, ids array<int>, n_pieces bigint, score double, "
-               f"runners_up array<struct<score:double,changes:{CHANGES}>>")
+    return docs.select("doc_id", "text").mapInArrow(lambda batches: _encoded(model.value, batches, n), _encoded_columns(docs))
 
 
 def decode(encoded: DataFrame, model_path: str) -> DataFrame:
@@ -354,17 +372,11 @@ def decode(encoded: DataFrame, model_path: str) -> DataFrame:
     Rows without ids get an empty text. Bytes that don't form a character become U+FFFD.
     """
     texts = encoded.sparkSession.sparkContext.broadcast(load_model(model_path).texts)
+    return encoded.mapInArrow(lambda batches: _decoded(texts.value, batches), StructType([*encoded.schema, StructField("text", StringType())]))
 
-    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        spelled = pa.array(texts.value, pa.large_binary())
-        for batch in batches:
-            ids = batch.column("ids")
-            joined = spelled.take(ids.flatten())
-            ends = np.append(0, np.cumsum(pc.binary_length(joined).to_numpy()))
-            sizes = pc.fill_null(pc.list_value_length(ids), 0).to_numpy()
-            bounds = ends[np.append(0, np.cumsum(sizes))].tolist()
-            data = (joined.buffers()[2] or pa.py_buffer(b"")).to_pybytes()
-            found = [data[a:b].decode(errors="replace")[1:] for a, b in zip(bounds, bounds[1:])]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(found, pa.string())], names=[*batch.schema.names, "text"])
-
-    return encoded.mapInArrow(apply, StructType([*encoded.schema, StructField("text", StringType())]))
+
+def encode_and_decode(docs: DataFrame, model_path: str, n: int = 4) -> DataFrame:
+    """What :func:`decode` makes of :func:`encode`, with both in one Python process for each task."""
+    model = docs.sparkSession.sparkContext.broadcast(load_model(model_path))
+    return docs.select("doc_id", "text").mapInArrow(
+        lambda batches: _decoded(model.value.texts, _encoded(model.value, batches, n)), _encoded_columns(docs) + ", text string")

@@ -35,16 +35,21 @@ _SOLID = re.compile(r"\S+").fullmatch
 
 
 class _Encoder:
-    """Encodes texts piecewise and remembers the ids of pieces seen before."""
+    """Encodes texts piecewise and remembers the ids of pieces seen before.
 
-    def __init__(self, path: str, most: int = 1_000_000) -> None:
+    Once it knows ``most`` pieces, it forgets those that it hasn't met since the last time.
+    """
+
+    def __init__(self, path: str, most: int = 500_000) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
+        special = [re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values() if t.special]
+        self.holds_special = re.compile("|".join(special) or r"(?!)").search
         self.line_feed = self.tokenizer.encode("\n", add_special_tokens=False).ids
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
         self.most = most
 
     def _ids(self, texts: list[str]) -> list[bytes]:
@@ -65,13 +70,15 @@ class _Encoder:
             self.known.update(zip(lines, (data[a:b] for a, b in zip([0, *(s + 4 for s in stops)], stops))))
 
     def encode(self, texts: list[str], end: int) -> list[np.ndarray]:
-        """Ids of each text, then ``end``."""
-        split = [_JOINTS.split(t) if _WIDE_SPACE(t) else t.split(" ") for t in texts]
+        """Ids of each text, then ``end``. A text that names a special token is encoded in one piece."""
+        split = [[t] if self.holds_special(t) else _JOINTS.split(t) if _WIDE_SPACE(t) else t.split(" ") for t in texts]
         pieces = set(chain.from_iterable(parts[1:] for parts in split))
         new = pieces - self.known.keys()
         if len(self.known) + len(new) > self.most:
-            self.known, new = {}, pieces
-        self._learn(new)
+            self.older, self.known, new = self.known, {}, pieces
+        back = new & self.older.keys()
+        self.known.update((p, self.older[p]) for p in back)
+        self._learn(new - back)
         last = np.int32(end).tobytes()
         return [np.frombuffer(b"".join((first, *map(self.known.__getitem__, parts[1:]), last)), dtype=np.int32)
                 for first, parts in zip(self._ids([parts[0] for parts in split]), split)]

@@ -59,9 +59,9 @@ def _noisy_or(scores: np.ndarray, text: np.ndarray, n: int) -> np.ndarray:
 
 
 def is_held_out(doc_id: Column | str, folds: int = 5) -> Column:
-    """Whether a document is kept from training: the CRC-32 of its id as text is a multiple of ``folds``."""
-    text = F.coalesce(F.col(doc_id) if isinstance(doc_id, str) else doc_id, F.lit("")).cast("string")
-    return F.crc32(text.cast("binary")) % folds == 0
+    """Whether a document is kept from training: the CRC-32 of its id as text (null: empty) is a multiple of ``folds``."""
+    text = (F.col(doc_id) if isinstance(doc_id, str) else doc_id).cast("string")
+    return F.crc32(F.coalesce(text, F.lit("")).cast("binary")) % folds == 0
 
 
 def train(docs: DataFrame, labels: DataFrame, max_per_label: int = 3000, folds: int = 5,

@@ -162,11 +162,42 @@ def test_best_segmentations_match_all_paths(docs):
             assert ids != rows[i].ids and pieces.decode_ids(model, ids) == text
 
 
+def every_cut(model, ids_of, text):
+    """Scores of all ways to cut a text into pieces; a character without a piece is spelled in bytes."""
+    text = "▁" + text.replace(" ", "▁")
+    worst, found = float(model.scores.min()) - 10, []
+
+    def cut(at, score):
+        if at == len(text):
+            found.append(score)
+        for end in range(at + 1, len(text) + 1):
+            if text[at:end] in ids_of and not re.search("[^▁]▁", text[at:end]):
+                cut(end, score + float(model.scores[ids_of[text[at:end]]]))
+            elif end == at + 1:
+                cut(end, score + worst)
+
+    cut(0, 0.0)
+    return sorted(found, reverse=True)
+
+
+def test_best_scores_match_a_list_of_all_cuts(spark):
+    import sentencepiece
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], pieces.MODEL_FILE)
+    own, model = sentencepiece.SentencePieceProcessor(model_file=path), pieces.load_model(path)
+    ids_of = {own.id_to_piece(i): i for i in range(own.get_piece_size()) if not (own.is_control(i) or own.is_unknown(i) or own.is_byte(i))}
+    texts = ["".join(RANDOM.choices("theanr sio é𝄞", k=RANDOM.randint(1, 11))) for _ in range(150)]
+    for row in pieces.encode(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), path).collect():
+        want = every_cut(model, ids_of, texts[row.doc_id])[:4]
+        assert [row.score, *(r.score for r in row.runners_up)] == pytest.approx(want, abs=1e-3), texts[row.doc_id]
+
+
 def test_pieces_decode_to_the_texts(docs, none):
     path = os.path.join(os.environ["TOKENIZER_DIR"], pieces.MODEL_FILE)
     found = by_id(pieces.decode(pieces.encode(docs, path), path))
     assert {i: r.text for i, r in found.items()} == {None: "no id", **{i: t or "" for i, t in enumerate(TEXTS)}}
-    assert pieces.decode(pieces.encode(none, path), path).count() == 0
+    assert by_id(pieces.encode_and_decode(docs, path)) == found
+    assert pieces.decode(pieces.encode(none, path), path).count() == pieces.encode_and_decode(none, path).count() == 0
 
 
 def test_piece_encoding_job_gives_digests_of_the_texts(spark, sf001):
@@ -188,6 +219,18 @@ def test_token_files_give_back_the_ids(docs, none):
     assert token_files.checksums(token_files.write(none, path)).count() == 0
 
 
+def test_special_tokens_in_texts_and_forgotten_pieces():
+    """Names of special tokens in a text give what the library gives, and so do pieces met again after they were forgotten."""
+    from tokenizers import Tokenizer
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], token_files.TOKENIZER_FILE)
+    plain, encoder = Tokenizer.from_file(path), token_files._Encoder(path, most=40)
+    names = [t.content for t in plain.get_added_tokens_decoder().values() if t.special]
+    assert names
+    for text in [f"a b{names[0]} c", f"{names[0]}", *(prose(30) for _ in range(20))] * 2:
+        assert encoder.encode([text], 2)[0].tolist() == [*plain.encode(text, add_special_tokens=False).ids, 2]
+
+
 def test_likelihoods_count_every_token(docs, none):
     found = by_id(language_model.score(docs, most=20))
     rows = {**dict(enumerate(TEXTS)), None: "no id"}
@@ -250,6 +293,7 @@ def test_toxicity_is_learned_from_document_labels(spark, docs, none):
         assert (row.score >= 0.5) == (row.doc_id % 3 == 0)
         assert all("gorf" in bad[row.doc_id][s.start:s.end] for s in row.sentences)
     assert by_id(toxicity.score(docs, model))[0].score == 0
+    assert toxicity.score(docs, model).select(toxicity.is_held_out("doc_id").alias("h")).filter("h is null").count() == 0
     assert toxicity.score(docs, toxicity.train(none, labels)).filter("score >= 0.5").count() == 0
 
 
