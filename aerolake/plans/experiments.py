@@ -9,18 +9,23 @@ root experiment that reaches them.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from aerolake.functions.columns import sorted_distinct
-from aerolake.operators.joins import BROADCAST_ROW_LIMIT, bounded_broadcast, broadcast_if, fits_broadcast
+from aerolake.operators.joins import bounded_broadcast, fits_broadcast
 from aerolake.plans import loaders
 from aerolake.schemas import RESULT_COLUMNS, RESULT_SCHEMA, V3_HOURLY_SPECIES, V4_HOURLY_SPECIES
 from aerolake.sources.ranges import (CALIBRATED_V4_LOADERS, DEMO_LOADERS, FILTERED_V4_LOADERS,
-                                     HOURLY_V3_LOADERS, HOURLY_V4_LOADERS, PRECOMPUTED_LOADER,
+                                     HOURLY_V3_LOADERS, HOURLY_V4_LOADERS,
                                      PROXY_LOADER, STATION_LOADERS, STATUS_V4_LOADERS)
+from aerolake.session import checkpoints_ready
+
+LOADERS = (HOURLY_V3_LOADERS + DEMO_LOADERS + HOURLY_V4_LOADERS + FILTERED_V4_LOADERS + CALIBRATED_V4_LOADERS
+           + STATUS_V4_LOADERS + STATION_LOADERS)
 
 
 @dataclass
@@ -37,26 +42,28 @@ def expand_proxy_ranges(ranges: DataFrame) -> DataFrame:
     """(root_experiment_id, path, range_id) for every concrete range reachable from each root.
 
     Every experiment is a root. The walk follows Proxy ranges level by level
-    and never re-enters an experiment already on the path, so cycles end. A
-    path visits each proxy-owning experiment at most once, so their number
-    (one count over the small proxy-edge table) bounds the depth; each level
-    is a join against that table.
+    and never re-enters an experiment already on the path, so cycles end. Each
+    level is stored before the next starts, and the walk ends at the first
+    empty one: the plan holds one stored table for each level of nesting,
+    however many proxies there are.
     """
+    checkpoints_ready(ranges.sparkSession)
     edges = (ranges.filter(F.col("loader") == PROXY_LOADER)
              .select(F.col("experiment_id").alias("_from"), F.explode("experiment_ids").alias("_to"))
-             .filter(F.col("_to").isNotNull()).distinct())
-    depth = edges.select("_from").distinct().count()
-    edges = broadcast_if(edges, depth <= BROADCAST_ROW_LIMIT)
-    frontier = ranges.select(F.col("experiment_id").alias("root_experiment_id")).distinct().select(
+             .filter(F.col("_to").isNotNull()).distinct().checkpoint())
+    edges = bounded_broadcast(edges)
+    level = ranges.select(F.col("experiment_id").alias("root_experiment_id")).distinct().select(
         "root_experiment_id", F.array(F.col("root_experiment_id")).alias("path"),
         F.col("root_experiment_id").alias("_exp"))
-    walk = frontier
-    for _ in range(depth):
-        frontier = (frontier.join(edges, frontier["_exp"] == edges["_from"])
-                    .filter(~F.array_contains(F.col("path"), F.col("_to")))
-                    .select("root_experiment_id", F.concat(F.col("path"), F.array(F.col("_to"))).alias("path"),
-                            F.col("_to").alias("_exp")))
-        walk = walk.unionByName(frontier)
+    walk = level
+    while True:
+        level = (level.join(edges, level["_exp"] == edges["_from"])
+                 .filter(~F.array_contains(F.col("path"), F.col("_to")))
+                 .select("root_experiment_id", F.concat(F.col("path"), F.array(F.col("_to"))).alias("path"),
+                         F.col("_to").alias("_exp"))).checkpoint()
+        if level.isEmpty():
+            break
+        walk = walk.unionByName(level)
     concrete = ranges.filter(F.col("loader") != PROXY_LOADER).select(
         F.col("experiment_id").alias("_exp"), "range_id")
     return walk.join(concrete, "_exp").select("root_experiment_id", "path", "range_id")
@@ -67,24 +74,32 @@ def concrete_results(tables: FleetTables, ranges: DataFrame, small: bool | None
 
     Precomputed ranges run the loader they name; Proxy ranges yield nothing
     here (they are resolved by ``expand_proxy_ranges``). The range table's
-    size is checked once and shared by every loader.
+    size is checked once and shared by every loader. Loaders that no range
+    names are left out of the plan.
     """
     small = fits_broadcast(ranges) if small is None else small
-    # One scan and one deduplicating shuffle of the v4 table serve all three v4 series loaders.
-    v4_rows, _ = loaders.v4_range_rows(tables.readings_v4, ranges, small)
-    parts = [
-        loaders.hourly_v3(tables.readings_v3, ranges, small=small),
-        loaders.demo_raw_v3(tables.readings_v3, ranges, small=small),
-        loaders.hourly_v4_from_rows(v4_rows, ranges, small=small),
-        loaders.hourly_v4_filtered_from_rows(v4_rows, ranges, small=small),
-        loaders.hourly_v4_calibrated_from_rows(v4_rows, ranges, tables.calib_models, small=small),
-        loaders.fleet_positions(tables.readings_v4, ranges, small=small),
-        loaders.station_series(tables.station_readings, tables.station_sites, ranges, small=small),
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    named = {r[0] for r in ranges.select("kind").filter(F.col("kind").isin(*LOADERS)).distinct().collect()}  # a dozen at most
+    parts = []
+    if named & set(loaders.V4_SERIES_LOADERS):
+        # One scan and one deduplicating shuffle of the v4 table serve all three v4 series loaders.
+        v4_rows, _ = loaders.v4_range_rows(tables.readings_v4, ranges, small)
+    if named & set(HOURLY_V3_LOADERS):
+        parts.append(loaders.hourly_v3(tables.readings_v3, ranges, small=small))
+    if named & set(DEMO_LOADERS):
+        parts.append(loaders.demo_raw_v3(tables.readings_v3, ranges, small=small))
+    if named & set(HOURLY_V4_LOADERS):
+        parts.append(loaders.hourly_v4_from_rows(v4_rows, ranges, small=small))
+    if named & set(FILTERED_V4_LOADERS):
+        parts.append(loaders.hourly_v4_filtered_from_rows(v4_rows, ranges, small=small))
+    if named & set(CALIBRATED_V4_LOADERS):
+        parts.append(loaders.hourly_v4_calibrated_from_rows(v4_rows, ranges, tables.calib_models, small=small))
+    if named & set(STATUS_V4_LOADERS):
+        parts.append(loaders.fleet_positions(tables.readings_v4, ranges, small=small))
+    if named & set(STATION_LOADERS):
+        parts.append(loaders.station_series(tables.station_readings, tables.station_sites, ranges, small=small))
+    if not parts:
+        return ranges.sparkSession.createDataFrame([], T.StructType([T.StructField("range_id", T.LongType()), *RESULT_SCHEMA.fields]))
+    return reduce(DataFrame.unionByName, parts)
 
 
 def experiment_results(tables: FleetTables, ranges: DataFrame) -> DataFrame:
@@ -92,12 +107,11 @@ def experiment_results(tables: FleetTables, ranges: DataFrame) -> DataFrame:
 
     Each concrete range is computed once; a range reached from a root by two
     paths appears twice under that root. The expansion has one row per
-    (root, path, range) and is broadcast when the range table is small.
+    (root, path, range) and is broadcast when it is small itself.
     """
-    small = fits_broadcast(ranges)
-    expansion = broadcast_if(expand_proxy_ranges(ranges).select(
-        F.col("root_experiment_id").alias("experiment_id"), "range_id"), small)
-    rows = concrete_results(tables, ranges, small)
+    expansion = bounded_broadcast(expand_proxy_ranges(ranges).select(
+        F.col("root_experiment_id").alias("experiment_id"), "range_id"))
+    rows = concrete_results(tables, ranges)
     return rows.join(expansion, "range_id").select("experiment_id", "range_id", *RESULT_COLUMNS)
 
 
@@ -178,16 +192,6 @@ def all_device_ranges(readings_v3: DataFrame, readings_v4: DataFrame) -> DataFra
     return v3.unionByName(v4)
 
 
-def all_device_range_rows(device_list: DataFrame) -> DataFrame:
-    """The stored-range form of :func:`all_device_ranges` (null bounds, JSON arguments)."""
-    args = F.when(F.col("mobile"), F.lit('{"args": [], "kwargs": {}}')).otherwise(
-        F.lit('{"args": [], "kwargs": {"mobile": false}}'))
-    return device_list.select("experiment_name", "device_id",
-                              F.lit(None).cast("timestamp").alias("start_timestamp"),
-                              F.lit(None).cast("timestamp").alias("end_timestamp"),
-                              "loader", args.alias("loader_args"), F.lit("all").alias("species"))
-
-
 def uncalibrated_ranges(ranges: DataFrame, calib_models: DataFrame) -> DataFrame:
     """Calibrated ranges whose device lacks the NO2 or PM10 model their arguments name."""
     m = calib_models.select("model_set", "device_id", "species").distinct()
@@ -203,66 +207,6 @@ def uncalibrated_ranges(ranges: DataFrame, calib_models: DataFrame) -> DataFrame
     return out.filter(~F.col("has_no2_model") | ~F.col("has_pm10_model"))
 
 
-def refresh_precomputed_results(tables: FleetTables, ranges: DataFrame, now, store: str) -> DataFrame:
-    """Store the current result of every Precomputed range and publish a manifest.
-
-    Nothing stored is ever deleted or overwritten. Each run appends its rows
-    under ``{store}/results/range_id=../run_id=..`` and one manifest row per
-    Precomputed range under ``{store}/manifest/run_id=..``, empty ranges with
-    n_rows 0. The current result of a range is the one its latest manifest
-    names, so re-running replaces it, and a range that became empty shows no
-    stale rows (see :func:`read_precomputed`). Returns this run's manifest.
-    """
-    spark = ranges.sparkSession
-    stamp = F.lit(now).cast("timestamp")
-    run_id = spark.range(1).select(
-        F.concat(F.date_format(stamp, "yyyyMMdd'T'HHmmssSSSSSS"), F.lit("-"),
-                 F.substring(F.uuid(), 1, 8))).first()[0]
-    pre = ranges.filter(F.col("loader") == PRECOMPUTED_LOADER)
-    rows = concrete_results(tables, pre).withColumn("run_id", F.lit(run_id))
-    rows.write.mode("append").partitionBy("range_id", "run_id").parquet(f"{store}/results")
-    written = _stored_results(spark, store).filter(F.col("run_id") == run_id)
-    stats = written.groupBy("range_id").agg(
-        F.count(F.lit(1)).alias("n_rows"), sorted_distinct(F.col("device_id")).alias("device_ids"),
-        sorted_distinct(F.col("species")).alias("species"))
-    empty = F.array().cast("array<string>")
-    manifest = (pre.select("range_id").distinct().join(stats, "range_id", "left")
-                .select("range_id", F.coalesce("n_rows", F.lit(0)).cast("bigint").alias("n_rows"),
-                        F.coalesce("device_ids", empty).alias("device_ids"),
-                        F.coalesce("species", empty).alias("species"),
-                        stamp.alias("updated_at"), F.lit(run_id).alias("run_id")))
-    manifest.write.mode("append").partitionBy("run_id").parquet(f"{store}/manifest")
-    return current_manifest(spark, store).filter(F.col("run_id") == run_id).drop("run_id")
-
-
-STORED_RESULT_SCHEMA = T.StructType(
-    [f for f in RESULT_SCHEMA.fields]
-    + [T.StructField("range_id", T.LongType()), T.StructField("run_id", T.StringType())])
-MANIFEST_SCHEMA = T.StructType([
-    T.StructField("range_id", T.LongType()), T.StructField("n_rows", T.LongType()),
-    T.StructField("device_ids", T.ArrayType(T.StringType())),
-    T.StructField("species", T.ArrayType(T.StringType())),
-    T.StructField("updated_at", T.TimestampType()), T.StructField("run_id", T.StringType())])
-
-
-def _stored_results(spark, store: str) -> DataFrame:
-    return spark.read.schema(STORED_RESULT_SCHEMA).parquet(f"{store}/results")
-
-
-def current_manifest(spark, store: str) -> DataFrame:
-    """The latest manifest row of every stored range."""
-    m = spark.read.schema(MANIFEST_SCHEMA).parquet(f"{store}/manifest")
-    w = Window.partitionBy("range_id").orderBy(F.col("updated_at").desc(), F.col("run_id").desc())
-    return m.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
-
-
-def read_precomputed(spark, store: str) -> DataFrame:
-    """Current stored rows of every range, read through the manifest."""
-    current = current_manifest(spark, store).filter(F.col("n_rows") > 0).select("range_id", "run_id")
-    rows = _stored_results(spark, store)
-    return rows.join(bounded_broadcast(current), ["range_id", "run_id"], "left_semi").drop("run_id")
-
-
 def visible_experiments(principals: DataFrame, client_users: DataFrame, api_keys: DataFrame,
                         client_experiments: DataFrame) -> DataFrame:
     """(principal_id, experiment_id) pairs each principal may see.

@@ -76,16 +76,3 @@ def v4_schema() -> T.StructType:
             t = T.DoubleType()
         fields.append(T.StructField(c, t))
     return T.StructType(fields)
-
-
-def v3_schema() -> T.StructType:
-    fields = []
-    for c in V3_COLUMNS:
-        if c == "timestamp" or c == "last_organicity_sync":
-            t = T.TimestampType()
-        elif c in V3_INT_COLUMNS:
-            t = T.IntegerType()
-        else:
-            t = T.DoubleType()
-        fields.append(T.StructField(c, t))
-    return T.StructType(fields)

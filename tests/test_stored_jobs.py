@@ -70,25 +70,6 @@ def test_compact_v4_is_stable_on_its_own_output(spark, tables):
     assert any(name.startswith("day=") for name in os.listdir(f"{base}/one"))
 
 
-def test_precomputed_refresh_replaces_and_hides_stale_rows(spark, tables):
-    folder = tables("odd")
-    tables_ = jobs._fleet(spark, folder)
-    ranges = parse_ranges(spark.read.parquet(f"{folder}/device_ranges.parquet"))
-    store = tempfile.mkdtemp(prefix="precomputed-")
-    m1 = experiments.refresh_precomputed_results(tables_, ranges, _t(1), store)
-    m2 = experiments.refresh_precomputed_results(tables_, ranges, _t(2), store)
-    assert m1.count() == m2.count() == ranges.filter(F.col("loader") == "Precomputed").count()
-    current = experiments.current_manifest(spark, store).collect()
-    assert all(r.updated_at == dt.datetime(2024, 5, 2) for r in current)
-    stored = experiments.read_precomputed(spark, store)
-    assert stored.count() == sum(r.n_rows for r in current)
-    # A range whose devices have no rows any more: the next refresh stores nothing and hides the old rows.
-    empty = tables_.__class__(tables_.readings_v3.limit(0), tables_.readings_v4.limit(0), tables_.station_readings,
-                              tables_.station_sites, tables_.calib_models)
-    experiments.refresh_precomputed_results(empty, ranges, _t(3), store)
-    assert experiments.read_precomputed(spark, store).count() == 0
-
-
 def test_visible_experiments_by_key_or_user(spark):
     # Made-up grants for the test.
     principals = spark.createDataFrame([(1, 10, None), (2, 10, "k1"), (3, 11, ""), (4, 12, "nope")],
