@@ -16,14 +16,18 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerolake.plans import (calibration, experiments, feeds, fleet, ingest, loaders, quality_reports, results,
-                            v3_live, weather)
+from aerolake.plans import (calibration, experiments, feeds, fleet, ingest, loaders, quality_reports, result_store,
+                            results, v3_live, weather)
 from aerolake.session import shared_dir
 from aerolake.sources.ranges import PRECOMPUTED_LOADER, parse_ranges
-from aerolake.sources.tables import read_stream, read_table, table_path
+from aerolake.sources.tables import in_table_order, read_stream, read_table, table_path
 from aerolake.streaming import jobs as streams
 
 
+# When scheduled refreshes run unless told otherwise: the end of the stored data.
+REFRESH_TIME = dt.datetime(2024, 12, 1, tzinfo=dt.timezone.utc)
+
+
 def latest_time(*tables: DataFrame, col: str = "timestamp"):
     """The greatest ``col`` over the given tables: the default "now" of the jobs.
     One scalar aggregate per table."""
@@ -120,12 +124,18 @@ def uncalibrated_ranges(spark: SparkSession, tables_dir: str) -> DataFrame:
     return experiments.uncalibrated_ranges(_ranges(spark, tables_dir), _t(spark, tables_dir, "calib_models"))
 
 
-def refresh_precomputed_results(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Refresh into a new store under the session's shared checkpoint folder."""
-    store = shared_dir(spark, "precomputed")
+def refresh_precomputed_results(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
+    """Refresh into ``store``, or into a new one under the session's shared checkpoint folder."""
     now = latest_time(_t(spark, tables_dir, "readings_v4"), _t(spark, tables_dir, "readings_v3"))
-    return experiments.refresh_precomputed_results(_fleet(spark, tables_dir), _ranges(spark, tables_dir),
-                                                   now, store)
+    return result_store.refresh_precomputed_results(_fleet(spark, tables_dir), _ranges(spark, tables_dir), now,
+                                                    store or shared_dir(spark, "precomputed"))
+
+
+def incremental_experiment_results(spark: SparkSession, tables_dir: str, store: str | None = None,
+                                   now=REFRESH_TIME) -> DataFrame:
+    """Refresh the ranges that have other source rows than the stored manifest says, in ``store`` or a new one."""
+    return result_store.refresh_changed_results(_fleet(spark, tables_dir), _ranges(spark, tables_dir),
+                                                _t(spark, tables_dir, "result_manifest"), now, store or shared_dir(spark, "results"))
 
 
 def _results(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -480,23 +490,11 @@ def _stream(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return read_stream(spark, table_path(tables_dir, name))
 
 
-def _closed_and_flushed(spark: SparkSession, base: str) -> DataFrame:
-    """What a finished stream stored: its sink plus the windows closed at the end."""
-    return spark.read.parquet(f"{base}/stream").unionByName(spark.read.parquet(f"{base}/flush"))
-
-
-def _micros_after(ts_col, watermark):
-    if watermark is None:
-        return F.lit(True)
-    return F.unix_micros(ts_col) > F.unix_micros(F.lit(watermark).cast("timestamp"))
-
-
 def stream_radio_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     base = shared_dir(spark, "radio-stream")
-    readings, rejected = streams.radio_ingest(_stream(spark, tables_dir, "uplinks"))
-    streams.run_to_table(readings, f"{base}/stream", f"{base}/checkpoints/readings")
-    streams.run_to_table(rejected, f"{base}/rejected", f"{base}/checkpoints/rejected")
-    return spark.read.parquet(f"{base}/stream")
+    uplinks = in_table_order(_stream(spark, tables_dir, "uplinks"))
+    streams.run_to_table(streams.radio_rejects(uplinks), f"{base}/rejected", f"{base}/rejected-checkpoint")
+    return streams.run_to_end(spark, lambda clock: streams.radio_readings(uplinks, clock), base)
 
 
 def stream_tail_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -511,43 +509,27 @@ def stream_tail_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_hourly_means(spark: SparkSession, tables_dir: str) -> DataFrame:
-    ranges = _direct(_ranges(spark, tables_dir))
-    base = shared_dir(spark, "hourly-stream")
-    wm = streams.run_to_table(streams.hourly_means(_stream(spark, tables_dir, "readings_v4"), ranges),
-                              f"{base}/stream", f"{base}/checkpoint")
-    twin = streams.hourly_means_batch(_t(spark, tables_dir, "readings_v4"), ranges)
-    streams.flush_open(twin, _micros_after(F.col("timestamp") + F.make_dt_interval(F.lit(0), F.lit(1)), wm)
-                       if wm else F.lit(True), f"{base}/flush")
-    return _closed_and_flushed(spark, base)
+    ranges, readings = _direct(_ranges(spark, tables_dir)), _stream(spark, tables_dir, "readings_v4")
+    return streams.run_to_end(spark, lambda clock: streams.hourly_means(readings, ranges, clock), shared_dir(spark, "hourly-stream"))
 
 
 def stream_liveness_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    base = shared_dir(spark, "sessions-stream")
-    wm = streams.run_to_table(streams.liveness_sessions(_stream(spark, tables_dir, "readings_v4")),
-                              f"{base}/stream", f"{base}/checkpoint")
-    twin = streams.liveness_sessions_batch(_t(spark, tables_dir, "readings_v4"))
-    gap = F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.lit(streams.SESSION_GAP_MICROS / 1e6))
-    streams.flush_open(twin, _micros_after(F.col("session_end") + gap, wm), f"{base}/flush")
-    return _closed_and_flushed(spark, base)
+    readings = _stream(spark, tables_dir, "readings_v4")
+    return streams.run_to_end(spark, lambda clock: streams.liveness_sessions(readings, clock), shared_dir(spark, "sessions-stream"))
 
 
 def stream_rolling_no2(spark: SparkSession, tables_dir: str) -> DataFrame:
-    models = _t(spark, tables_dir, "calib_models")
-    base = shared_dir(spark, "rolling-stream")
-    wm = streams.run_to_table(streams.rolling_no2(_stream(spark, tables_dir, "readings_v3"), models),
-                              f"{base}/stream", f"{base}/checkpoint")
-    twin = streams.rolling_no2_batch(_t(spark, tables_dir, "readings_v3"), models)
-    streams.flush_open(twin, _micros_after(F.col("timestamp"), wm), f"{base}/flush")
-    return _closed_and_flushed(spark, base)
+    base, readings = shared_dir(spark, "rolling-stream"), _stream(spark, tables_dir, "readings_v3")
+    streams.run_to_end(spark, lambda clock: streams.readings_by_hour(readings, clock), f"{base}/hours")
+    scored = streams.rolling_no2(read_stream(spark, f"{base}/hours/stream"), _t(spark, tables_dir, "calib_models"))
+    streams.run_to_table(scored, f"{base}/stream", f"{base}/checkpoint")
+    return spark.read.parquet(f"{base}/stream")
 
 
 def stream_alert_flips(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Alert flips over the experiment results, stored first and then read as a stream."""
-    base = shared_dir(spark, "alert-stream")
-    _results(spark, tables_dir).write.parquet(f"{base}/results")
-    rules = _t(spark, tables_dir, "alert_rules")
-    wm = streams.run_to_table(streams.alert_flips(read_stream(spark, f"{base}/results"), rules),
-                              f"{base}/stream", f"{base}/checkpoint")
-    twin = streams.alert_flips_batch(results.alert_flags(spark.read.parquet(f"{base}/results"), rules))
-    streams.flush_open(twin, _micros_after(F.col("timestamp"), wm), f"{base}/flush")
-    return _closed_and_flushed(spark, base)
+    base, rules = shared_dir(spark, "alert-stream"), _t(spark, tables_dir, "alert_rules")
+    experiments.experiment_results(_fleet(spark, tables_dir), _ranges(spark, tables_dir)).write.parquet(f"{base}/results")
+    streams.run_to_end(spark, lambda clock: streams.flags_by_day(read_stream(spark, f"{base}/results"), rules, clock), f"{base}/days")
+    streams.run_to_table(streams.alert_flips(read_stream(spark, f"{base}/days/stream")), f"{base}/stream", f"{base}/checkpoint")
+    return spark.read.parquet(f"{base}/stream")

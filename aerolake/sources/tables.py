@@ -36,9 +36,9 @@ def in_table_order(df: DataFrame) -> DataFrame:
     """``df`` with a column ``_order`` that sorts its rows as they are stored: by file, then row.
 
     Scan partitions follow the files' sizes, not their order. A table that isn't
-    read from files is ordered by its partitions.
+    read from files is ordered by its partitions. Works for streams of files too.
     """
-    if df.inputFiles():
+    if df.isStreaming or df.inputFiles():
         return df.select("*", F.struct("_metadata.file_path", "_metadata.row_index").alias("_order"))
     return df.withColumn("_order", F.monotonically_increasing_id())
 

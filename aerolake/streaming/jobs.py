@@ -4,24 +4,26 @@ Each builder takes streaming DataFrames (and static dimensions) and returns
 streaming DataFrames; :func:`run_to_table` runs one to a checkpointed
 parquet sink. Event time is the reading time; a watermark ``delay`` bounds
 how late a row may arrive. Stateful steps keep per-key state only: dedupe
-keys until the watermark passes them, hourly and session windows until they
-close, and for the order-dependent jobs (rolling NO₂, alert flips) rows
-buffered until the watermark passes them, then processed in time order.
-
-When a run ends, windows the watermark has not reached are still open;
-:func:`flush_open` closes them with the job's batch twin over the same
-input, so the stored result of a finished input is complete.
+keys until the watermark passes them, and windows until they close. The
+order-dependent jobs (rolling NO₂, alert flips) are two streams: one gathers
+rows by hour or day and stores what is closed, the next takes that in time order.
+
+When a run ends, rows and windows that the watermark has not reached are still
+open. :func:`run_to_end` closes them from the stream's own state: a clock, a
+small table of ticks that every stream reads beside its input, moves the
+watermark past them. The ``_batch`` functions state the same results over a
+whole table, for backfills.
 """
 
 from __future__ import annotations
 
-import math
 import sys
+from collections.abc import Callable
 
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupStateTimeout
@@ -61,23 +63,61 @@ def run_to_table(stream: DataFrame, path: str, checkpoint: str, output_mode: str
     return max(marks) if marks else None
 
 
-def flush_open(batch_twin: DataFrame, open_rows, path: str) -> None:
-    """Write the batch twin's rows that the stream has not closed yet."""
-    batch_twin.filter(open_rows).write.mode("append").parquet(path)
+def tick(spark: SparkSession, clock: str, at) -> None:
+    """Tell the streams that read ``clock`` that it is ``at`` (a timestamp, its text or a column)."""
+    at = at if isinstance(at, Column) else F.lit(at)
+    spark.range(1).select(at.cast("timestamp").alias("timestamp")).write.mode("append").parquet(clock)
+
+
+def with_clock(rows: DataFrame, clock: str | None) -> DataFrame:
+    """A stream's rows together with the ticks of ``clock``, if one is given.
+
+    Ticks have id -1, which no device has, and nulls elsewhere. Only their time counts, which moves the watermark.
+    """
+    if clock is None:
+        return rows
+    ticks = rows.sparkSession.readStream.schema("timestamp timestamp").parquet(clock)
+    return rows.unionByName(ticks.select(*[
+        F.col("timestamp") if f.name == "timestamp" else F.lit(-1 if f.name == "id" else None).cast(f.dataType).alias(f.name)
+        for f in rows.schema.fields]))
+
+
+def run_to_end(spark: SparkSession, build: Callable[[str], DataFrame], base: str, delay: str = DEFAULT_DELAY) -> DataFrame:
+    """Run a stream over a finished input and return its whole result, stored in ``{base}/stream``.
+
+    ``build`` makes the stream, given the folder of its clock. After all input,
+    a tick closes what is still open; readings older than that tick less
+    ``delay`` would then come too late.
+    """
+    clock, out, checkpoint = f"{base}/clock", f"{base}/stream", f"{base}/checkpoint"
+    tick(spark, clock, "1970-01-01")
+    watermark = run_to_table(build(clock), out, checkpoint)
+    if watermark:
+        tick(spark, clock, F.lit(watermark).cast("timestamp") + F.expr(f"INTERVAL {delay}") * 2 + F.expr("INTERVAL 2 days"))
+        run_to_table(build(clock), out, checkpoint)
+    return spark.read.parquet(out)
 
 
 # ------------------------------------------------------------------- radio
 
-def radio_ingest(uplinks: DataFrame, delay: str = DEFAULT_DELAY) -> tuple[DataFrame, DataFrame]:
-    """(readings, rejected) streams of uplink messages. A message that does not
-    decode becomes a rejected row and never stops the stream; a message
-    delivered twice is stored once (dedupe state is kept for ``delay``)."""
-    msgs = decoded_messages(uplinks.withColumn("_order", F.lit(0).cast("long")))
-    readings = (msgs.filter(F.col("reason").isNull()).select(*RADIO_COLUMNS)
-                .withWatermark("timestamp", delay).dropDuplicates(["id", "timestamp"]))
-    rejected = msgs.filter(F.col("reason").isNotNull()).select(
+def radio_readings(uplinks: DataFrame, clock: str | None = None, delay: str = DEFAULT_DELAY) -> DataFrame:
+    """Readings of a stream of radio messages, one per device and time: the first message by file and row.
+
+    ``uplinks`` has a column ``_order`` that says so (see :func:`in_table_order`).
+    A reading waits until messages of its time would come too late, so it
+    doesn't matter in which batch a repeated message arrives.
+    """
+    rows = decoded_messages(uplinks).filter(F.col("reason").isNull()).select(*RADIO_COLUMNS, "_order")
+    values = [c for c in RADIO_COLUMNS if c not in ("id", "timestamp")]
+    first = (with_clock(rows, clock).withWatermark("timestamp", delay).groupBy("id", "timestamp")
+             .agg(F.min_by(F.struct(*values), "_order").alias("_first"), F.count("_order").alias("_n")))
+    return first.filter(F.col("_n") > 0).select("id", "timestamp", "_first.*")
+
+
+def radio_rejects(uplinks: DataFrame) -> DataFrame:
+    """Messages that don't decode, with the reason; they never stop the stream."""
+    return decoded_messages(uplinks).filter(F.col("reason").isNotNull()).select(
         "dev_id", "payload_raw", F.col("metadata.time").alias("time"), "reason")
-    return readings, rejected
 
 
 # -------------------------------------------------------------------- tail
@@ -92,22 +132,22 @@ def tail_readings(readings_v3: DataFrame, start) -> DataFrame:
 
 # ------------------------------------------------------------ hourly means
 
-def hourly_means(readings_v4: DataFrame, ranges: DataFrame, delay: str = DEFAULT_DELAY) -> DataFrame:
+def hourly_means(readings_v4: DataFrame, ranges: DataFrame, clock: str | None = None, delay: str = DEFAULT_DELAY) -> DataFrame:
     """Tumbling hourly means per (range, hour, species) of HourlyV4 ranges,
     finalised once the watermark passes the hour's end."""
     r = ranges_of_kind(ranges, HOURLY_V4_LOADERS)
-    rows = assign_ranges(with_fingerprint(readings_v4), r, small=True)
-    rows = (rows.withWatermark("timestamp", delay)
+    rows = assign_ranges(with_fingerprint(readings_v4), r, small=True).select(
+        "range_id", "id", "timestamp", "_fp1", "_fp2", *V4_HOURLY_SPECIES)
+    rows = nans_to_nulls(rows, [c for c in V4_HOURLY_SPECIES if c not in ("rtys", "fix")])
+    rows = (with_clock(rows, clock).withWatermark("timestamp", delay)
             .dropDuplicates(["range_id", "id", "timestamp", "_fp1", "_fp2"]))
-    rows = nans_to_nulls(rows.select("range_id", "timestamp", *V4_HOURLY_SPECIES),
-                         [c for c in V4_HOURLY_SPECIES if c not in ("rtys", "fix")])
-    mlat = F.expr("CASE WHEN fix = 1 THEN lat END")
-    mlon = F.expr("CASE WHEN fix = 1 THEN long END")
     agg = rows.groupBy("range_id", F.window("timestamp", "1 hour").alias("_w")).agg(
         *[F.expr(f"avg(`{c}`) AS `{c}`") for c in V4_HOURLY_SPECIES],
-        F.avg(mlat).alias("latitude"), F.avg(mlon).alias("longitude"))
-    long_rows = agg.select("range_id", F.col("_w.start").alias("timestamp"), "latitude", "longitude",
-                           *[F.expr(f"CAST(`{c}` AS DOUBLE) AS `{c}`") for c in V4_HOURLY_SPECIES]) \
+        F.expr("avg(CASE WHEN fix = 1 THEN lat END) AS latitude"), F.expr("avg(CASE WHEN fix = 1 THEN long END) AS longitude"),
+        F.count("_fp1").alias("_n"))
+    long_rows = agg.filter(F.col("_n") > 0).select(
+        "range_id", F.col("_w.start").alias("timestamp"), "latitude", "longitude",
+        *[F.expr(f"CAST(`{c}` AS DOUBLE) AS `{c}`") for c in V4_HOURLY_SPECIES]) \
         .unpivot(["range_id", "timestamp", "latitude", "longitude"], V4_HOURLY_SPECIES, "species", "value")
     return long_rows.select("range_id", "timestamp", "species", "value", "latitude", "longitude")
 
@@ -131,14 +171,14 @@ def hourly_means_batch(readings_v4: DataFrame, ranges: DataFrame) -> DataFrame:
 
 # --------------------------------------------------------- liveness sessions
 
-def liveness_sessions(readings_v4: DataFrame, delay: str = DEFAULT_DELAY) -> DataFrame:
+def liveness_sessions(readings_v4: DataFrame, clock: str | None = None, delay: str = DEFAULT_DELAY) -> DataFrame:
     """Uptime sessions per device: distinct readings less than 80 s apart."""
     fp1, fp2 = row_fingerprint(readings_v4)
-    rows = (readings_v4.select("id", "timestamp", fp1.alias("_f1"), fp2.alias("_f2"))
-            .withWatermark("timestamp", delay).dropDuplicates(["id", "timestamp", "_f1", "_f2"]))
+    rows = with_clock(readings_v4.select("id", "timestamp", fp1.alias("_f1"), fp2.alias("_f2")), clock)
+    rows = rows.withWatermark("timestamp", delay).dropDuplicates(["id", "timestamp", "_f1", "_f2"])
     return rows.groupBy("id", F.session_window("timestamp", SESSION_GAP).alias("_s")).agg(
         F.min("timestamp").alias("session_start"), F.max("timestamp").alias("session_end"),
-        F.count(F.lit(1)).alias("n_rows")).select("id", "session_start", "session_end", "n_rows")
+        F.count("_f1").alias("n_rows")).filter(F.col("n_rows") > 0).select("id", "session_start", "session_end", "n_rows")
 
 
 def liveness_sessions_batch(readings_v4: DataFrame) -> DataFrame:
@@ -173,107 +213,82 @@ def liveness_sessions_batch(readings_v4: DataFrame) -> DataFrame:
 
 ROLLING_OUTPUT = T.StructType([T.StructField("id", T.IntegerType()), T.StructField("_t", T.LongType()),
                                T.StructField("no2", T.DoubleType()), T.StructField("no2_mean_1h", T.DoubleType())])
-_ROLL_VALUES = ["no2_w", "no2_a", "m_no2", "humidity", "temp"]
-ROLLING_STATE = T.StructType(
-    [T.StructField("pend_t", T.ArrayType(T.LongType()))]
-    + [T.StructField(f"pend_{c}", T.ArrayType(T.DoubleType())) for c in _ROLL_VALUES]
-    + [T.StructField("hist_t", T.ArrayType(T.LongType())), T.StructField("hist_no2", T.ArrayType(T.DoubleType())),
-       T.StructField("last_h", T.DoubleType()), T.StructField("last_t", T.DoubleType()),
-       T.StructField("features", T.ArrayType(T.StringType())),
-       T.StructField("coefficients", T.ArrayType(T.DoubleType())),
-       T.StructField("intercept", T.DoubleType()), T.StructField("log_target", T.BooleanType())])
+ROLLING_STATE = T.StructType([
+    T.StructField("hour_t", T.ArrayType(T.LongType())), T.StructField("hour_no2", T.ArrayType(T.DoubleType())),
+    T.StructField("humidity", T.DoubleType()), T.StructField("temp", T.DoubleType())])
 
 
-def _valid(x, bounds) -> bool:
-    return x is not None and not (isinstance(x, float) and math.isnan(x)) and bounds[0] < x < bounds[1]
+def _latest_valid(values: np.ndarray, bounds: tuple[float, float], before: float, last_of_time: np.ndarray) -> tuple[np.ndarray, float]:
+    """Each value, or where it is outside ``bounds`` the latest valid one at or before its time; and the last of all."""
+    valid = (values > bounds[0]) & (values < bounds[1])
+    latest = np.maximum.accumulate(np.where(valid, np.arange(len(values)), -1))
+    known = np.append(values, before)[latest]  # -1 takes the value from before
+    return np.where(valid, values, known[last_of_time]), float(known[-1])
 
 
-def _num(x):
-    return None if x is None or (isinstance(x, float) and math.isnan(x)) else float(x)
+def _scores(model: pd.Series, features: dict[str, np.ndarray]) -> np.ndarray:
+    """The linear model over all readings; NaN where a feature is missing."""
+    missing = np.full(len(features["temp"]), np.nan)
+    total = np.full(len(missing), float(model["intercept"]))
+    for feature, coefficient in zip(model["features"], model["coefficients"]):
+        total += coefficient * features.get(feature, missing)
+    return np.exp(total) if model["log_target"] else total
 
 
-def _linear(model, feats):
-    total = model["intercept"]
-    for f, c in zip(model["features"], model["coefficients"]):
-        x = feats.get(f)
-        if x is None:
-            return None
-        total += c * x
-    return math.exp(total) if model["log_target"] else total
+def _rolling_step(key, pdfs, state):
+    """Score a device's closed hours in order of time. The state holds its last hour of scores
+    and the last valid humidity and temperature, never readings that wait."""
+    hours = pd.concat(list(pdfs), ignore_index=True)
+    hour_t, hour_no2, humidity, temp = state.get if state.exists else ([], [], None, None)
+    readings = sorted(((r["t"], *(r[c] for c in V3_LINEAR_FEATURES)) for hour in hours["readings"] for r in hour), key=lambda r: r[0])
+    t = np.array([r[0] for r in readings], dtype=np.int64)
+    columns = dict(zip(V3_LINEAR_FEATURES, np.array([r[1:] for r in readings], dtype=np.float64).T))
+    last_of_time = np.searchsorted(t, t, side="right") - 1
+    nan = float("nan")
+    columns["humidity"], humidity = _latest_valid(columns["humidity"], HUMIDITY_RANGE, nan if humidity is None else humidity, last_of_time)
+    columns["temp"], temp = _latest_valid(columns["temp"], TEMP_RANGE, nan if temp is None else temp, last_of_time)
+    no2 = _scores(hours.iloc[0], columns)
+
+    every_t = np.concatenate([np.array(hour_t, dtype=np.int64), t])
+    every = np.concatenate([np.array([nan if v is None else v for v in hour_no2], dtype=np.float64), no2])
+    known = ~np.isnan(every)
+    spans = np.column_stack([np.searchsorted(every_t, t - HOUR_MICROS, side="right"), np.searchsorted(every_t, t, side="right")]).ravel()
+    sums = np.add.reduceat(np.append(np.where(known, every, 0.0), 0.0), spans)[::2]
+    counts = np.add.reduceat(np.append(known, False).astype(np.int64), spans)[::2]
+    mean = np.where(counts > 0, sums / np.maximum(counts, 1), np.nan)
+    recent = every_t > t[-1] - HOUR_MICROS
+    state.update((every_t[recent].tolist(), [None if np.isnan(v) else v for v in every[recent].tolist()],
+                  None if np.isnan(humidity) else humidity, None if np.isnan(temp) else temp))
+    yield pd.DataFrame({"id": np.full(len(t), key[0], dtype=np.int32), "_t": t, "no2": no2, "no2_mean_1h": mean})
+
+
+def readings_by_hour(readings_v3: DataFrame, clock: str | None = None, delay: str = DEFAULT_DELAY) -> DataFrame:
+    """Distinct v3 readings gathered by device and hour, once the hour is over: id and readings (t and the
+    model's channels). Each hour waits in a state row of its own, which then goes."""
+    fp1, fp2 = row_fingerprint(readings_v3)
+    rows = readings_v3.select("id", "timestamp", *V3_LINEAR_FEATURES, fp1.alias("_f1"), fp2.alias("_f2"))
+    rows = with_clock(rows, clock).withWatermark("timestamp", delay).dropDuplicates(["id", "timestamp", "_f1", "_f2"])
+    hours = rows.groupBy("id", F.window("timestamp", "1 hour")).agg(F.collect_list(F.when(F.col("_f1").isNotNull(), F.struct(
+        F.unix_micros("timestamp").alias("t"), *[F.col(c).cast("double").alias(c) for c in V3_LINEAR_FEATURES]))).alias("readings"))
+    return hours.select("id", "readings").filter(F.size("readings") > 0)
 
 
-def _rolling_step(key, pdfs, state):
-    """Per device: buffer rows, then process those at or before the watermark
-    in time order: impute from the past, score, trailing one-hour mean."""
-    if state.exists:
-        st = state.get
-        pend = list(zip(*[st[i] or [] for i in range(len(_ROLL_VALUES) + 1)]))
-        hist_t, hist_no2 = list(st[6] or []), list(st[7] or [])
-        last_h, last_t = st[8], st[9]
-        model = ({"features": list(st[10]), "coefficients": list(st[11]), "intercept": st[12],
-                  "log_target": st[13]} if st[10] is not None else None)
-    else:
-        pend, hist_t, hist_no2, last_h, last_t, model = [], [], [], None, None, None
-    for pdf in pdfs:
-        if len(pdf) and model is None:
-            first = pdf.iloc[0]
-            model = {"features": list(first["features"]), "coefficients": [float(c) for c in first["coefficients"]],
-                     "intercept": float(first["intercept"]), "log_target": bool(first["log_target"])}
-        pend += [(int(r[0]), *[_num(x) for x in r[1:]]) for r in pdf[["_t"] + _ROLL_VALUES].itertuples(index=False)]
-    wm_us = state.getCurrentWatermarkMs() * 1000
-    ready = sorted((r for r in pend if r[0] <= wm_us), key=lambda r: r[0])
-    rest = [r for r in pend if r[0] > wm_us]
-    out = []
-    i = 0
-    while i < len(ready):
-        t = ready[i][0]
-        group = []
-        while i < len(ready) and ready[i][0] == t:
-            group.append(ready[i])
-            i += 1
-        for r in group:
-            if _valid(r[4], HUMIDITY_RANGE):
-                last_h = r[4]
-            if _valid(r[5], TEMP_RANGE):
-                last_t = r[5]
-        scores = []
-        for r in group:
-            feats = {"no2_w": r[1], "no2_a": r[2], "m_no2": r[3],
-                     "humidity": r[4] if _valid(r[4], HUMIDITY_RANGE) else last_h,
-                     "temp": r[5] if _valid(r[5], TEMP_RANGE) else last_t}
-            scores.append(_linear(model, feats) if model else None)
-        keep = [(ht, hv) for ht, hv in zip(hist_t, hist_no2) if ht > t - HOUR_MICROS]
-        hist_t = [k[0] for k in keep] + [t] * len(scores)
-        hist_no2 = [k[1] for k in keep] + scores
-        vals = [v for v in hist_no2 if v is not None and not math.isnan(v)]
-        mean = float(np.mean(vals)) if vals else None
-        out += [(int(key[0]), t, sc, mean) for sc in scores]
-    cols = list(zip(*rest)) if rest else [[] for _ in range(len(_ROLL_VALUES) + 1)]
-    state.update(tuple([list(c) for c in cols]) + (hist_t, hist_no2, last_h, last_t,
-                 model["features"] if model else None, model["coefficients"] if model else None,
-                 model["intercept"] if model else None, model["log_target"] if model else None))
-    if rest:
-        state.setTimeoutTimestamp(max((min(r[0] for r in rest) - 1) // 1000, state.getCurrentWatermarkMs() + 1))
-    yield pd.DataFrame(out, columns=["id", "_t", "no2", "no2_mean_1h"])
-
-
-def rolling_no2(readings_v3: DataFrame, calib_models: DataFrame, model_set: str = DEFAULT_V3_MODEL_SET,
-                delay: str = DEFAULT_DELAY) -> DataFrame:
+def rolling_no2(hours: DataFrame, calib_models: DataFrame, model_set: str = DEFAULT_V3_MODEL_SET) -> DataFrame:
     """Live calibrated NO₂ with a trailing one-hour mean, imputing humidity
-    and temperature only from the past; one row per distinct reading."""
+    and temperature only from the past; one row per distinct reading.
+
+    ``hours`` is a stream of what :func:`readings_by_hour` has stored. Hours that
+    it closes later are later ones, so its batches must be read whole, without
+    a limit of files.
+    """
     models = bounded_broadcast(distinct_models(calib_models)
                                .filter((F.col("model_set") == model_set) & (F.col("species") == "NO2"))
                                .select(F.col("device_id").alias("id"), "features", "coefficients", "intercept",
                                        "log_target"))
-    fp1, fp2 = row_fingerprint(readings_v3)
-    rows = (readings_v3.select("id", "timestamp", *V3_LINEAR_FEATURES, fp1.alias("_f1"), fp2.alias("_f2"))
-            .withWatermark("timestamp", delay).dropDuplicates(["id", "timestamp", "_f1", "_f2"]))
-    rows = rows.join(models, "id").select("id", "timestamp", F.unix_micros("timestamp").alias("_t"),
-                                           *V3_LINEAR_FEATURES, "features", "coefficients", "intercept",
-                                           "log_target")
-    out = rows.groupBy("id").applyInPandasWithState(
-        _rolling_step, ROLLING_OUTPUT, ROLLING_STATE, "append", GroupStateTimeout.EventTimeTimeout)
-    return out.select("id", F.timestamp_micros("_t").alias("timestamp"), "no2", "no2_mean_1h")
+    out = hours.join(models, "id").groupBy("id").applyInPandasWithState(
+        _rolling_step, ROLLING_OUTPUT, ROLLING_STATE, "append", GroupStateTimeout.NoTimeout)
+    return out.select("id", F.timestamp_micros("_t").alias("timestamp"),
+                      *[F.nanvl(F.col(c), F.lit(None).cast("double")).alias(c) for c in ("no2", "no2_mean_1h")])
 
 
 def causal_imputed(readings_v3: DataFrame) -> DataFrame:
@@ -315,43 +330,35 @@ def rolling_no2_batch(readings_v3: DataFrame, calib_models: DataFrame,
 FLIP_OUTPUT = T.StructType([T.StructField("alert_id", T.LongType()), T.StructField("device_id", T.StringType()),
                             T.StructField("species", T.StringType()), T.StructField("_t", T.LongType()),
                             T.StructField("should_alert", T.BooleanType())])
-FLIP_STATE = T.StructType([T.StructField("pend_t", T.ArrayType(T.LongType())),
-                           T.StructField("pend_f", T.ArrayType(T.BooleanType())),
-                           T.StructField("flag", T.BooleanType())])
+FLIP_STATE = T.StructType([T.StructField("flag", T.BooleanType())])
 
 
 def _flip_step(key, pdfs, state):
-    """Per series: buffer flags, then walk those at or before the watermark in
-    time order (false before true) and emit each change of the held flag."""
-    if state.exists:
-        pend_t, pend_f, flag = state.get
-        pend_t, pend_f = list(pend_t or []), list(pend_f or [])
-    else:
-        pend_t, pend_f, flag = [], [], False
-    for pdf in pdfs:
-        pend_t += [int(x) for x in pdf["_t"]]
-        pend_f += [bool(x) for x in pdf["should_alert"]]
-    wm_us = state.getCurrentWatermarkMs() * 1000
-    ready = sorted([(t, f) for t, f in zip(pend_t, pend_f) if t <= wm_us])
-    rest = [(t, f) for t, f in zip(pend_t, pend_f) if t > wm_us]
-    out = []
-    for t, f in ready:
-        if f != flag:
-            out.append((int(key[0]), key[1], key[2], t, f))
-            flag = f
-    state.update(([t for t, _ in rest], [f for _, f in rest], flag))
-    if rest:
-        state.setTimeoutTimestamp(max((min(t for t, _ in rest) - 1) // 1000, state.getCurrentWatermarkMs() + 1))
-    yield pd.DataFrame(out, columns=["alert_id", "device_id", "species", "_t", "should_alert"])
-
-
-def alert_flips(results: DataFrame, alert_rules: DataFrame, delay: str = DEFAULT_DELAY) -> DataFrame:
-    """Alert events from a stream of experiment results: one row each time a
-    series' threshold flag flips, the held flag starting off."""
-    flags = alert_flags(results.withWatermark("timestamp", delay), alert_rules).select(
-        "alert_id", "device_id", "species", "timestamp", F.unix_micros("timestamp").alias("_t"), "should_alert")
-    out = flags.groupBy("alert_id", "device_id", "species").applyInPandasWithState(
-        _flip_step, FLIP_OUTPUT, FLIP_STATE, "append", GroupStateTimeout.EventTimeTimeout)
+    """Walk a series' closed days in time order (false before true) and emit each change of the held
+    flag, which is all that the state holds."""
+    flags = np.array(sorted((r["t"], r["flag"]) for pdf in pdfs for day in pdf["flags"] for r in day), dtype=np.int64)
+    held = np.append(bool(state.exists and state.get[0]), flags[:, 1])
+    flips = flags[held[1:] != held[:-1]]
+    state.update((bool(held[-1]),))
+    yield pd.DataFrame({"alert_id": key[0], "device_id": key[1], "species": key[2], "_t": flips[:, 0], "should_alert": flips[:, 1].astype(bool)})
+
+
+def flags_by_day(results: DataFrame, alert_rules: DataFrame, clock: str | None = None, delay: str = DEFAULT_DELAY) -> DataFrame:
+    """Threshold flags of a stream of experiment results, gathered by series and day once the day is over."""
+    flags = alert_flags(results, alert_rules).select("alert_id", "device_id", "species", "timestamp", "should_alert")
+    flag = F.when(F.col("should_alert").isNotNull(), F.struct(F.unix_micros("timestamp").alias("t"), F.col("should_alert").alias("flag")))
+    days = (with_clock(flags, clock).withWatermark("timestamp", delay)
+            .groupBy("alert_id", "device_id", "species", F.window("timestamp", "1 day")).agg(F.collect_list(flag).alias("flags")))
+    return days.select("alert_id", "device_id", "species", "flags").filter(F.size("flags") > 0)
+
+
+def alert_flips(days: DataFrame) -> DataFrame:
+    """Alert events: one row each time a series' threshold flag flips, the held flag starting off.
+
+    ``days`` is a stream of what :func:`flags_by_day` has stored, read in whole
+    batches like the hours of :func:`rolling_no2`."""
+    out = days.groupBy("alert_id", "device_id", "species").applyInPandasWithState(
+        _flip_step, FLIP_OUTPUT, FLIP_STATE, "append", GroupStateTimeout.NoTimeout)
     return out.select("alert_id", "device_id", "species", F.timestamp_micros("_t").alias("timestamp"),
                       "should_alert")
 
