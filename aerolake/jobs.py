@@ -24,6 +24,8 @@ from aerolake.sources.tables import in_table_order, read_stream, read_table, tab
 from aerolake.streaming import jobs as streams
 
 
+# The model set that calibrated ranges and fleet reports use.
+FLEET_MODEL_SET = "fleet-2024"
 # When scheduled refreshes run unless told otherwise: the end of the stored data.
 REFRESH_TIME = dt.datetime(2024, 12, 1, tzinfo=dt.timezone.utc)
 
@@ -222,6 +224,11 @@ def recent_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fleet.recent_matrix(v3, latest_time(v3))
 
 
+def recent_hourly_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    v3 = _t(spark, tables_dir, "readings_v3")
+    return fleet.recent_hourly_matrix(v3, latest_time(v3))
+
+
 def first_last_values(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fleet.first_last_values(_t(spark, tables_dir, "readings_v4"))
 
@@ -483,6 +490,18 @@ def sweep_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     return calibration.sweep_components(_training(spark, tables_dir))
 
 
+def refit_calibration(spark: SparkSession, tables_dir: str, model_set: str = FLEET_MODEL_SET) -> DataFrame:
+    """Refit the fleet's NO₂ models on clean readings beside stations that measure NO2, and store the model table anew."""
+    station_readings = _t(spark, tables_dir, "station_readings")
+    measured = station_readings.filter("species_code = 'NO2' AND value IS NOT NULL").select("site_code").distinct()
+    training = _write_back(calibration.colocated_training_set(
+        compact_v4_readings(spark, tables_dir), station_readings,
+        _t(spark, tables_dir, "station_sites").join(measured, "site_code", "left_semi")), "training")
+    compared, models = calibration.refit_calibration(training, _t(spark, tables_dir, "calib_models"), model_set)
+    _write_back(models, "calib_models")
+    return compared
+
+
 # ---------------------------------------------------------------- streaming
 
 def _stream(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:

@@ -22,14 +22,15 @@ import sys
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from aerolake.functions.columns import haversine_m, nans_to_nulls, q, row_fingerprint
 from aerolake.operators.joins import fits_broadcast
-from aerolake.operators.models import linear_score
+from aerolake.operators.models import distinct_models, linear_score
 from aerolake.schemas import NO2_FEATURES, NO2_FILTER_COLUMNS
+from aerolake.session import checkpoints_ready
 
 TEST_SHARE = 0.2
 DEFAULT_COMPONENTS = 3
@@ -44,25 +45,44 @@ VIP_IMPORTANT = 0.9
 
 # ----------------------------------------------------------- training rows
 
-def device_positions(readings_v4: DataFrame) -> DataFrame:
-    """Mean position of each device over its distinct rows with fix = 1."""
+def hourly_channels(readings_v4: DataFrame) -> DataFrame:
+    """Hourly means of the 15 channels per device over its distinct rows, with the sums and counts of
+    the positions that have a fix (``_lat``, ``_lat_n``, ...)."""
     fp1, fp2 = row_fingerprint(readings_v4)
-    rows = (readings_v4.select("id", "timestamp", "lat", "long", "fix", fp1.alias("_f1"), fp2.alias("_f2"))
-            .dropDuplicates(["id", "timestamp", "_f1", "_f2"]))
-    rows = nans_to_nulls(rows, ["lat", "long"]).filter(F.col("fix") == 1)
-    return rows.groupBy(F.col("id").alias("device_id")).agg(F.avg("lat").alias("_dlat"), F.avg("long").alias("_dlon")) \
+    rows = (readings_v4.select(F.col("id").alias("device_id"), "timestamp", *TRAINING_CHANNELS, "lat", "long", "fix",
+                               fp1.alias("_f1"), fp2.alias("_f2"))
+            .dropDuplicates(["device_id", "timestamp", "_f1", "_f2"]))
+    rows = nans_to_nulls(rows, [*TRAINING_CHANNELS, "lat", "long"])
+    fixed = {c: f"CASE WHEN fix = 1 THEN {c} END" for c in ("lat", "long")}
+    return rows.groupBy("device_id", F.date_trunc("hour", "timestamp").alias("timestamp")).agg(
+        *[F.expr(f"avg({q(c)}) AS {q(c)}") for c in TRAINING_CHANNELS],
+        *[F.expr(f"sum({x}) AS _{c}") for c, x in fixed.items()], *[F.expr(f"count({x}) AS _{c}_n") for c, x in fixed.items()])
+
+
+def device_positions(hourly: DataFrame) -> DataFrame:
+    """Mean position of each device over its rows with fix = 1, from :func:`hourly_channels`."""
+    return hourly.groupBy("device_id").agg(
+        F.try_divide(F.sum("_lat"), F.sum("_lat_n")).alias("_dlat"), F.try_divide(F.sum("_long"), F.sum("_long_n")).alias("_dlon")) \
         .filter(F.col("_dlat").isNotNull() & F.col("_dlon").isNotNull())
 
 
-def nearest_sites(positions: DataFrame, station_sites: DataFrame) -> DataFrame:
-    """(device_id, site_code): the station nearest to each device (ties: the
-    smaller code). The station list is a small fixed dimension: it is
-    gathered into one array, size-checked, and each device scans it in a
-    single array expression, so no pair rows are materialised."""
+# Up to so many stations, each device looks at all of them.
+SCAN_SITES = 5_000
+# Grid levels, fine to coarse: level k cuts the globe into 2^k columns. At the last, every cell neighbours every other.
+GRID_LEVELS = (15, 12, 9, 6, 4, 3, 1)
+EARTH_RADIUS_M = 6_371_000.0
+
+
+def nearest_sites(positions: DataFrame, station_sites: DataFrame, scan: int = SCAN_SITES) -> DataFrame:
+    """(device_id, site_code): the station nearest to each device (ties: the smaller code).
+
+    A short list of stations is packed into one row that every device scans in
+    one expression. A longer one is searched through :func:`nearest_by_grid`.
+    """
     sites = station_sites.filter(F.col("latitude").isNotNull() & F.col("longitude").isNotNull()).select(
         "site_code", "latitude", "longitude")
-    if not fits_broadcast(sites):
-        raise ValueError("station list too large to scan per device")
+    if not fits_broadcast(sites, scan):
+        return nearest_by_grid(positions, sites)
     packed = sites.agg(F.collect_list(F.struct("site_code", "latitude", "longitude")).alias("_sites"))
     # The packed list is a single row: every device meets it through a constant key.
     j = positions.withColumn("_one", F.lit(1)).join(F.broadcast(packed.withColumn("_one", F.lit(1))), "_one")
@@ -73,6 +93,44 @@ def nearest_sites(positions: DataFrame, station_sites: DataFrame) -> DataFrame:
     return j.filter(F.size("_sites") > 0).select("device_id", best["site_code"].alias("site_code"))
 
 
+def _cell(latitude: Column, longitude: Column, level: int) -> tuple[Column, Column]:
+    size = 360 / 2 ** level
+    return F.floor((latitude + 90) / size), F.pmod(F.floor((longitude + 180) / size), F.lit(2 ** level))
+
+
+def nearest_by_grid(positions: DataFrame, sites: DataFrame) -> DataFrame:
+    """The nearest site of each device by grids of growing cells.
+
+    A device meets the sites of its own and the eight cells around it. The
+    nearest of these is final if it is nearer than any place outside them can
+    be; other devices go on to the next grid. Dense areas are settled while
+    cells are small, so few pairs are compared however many stations there are.
+    """
+    checkpoints_ready(positions.sparkSession)
+    found, left = None, positions
+    for level in GRID_LEVELS:
+        size = 360 / 2 ** level
+        row, column = _cell(F.col("latitude"), F.col("longitude"), level)
+        around = F.array_distinct(F.flatten(F.array(*[F.array(*[
+            F.struct((row + i).alias("_row"), F.pmod(column + j, F.lit(2 ** level)).alias("_column")) for j in (-1, 0, 1)]) for i in (-1, 0, 1)])))
+        spread = sites.select("site_code", "latitude", "longitude", F.inline(around))
+        own_row, own_column = _cell(F.col("_dlat"), F.col("_dlon"), level)
+        near = left.select("device_id", "_dlat", "_dlon", own_row.alias("_row"), own_column.alias("_column")).join(spread, ["_row", "_column"])
+        distance = haversine_m(F.col("_dlat"), F.col("_dlon"), F.col("latitude"), F.col("longitude"), EARTH_RADIUS_M)
+        best = near.groupBy("device_id").agg(F.min(F.struct(distance.alias("d"), "site_code")).alias("_best"))
+        # The way to the nearest meridian or parallel one cell away.
+        outside = F.least(F.lit(math.radians(size)), F.asin(F.cos(F.radians("_dlat")) * math.sin(math.radians(min(size, 90))))) * EARTH_RADIUS_M
+        judged = left.join(best, "device_id", "left").select(
+            "device_id", "_dlat", "_dlon", F.col("_best.site_code").alias("site_code"),
+            F.coalesce(F.col("_best.d") < outside, F.lit(False)).alias("_final") if level > 1 else F.lit(True).alias("_final")).checkpoint()
+        done = judged.filter("_final AND site_code IS NOT NULL").select("device_id", "site_code")
+        found = done if found is None else found.unionByName(done)
+        left = judged.filter("NOT _final").select("device_id", "_dlat", "_dlon")
+        if left.isEmpty():
+            break
+    return found
+
+
 def colocated_training_set(readings_v4: DataFrame, station_readings: DataFrame, station_sites: DataFrame,
                            test_share: float = TEST_SHARE) -> DataFrame:
     """Hourly training rows per device beside its nearest station's NO2.
@@ -81,21 +139,17 @@ def colocated_training_set(readings_v4: DataFrame, station_readings: DataFrame,
     on the hour to the station's positive NO2; y = ln(NO2). Hours with a
     null channel drop; lag_afewrk3_1 is the next hour row's afewrk3 and the
     last row drops; the last ceil(share * n) rows of a device are 'test'.
-    A device's training rows are hourly, so ordering them per device is a
-    window over at most a few thousand rows a year.
+    The hourly means are stored once, for the devices' positions come from
+    them too. A device's training rows are hourly, so ordering them per device
+    is a window over at most a few thousand rows a year.
     """
-    pairs = nearest_sites(device_positions(readings_v4), station_sites)
-    fp1, fp2 = row_fingerprint(readings_v4)
-    rows = (readings_v4.select(F.col("id").alias("device_id"), "timestamp", *TRAINING_CHANNELS,
-                               fp1.alias("_f1"), fp2.alias("_f2"))
-            .dropDuplicates(["device_id", "timestamp", "_f1", "_f2"]))
-    rows = nans_to_nulls(rows, TRAINING_CHANNELS)
-    hourly = rows.groupBy("device_id", F.date_trunc("hour", "timestamp").alias("timestamp")).agg(
-        *[F.expr(f"avg({q(c)}) AS {q(c)}") for c in TRAINING_CHANNELS])
+    checkpoints_ready(readings_v4.sparkSession)
+    hourly = hourly_channels(readings_v4).checkpoint()
+    pairs = nearest_sites(device_positions(hourly), station_sites)
     no2 = (station_readings.filter((F.col("species_code") == "NO2"))
            .dropDuplicates(["site_code", "species_code", "timestamp"])
            .filter(F.col("value") > 0).select("site_code", "timestamp", F.log("value").alias("y")))
-    joined = hourly.join(pairs, "device_id").join(no2, ["site_code", "timestamp"])
+    joined = hourly.select("device_id", "timestamp", *TRAINING_CHANNELS).join(pairs, "device_id").join(no2, ["site_code", "timestamp"])
     complete = F.expr(" AND ".join(f"{q(c)} IS NOT NULL" for c in TRAINING_CHANNELS))
     joined = joined.filter(complete)
     w = Window.partitionBy("device_id").orderBy("timestamp")
@@ -273,6 +327,40 @@ def score_models(training: DataFrame, models: DataFrame) -> DataFrame:
         .alias("p")).drop("features", "coefficients", "intercept")
 
 
+# A device with this many train rows or fewer keeps its stored model.
+FEW_TRAIN_ROWS = 16
+
+
+def refit_calibration(training: DataFrame, calib_models: DataFrame, model_set: str) -> tuple[DataFrame, DataFrame]:
+    """Fit every device's NO₂ model anew and keep whichever errs less on the held-out hours.
+
+    Returns the comparison (device_id, site_code, n_train, n_test, stored_rmse,
+    new_rmse on the log scale, replaced) and the whole model table with the
+    replaced models in it, one row per set, device and species. A stored model
+    of another scale, or a device with few train rows, is left as it is. A stored
+    model that can't score the held-out hours, for want of a feature, is replaced.
+    """
+    stored = distinct_models(calib_models)
+    own = stored.filter((F.col("model_set") == model_set) & (F.col("species") == "NO2"))
+    fitted = fit_pls_models(training, model_set)
+    held_out = training.filter("split = 'test'")
+
+    def errors(models: DataFrame, name: str) -> DataFrame:
+        return score_models(held_out, models).groupBy("device_id").agg(F.sqrt(F.avg(F.pow(F.col("p") - F.col("y"), 2))).alias(name))
+
+    sizes = training.groupBy("device_id").agg(F.first("site_code").alias("site_code"), F.count_if(F.col("split") == "train").alias("n_train"),
+                                              F.count_if(F.col("split") == "test").alias("n_test")).filter(F.col("n_train") > FEW_TRAIN_ROWS)
+    compared = (sizes.join(own.filter(~F.col("log_target")).select("device_id"), "device_id", "left_anti")
+                .join(errors(fitted, "new_rmse"), "device_id").join(errors(own, "stored_rmse"), "device_id", "left")
+                .select("device_id", "site_code", "n_train", "n_test", "stored_rmse", "new_rmse",
+                        (F.col("stored_rmse").isNull() | (F.col("new_rmse") < F.col("stored_rmse"))).alias("replaced")))
+    checkpoints_ready(training.sparkSession)
+    compared = compared.checkpoint()
+    better = fitted.join(compared.filter("replaced").select("device_id"), "device_id", "left_semi")
+    kept = stored.join(better.select("model_set", "device_id", "species"), ["model_set", "device_id", "species"], "left_anti")
+    return compared, kept.unionByName(better.select(*kept.columns))
+
+
 # The per-group steps above run in executor Python processes, which need not
 # have this package installed: ship this module's code with the tasks.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

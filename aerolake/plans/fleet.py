@@ -69,10 +69,14 @@ def device_liveness(readings_v3: DataFrame, readings_v4: DataFrame, now,
 
 def latest_per_device(readings_v4: DataFrame) -> DataFrame:
     """The whole newest row of each v4 device (any one of rows tied on time).
-    One grouped ``max_by`` with map-side partial aggregation."""
-    cols = readings_v4.columns
-    newest = F.max_by(F.struct(*[F.col(f"`{c}`") for c in cols]), F.col("timestamp"))
-    return readings_v4.groupBy("id").agg(newest.alias("_row")).select(*[F.col("_row")[c].alias(c) for c in cols])
+
+    The newest times come from a hash aggregate over two columns; whole rows
+    are read only to pick those that have them, so the table is never sorted.
+    """
+    newest = readings_v4.groupBy("id").agg(F.max("timestamp").alias("timestamp"))
+    rows = readings_v4.join(bounded_broadcast(newest), ["id", "timestamp"], "left_semi")
+    one = rows.groupBy("id").agg(F.any_value(F.struct(*[F.col(f"`{c}`") for c in rows.columns])).alias("_row"))
+    return one.select(*[F.col("_row")[c].alias(c) for c in readings_v4.columns])
 
 
 def latest_readings(readings_v3: DataFrame, n: int = 10) -> DataFrame:
@@ -116,28 +120,42 @@ def recent_matrix(readings_v3: DataFrame, now, span_seconds: int = 86400) -> Dat
         "id", "timestamp", F.coalesce("_v", F.lit(0.0)).alias("value"))
 
 
+def recent_hourly_matrix(readings_v3: DataFrame, now, hours: int = 24) -> DataFrame:
+    """Device by hour matrix of the last hours' ``m_no2`` in long form: id, hour, n_rows and value.
+
+    Every device seen in the window has a row for each UTC hour that the
+    window touches, with the hour's mean, or null where it has no value. So
+    the matrix grows with the devices only, however often they report.
+    """
+    window = recent_readings(readings_v3, now, hours * 3600)
+    hour = F.date_trunc("hour", "timestamp")
+    means = window.groupBy("id", hour.alias("hour")).agg(F.count(F.lit(1)).alias("n_rows"), F.avg(F.nanvl("m_no2", F.lit(None).cast("double"))).alias("value"))
+    until = F.date_trunc("hour", F.lit(now).cast("timestamp"))
+    grid = means.groupBy("id").agg(F.greatest(F.max("hour"), until).alias("_last")).select(
+        "id", F.explode(F.sequence(until - F.make_dt_interval(F.lit(0), F.lit(hours)), F.col("_last"), F.expr("INTERVAL 1 HOUR"))).alias("hour"))
+    return grid.join(means, ["id", "hour"], "left").select("id", "hour", F.coalesce("n_rows", F.lit(0)).cast("bigint").alias("n_rows"), "value")
+
+
 DEFAULT_FIRST_LAST_COLUMNS = ["afewrk3", "pm110a", "lat", "long"]
 
 
 def first_last_values(readings_v4: DataFrame, columns=None) -> DataFrame:
     """First and last non-null value of each chosen column per device, by time.
 
-    One wide aggregation (``min_by``/``max_by`` ordered by the time of
-    non-null values only) over the rows, then an unpivot of the small result.
+    Two hash aggregates: the first and last time of each column's values, then
+    the values at those times. Both keep only numbers and times, so the table
+    is never sorted. Of rows tied on a time, the largest value counts.
     """
     columns = list(columns or DEFAULT_FIRST_LAST_COLUMNS)
-    aggs = []
-    for c in columns:
-        v = F.nanvl(F.col(f"`{c}`").cast("double"), F.lit(None).cast("double"))
-        when_valid = F.when(v.isNotNull(), F.col("timestamp"))
-        pair = F.struct(F.col("timestamp").alias("t"), v.alias("v"))
-        aggs += [F.min_by(pair, when_valid).alias(f"_first_{c}"), F.max_by(pair, when_valid).alias(f"_last_{c}")]
-    wide = readings_v4.groupBy("id").agg(*aggs)
-    per_col = F.array(*[F.struct(F.lit(c).alias("column"), F.col(f"_first_{c}").alias("f"),
-                                 F.col(f"_last_{c}").alias("l")) for c in columns])
-    return wide.select("id", F.inline(per_col)).select(
-        "id", "column", F.col("f.t").alias("first_timestamp"), F.col("f.v").alias("first_value"),
-        F.col("l.t").alias("last_timestamp"), F.col("l.v").alias("last_value"))
+    values = {c: F.nanvl(F.col(f"`{c}`").cast("double"), F.lit(None).cast("double")) for c in columns}
+    rows = readings_v4.select("id", "timestamp", *[v.alias(f"_{i}") for i, v in enumerate(values.values())])
+    valued = [F.when(F.col(f"_{i}").isNotNull(), F.col("timestamp")) for i in range(len(columns))]
+    times = rows.groupBy("id").agg(*[F.min(t).alias(f"_ft{i}") for i, t in enumerate(valued)], *[F.max(t).alias(f"_lt{i}") for i, t in enumerate(valued)])
+    at_ends = rows.join(bounded_broadcast(times), "id").groupBy("id").agg(*[
+        F.max(F.when(F.col("timestamp") == F.col(f"_{end}t{i}"), F.col(f"_{i}"))).alias(f"_{end}v{i}") for i in range(len(columns)) for end in "fl"])
+    per_column = F.array(*[F.struct(F.lit(c).alias("column"), F.col(f"_ft{i}").alias("first_timestamp"), F.col(f"_fv{i}").alias("first_value"),
+                                    F.col(f"_lt{i}").alias("last_timestamp"), F.col(f"_lv{i}").alias("last_value")) for i, c in enumerate(columns)])
+    return times.join(at_ends, "id").select("id", F.inline(per_column))
 
 
 def duplicate_readings_report(readings_v3: DataFrame, readings_v4: DataFrame) -> DataFrame:
