@@ -12,9 +12,12 @@ of the session's shared checkpoint directory and return what they wrote.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from aerolake.plans import (calibration, experiments, feeds, fleet, ingest, loaders, quality_reports, result_store,
                             results, v3_live, weather)
@@ -280,34 +283,77 @@ def snap_to_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------------- ingest
 
-def _ingest(spark: SparkSession, tables_dir: str, fmt: ingest.PostFormat, stored_name: str | None,
-            table_name: str) -> DataFrame:
-    """Parse and judge the posts once and store them split by verdict (the
+def _ingest(posts: DataFrame, fmt: ingest.PostFormat, stored: DataFrame | None, judged_path: str, table: str) -> DataFrame:
+    """Parse and judge the posts once and store them under ``judged_path``, split by verdict (the
     quarantine keeps the reasons); then append the accepted readings, in the
-    readings table's columns, to ``<table_name>`` beside them. Returns the
-    accepted rows with their request ids."""
-    posts = _t(spark, tables_dir, "form_posts")
-    stored = _t(spark, tables_dir, stored_name) if stored_name else None
+    readings table's columns, to the table at ``table``. Returns the accepted
+    rows with their request ids."""
+    spark = posts.sparkSession
     judged = ingest.judge_posts(ingest.parse_posts(posts, fmt), stored)
-    out = shared_dir(spark, f"ingest-{table_name}")
     verdict = F.when(F.size("reasons") == 0, "accepted").otherwise("rejected")
-    judged.withColumn("verdict", verdict).write.mode("errorifexists").partitionBy("verdict").parquet(f"{out}/posts")
-    accepted = spark.read.parquet(f"{out}/posts").filter(F.col("verdict") == "accepted").select(
-        "request_id", "id", "timestamp", *fmt.value_cols)
-    accepted.drop("request_id").write.mode("append").parquet(f"{out}/{table_name}")
+    judged.withColumn("verdict", verdict).write.mode("errorifexists").partitionBy("verdict").parquet(judged_path)
+    accepted = spark.read.schema(T.StructType([*judged.schema, T.StructField("verdict", T.StringType())])).parquet(judged_path).filter(
+        F.col("verdict") == "accepted").select("request_id", "id", "timestamp", *fmt.value_cols)
+    accepted.drop("request_id").write.mode("append").parquet(table)
     return accepted
 
 
+def _ingest_table(spark: SparkSession, tables_dir: str, fmt: ingest.PostFormat, name: str, stored: bool = True) -> DataFrame:
+    out = shared_dir(spark, f"ingest-{name}")
+    return _ingest(_t(spark, tables_dir, "form_posts"), fmt, _t(spark, tables_dir, name) if stored else None, f"{out}/posts", f"{out}/{name}")
+
+
 def ingest_v4_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _ingest(spark, tables_dir, ingest.V4_FORMAT, "readings_v4", "readings_v4")
+    return _ingest_table(spark, tables_dir, ingest.V4_FORMAT, "readings_v4")
 
 
 def ingest_v3_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _ingest(spark, tables_dir, ingest.V3_FORMAT, "readings_v3", "readings_v3")
+    return _ingest_table(spark, tables_dir, ingest.V3_FORMAT, "readings_v3")
 
 
 def ingest_v1_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _ingest(spark, tables_dir, ingest.V1_FORMAT, None, "readings_v1")
+    return _ingest_table(spark, tables_dir, ingest.V1_FORMAT, "readings_v1", stored=False)
+
+
+def refresh_after_ingest(spark: SparkSession, tables_dir: str, state: str | None = None, now=REFRESH_TIME) -> DataFrame:
+    """The whole scheduled run: new posts and fetched documents in, then results and alerts of the updated tables.
+
+    ``state`` is the folder that keeps what runs add; by default a new one.
+    Readings tables only grow, so a run appends the accepted readings to
+    ``{state}/readings_v4`` and ``readings_v3``, and a table is its stored
+    files together with these. A later run with the same state takes no post
+    twice. Each run writes the station and weather tables, the judged posts with
+    reasons, and the alert rules under ``{state}/runs``; results per range and their
+    manifest lie in ``{state}/results`` and ``{state}/manifests``.
+    Returns every experiment's results.
+    """
+    state = state or shared_dir(spark, "refresh")
+    run, posts, docs = f"{state}/runs/{uuid.uuid4().hex}", _t(spark, tables_dir, "form_posts"), _t(spark, tables_dir, "feed_docs")
+    tables = _fleet(spark, tables_dir)
+
+    def grown(name: str, fmt: ingest.PostFormat) -> DataFrame:
+        added, stored = f"{state}/{name}", getattr(tables, name)
+        columns = stored.select("id", "timestamp", *fmt.value_cols)
+        columns.limit(0).write.mode("ignore").parquet(added)
+        every = stored.unionByName(spark.read.schema(columns.schema).parquet(added), allowMissingColumns=True)
+        _ingest(posts, fmt, every, f"{run}/posts-{name}", added)
+        return stored.unionByName(spark.read.schema(columns.schema).parquet(added), allowMissingColumns=True)
+
+    def written(df: DataFrame, name: str) -> DataFrame:
+        df.write.parquet(f"{run}/{name}")
+        return spark.read.parquet(f"{run}/{name}")
+
+    _ingest(posts, ingest.V1_FORMAT, None, f"{run}/posts-readings_v1", f"{run}/readings_v1")
+    updated = replace(tables, readings_v4=grown("readings_v4", ingest.V4_FORMAT), readings_v3=grown("readings_v3", ingest.V3_FORMAT),
+                      station_sites=written(feeds.import_station_sites(docs, tables.station_sites), "station_sites"),
+                      station_readings=written(feeds.import_station_readings(docs, tables.station_readings), "station_readings"))
+    written(feeds.import_weather_sites(docs), "weather_sites")
+    written(feeds.weather_observations(docs), "weather_observations")
+    ranges = _ranges(spark, tables_dir)
+    result_store.refresh_all_results(updated, ranges, now, state)
+    found = written(experiments.by_experiment(result_store.read_results(spark, state), ranges), "experiment_results")
+    results.refresh_alerts(_t(spark, tables_dir, "alert_rules"), found, now, f"{run}/alerts")
+    return found
 
 
 def quarantine_bad_posts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -102,19 +102,23 @@ def concrete_results(tables: FleetTables, ranges: DataFrame, small: bool | None
     return reduce(DataFrame.unionByName, parts)
 
 
-def experiment_results(tables: FleetTables, ranges: DataFrame) -> DataFrame:
-    """Union of every experiment's range outputs, proxies expanded, no dedupe.
+def by_experiment(rows: DataFrame, ranges: DataFrame) -> DataFrame:
+    """Range results tagged with every experiment that reaches their range, directly or through proxies.
 
-    Each concrete range is computed once; a range reached from a root by two
-    paths appears twice under that root. The expansion has one row per
-    (root, path, range) and is broadcast when it is small itself.
+    A range reached from a root by two paths appears twice under that root.
+    The expansion has one row per (root, path, range) and is broadcast when it
+    is small itself.
     """
     expansion = bounded_broadcast(expand_proxy_ranges(ranges).select(
         F.col("root_experiment_id").alias("experiment_id"), "range_id"))
-    rows = concrete_results(tables, ranges)
     return rows.join(expansion, "range_id").select("experiment_id", "range_id", *RESULT_COLUMNS)
 
 
+def experiment_results(tables: FleetTables, ranges: DataFrame) -> DataFrame:
+    """Union of every experiment's range outputs, proxies expanded, no dedupe. Each concrete range is computed once."""
+    return by_experiment(concrete_results(tables, ranges), ranges)
+
+
 def experiment_summary(results: DataFrame, ranges: DataFrame) -> DataFrame:
     """Per experiment: first and last result time, sorted distinct devices and species."""
     exps = ranges.select("experiment_id").distinct()

@@ -131,3 +131,9 @@ def refresh_changed_results(tables: FleetTables, ranges: DataFrame, manifest: Da
     return write_manifest(store, judged.join(counts, "range_id", "left").select(
         "range_id", "source_rows", "refreshed", F.when(new, F.coalesce("n_rows", F.lit(0))).alias("n_rows"),
         F.when(new, F.lit(now).cast("timestamp")).otherwise(F.col("_at")).alias("updated_at")), now)
+
+
+def refresh_all_results(tables: FleetTables, ranges: DataFrame, now, store: str) -> DataFrame:
+    """Compute and store the results of all ranges anew; returns the new manifest, as :func:`refresh_changed_results` does."""
+    nothing = ranges.sparkSession.createDataFrame([], "range_id bigint, source_rows bigint, updated_at timestamp")
+    return refresh_changed_results(tables, ranges, nothing, now, store)
