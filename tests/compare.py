@@ -88,7 +88,7 @@ def _close(a, b, rel=1e-6, abs_=1e-9):
 
 
 def assert_same(spark_df, con, sql: str, rel: float = 1e-6, ignore=()):
-    """Spark rows and SQL rows must be equal as multisets (floats within ``rel``)."""
+    """Spark rows and SQL rows must be equal as multisets (floats within ``rel``), and there must be some."""
     got = spark_df.toPandas()
     want = con.execute(sql).df()
     cols = [c for c in got.columns if c not in ignore]
@@ -97,6 +97,7 @@ def assert_same(spark_df, con, sql: str, rel: float = 1e-6, ignore=()):
     g = sorted(_rows(got, cols), key=lambda r: [str(x) for x in r])
     w = sorted(_rows(want, cols), key=lambda r: [str(x) for x in r])
     assert len(g) == len(w), f"row count: spark {len(g)} vs sql {len(w)}"
+    assert w, "neither side has rows, so nothing was compared"
     # Rows are matched after sorting on their text form; floats that differ in
     # the last digits still sort together at 9 significant digits.
     bad = [(a, b) for a, b in zip(g, w) if not _close(a, b, rel)]

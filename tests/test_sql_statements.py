@@ -1,5 +1,6 @@
 """Jobs compared with DuckDB statements of what they return, on the sf0.01
-tables and on the small tables with nulls, repeats and repeated keys."""
+tables and on the small tables with nulls, repeats and repeated keys. Where
+these give a job no rows, on the latter with a few more ranges and models."""
 
 import pytest
 
@@ -9,6 +10,15 @@ from aerolake.sqlfiles import read_sql
 
 from compare import assert_same, duck
 
+# Jobs that return nothing on the stored tables.
+NEED_MORE = {"hourly_v4", "demo_raw_v3", "station_series", "active_calibrated_devices", "calibrate_linear_v3", "uncalibrated_ranges",
+             "sites_within_radius"}
+
+
+def on_scales(pairs):
+    return [(job, statement, scale) for job, statement in pairs for scale in (["more"] if job in NEED_MORE else ["sf0.01", "odd"])]
+
+
 # (job, statement) pairs.
 STATEMENTS = [
     ("hourly_v3", "hourly_v3_series"),
@@ -35,18 +45,16 @@ STATEMENTS = [
 ]
 
 
-@pytest.mark.parametrize("job,statement", STATEMENTS)
-@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+@pytest.mark.parametrize("job,statement,scale", on_scales(STATEMENTS))
 def test_job_matches_statement(spark, tables, job, statement, scale):
     folder = tables(scale)
     assert_same(getattr(jobs, job)(spark, folder), duck(folder), read_sql("aerolake.plans", statement))
 
 
-@pytest.mark.parametrize("job,statement", [("hourly_v4", "HOURLY_V4_SERIES_SQL"),
-                                           ("hourly_v4_filtered", "HOURLY_V4_FILTERED_SERIES_SQL"),
-                                           ("hourly_v4_calibrated", "HOURLY_V4_CALIBRATED_SERIES_SQL"),
-                                           ("outlier_report", "OUTLIER_REPORT_SQL")])
-@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+@pytest.mark.parametrize("job,statement,scale", on_scales([("hourly_v4", "HOURLY_V4_SERIES_SQL"),
+                                                           ("hourly_v4_filtered", "HOURLY_V4_FILTERED_SERIES_SQL"),
+                                                           ("hourly_v4_calibrated", "HOURLY_V4_CALIBRATED_SERIES_SQL"),
+                                                           ("outlier_report", "OUTLIER_REPORT_SQL")]))
 def test_v4_series_match_dense_grid_statements(spark, tables, job, statement, scale):
     folder = tables(scale)
     assert_same(getattr(jobs, job)(spark, folder), duck(folder), getattr(hourly_v4_statements, statement))
@@ -58,21 +66,20 @@ def test_series_catalog_matches_statement(spark, tables, scale):
     assert_same(jobs.series_catalog(spark, folder), duck(folder), experiment_statements.SERIES_CATALOG_SQL)
 
 
-@pytest.mark.parametrize("job,statement", [("import_station_sites", "IMPORT_STATION_SITES_SQL"),
-                                           ("import_weather_sites", "IMPORT_WEATHER_SITES_SQL"),
-                                           ("weather_long", "WEATHER_LONG_SQL"),
-                                           ("weather_wide", "WEATHER_WIDE_SQL"),
-                                           ("weather_sites_with_data", "WEATHER_SITES_WITH_DATA_SQL"),
-                                           ("weather_hourly_wind", "WEATHER_HOURLY_WIND_SQL"),
-                                           ("wind_rose", "WIND_ROSE_SQL"),
-                                           ("sites_within_radius", "SITES_WITHIN_RADIUS_SQL")])
-@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+@pytest.mark.parametrize("job,statement,scale", on_scales([("import_station_sites", "IMPORT_STATION_SITES_SQL"),
+                                                           ("import_weather_sites", "IMPORT_WEATHER_SITES_SQL"),
+                                                           ("weather_long", "WEATHER_LONG_SQL"),
+                                                           ("weather_wide", "WEATHER_WIDE_SQL"),
+                                                           ("weather_sites_with_data", "WEATHER_SITES_WITH_DATA_SQL"),
+                                                           ("weather_hourly_wind", "WEATHER_HOURLY_WIND_SQL"),
+                                                           ("wind_rose", "WIND_ROSE_SQL"),
+                                                           ("sites_within_radius", "SITES_WITHIN_RADIUS_SQL")]))
 def test_site_imports_match_statements(spark, tables, job, statement, scale):
     folder = tables(scale)
     assert_same(getattr(jobs, job)(spark, folder), duck(folder), getattr(feed_statements, statement))
 
 
-@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+@pytest.mark.parametrize("scale", ["more"])
 def test_rolling_mean_matches_statement(spark, tables, scale):
     folder = tables(scale)
     assert_same(jobs.rolling_mean_no2(spark, folder), duck(folder), v3_statements.ROLLING_MEAN_NO2_SQL)
