@@ -22,7 +22,7 @@ from pyspark.sql import types as T
 from aerolake.plans import (calibration, experiments, feeds, fleet, ingest, loaders, quality_reports, result_store,
                             results, v3_live, weather)
 from aerolake.session import shared_dir
-from aerolake.sources.ranges import PRECOMPUTED_LOADER, parse_ranges
+from aerolake.sources.ranges import CALIBRATED_V4_LOADERS, PRECOMPUTED_LOADER, parse_ranges
 from aerolake.sources.tables import in_table_order, read_stream, read_table, table_path
 from aerolake.streaming import jobs as streams
 
@@ -487,7 +487,7 @@ def wind_rose(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _rose_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Results beside the wind of the site with the most observations, over the
     week before the end of its observations."""
-    wind = weather.decode_wind(_weather_long(spark, tables_dir))
+    wind = _write_back(weather.decode_wind(_weather_long(spark, tables_dir)), "wind")
     site = wind.groupBy("site_id").count().orderBy(F.col("count").desc(), "site_id").first()
     if site is None:
         return weather.join_weather_pollution(_results(spark, tables_dir), wind, "1970-01-01", -1)
@@ -536,18 +536,34 @@ def sweep_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     return calibration.sweep_components(_training(spark, tables_dir))
 
 
+def _no2_sites(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Station sites with any stored NO2 value."""
+    measured = _t(spark, tables_dir, "station_readings").filter("species_code = 'NO2' AND value IS NOT NULL").select("site_code").distinct()
+    return _t(spark, tables_dir, "station_sites").join(measured, "site_code", "left_semi")
+
+
 def refit_calibration(spark: SparkSession, tables_dir: str, model_set: str = FLEET_MODEL_SET) -> DataFrame:
     """Refit the fleet's NO₂ models on clean readings beside stations that measure NO2, and store the model table anew."""
-    station_readings = _t(spark, tables_dir, "station_readings")
-    measured = station_readings.filter("species_code = 'NO2' AND value IS NOT NULL").select("site_code").distinct()
     training = _write_back(calibration.colocated_training_set(
-        compact_v4_readings(spark, tables_dir), station_readings,
-        _t(spark, tables_dir, "station_sites").join(measured, "site_code", "left_semi")), "training")
+        compact_v4_readings(spark, tables_dir), _t(spark, tables_dir, "station_readings"), _no2_sites(spark, tables_dir)), "training")
     compared, models = calibration.refit_calibration(training, _t(spark, tables_dir, "calib_models"), model_set)
     _write_back(models, "calib_models")
     return compared
 
 
+def calibration_drift(spark: SparkSession, tables_dir: str, model_set: str = FLEET_MODEL_SET) -> DataFrame:
+    """Weekly error of the fleet's stored NO₂ models against the nearest stations that measure NO2."""
+    readings, models = compact_v4_readings(spark, tables_dir), _t(spark, tables_dir, "calib_models")
+    args = F.to_json(F.struct(F.struct(F.lit(model_set).alias("no2_models")).alias("kwargs")))
+    whole = parse_ranges(models.filter((F.col("model_set") == model_set) & (F.col("species") == "NO2")).select("device_id").distinct().select(
+        F.col("device_id").alias("range_id"), F.lit(0).alias("experiment_id"), "device_id", F.lit(None).cast("timestamp").alias("start_timestamp"),
+        F.lit(None).cast("timestamp").alias("end_timestamp"), F.lit(CALIBRATED_V4_LOADERS[0]).alias("loader"), args.alias("loader_args"), F.lit("NO2").alias("species")))
+    predictions = loaders.hourly_v4_calibrated(readings.drop("day"), whole, models).filter(F.col("species") == loaders.NO2_SPECIES).select(
+        F.col("range_id").cast("int").alias("device_id"), "timestamp", F.col("value").alias("predicted"))
+    pairs = calibration.nearest_sites(calibration.device_positions(calibration.hourly_channels(readings)), _no2_sites(spark, tables_dir))
+    return calibration.calibration_drift(predictions, pairs, _t(spark, tables_dir, "station_readings"))
+
+
 # ---------------------------------------------------------------- streaming
 
 def _stream(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:

@@ -361,6 +361,25 @@ def refit_calibration(training: DataFrame, calib_models: DataFrame, model_set: s
     return compared, kept.unionByName(better.select(*kept.columns))
 
 
+def calibration_drift(predictions: DataFrame, pairs: DataFrame, station_readings: DataFrame) -> DataFrame:
+    """Per device and week, the error of its hourly NO₂ predictions (device_id, timestamp, predicted) against
+    the NO2 of the station it is paired with (device_id, site_code).
+
+    Only hours with a prediction and a positive station value count. A model
+    whose error exceeds the spread of the station's own values needs refitting.
+    """
+    no2 = (station_readings.filter((F.col("species_code") == "NO2") & (F.col("value") > 0) & ~F.isnan("value"))
+           .dropDuplicates(["site_code", "timestamp"]).select("site_code", "timestamp", F.col("value").alias("_station")))
+    error = F.col("predicted") - F.col("_station")
+    weeks = (predictions.filter(F.col("predicted").isNotNull()).join(pairs, "device_id").join(no2, ["site_code", "timestamp"])
+             .groupBy("device_id", F.to_date(F.date_trunc("week", "timestamp")).alias("week"), "site_code")
+             .agg(F.count(F.lit(1)).alias("n_hours"), F.avg(error).alias("bias"), F.sqrt(F.avg(error * error)).alias("rmse"),
+                  F.var_pop("_station").alias("_spread"), (F.min("_station") < F.max("_station")).alias("_varies")))
+    r2 = F.when(F.col("_varies"), 1 - F.col("rmse") * F.col("rmse") / F.col("_spread"))
+    return weeks.select("device_id", "week", "site_code", "n_hours", "bias", "rmse", r2.alias("r2"),
+                        F.coalesce(r2 < 0, F.lit(False)).alias("needs_refit"))
+
+
 # The per-group steps above run in executor Python processes, which need not
 # have this package installed: ship this module's code with the tasks.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

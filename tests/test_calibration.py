@@ -88,6 +88,20 @@ def test_refit_keeps_the_better_model(spark):
         ("fleet", 1, "NO2"), ("fleet", 3, "NO2")}
 
 
+def test_drift_by_week(spark):
+    """2024-05-06 is a Monday. Device 1 is always 2 too high; device 2's station never changes; hours without a positive value don't count."""
+    def at(day, hour):
+        return dt.datetime(2024, 5, day, hour, tzinfo=dt.timezone.utc)
+
+    predictions = [(1, at(5, 23), 12.0), (1, at(6, 0), 22.0), (1, at(6, 1), 32.0), (1, at(6, 2), None), (1, at(6, 3), 9.0), (2, at(7, 0), 50.0), (2, at(7, 1), 52.0), (3, at(7, 0), 1.0)]
+    values = [("A", at(5, 23), 10.0), ("A", at(6, 0), 20.0), ("A", at(6, 1), 30.0), ("A", at(6, 2), 30.0), ("A", at(6, 3), -1.0), ("B", at(7, 0), 51.0), ("B", at(7, 1), 51.0)]
+    found = calibration.calibration_drift(
+        spark.createDataFrame(predictions, "device_id int, timestamp timestamp, predicted double"), spark.createDataFrame([(1, "A"), (2, "B")], "device_id int, site_code string"),
+        spark.createDataFrame([(s, "NO2", t, v) for s, t, v in values], "site_code string, species_code string, timestamp timestamp, value double")).collect()
+    assert sorted((r.device_id, r.week.isoformat(), r.site_code, r.n_hours, r.bias, r.rmse, r.r2 and round(r.r2, 9), r.needs_refit) for r in found) == [
+        (1, "2024-04-29", "A", 1, 2.0, 2.0, None, False), (1, "2024-05-06", "A", 2, 2.0, 2.0, 0.84, False), (2, "2024-05-06", "B", 2, 0.0, 1.0, None, False)]
+
+
 def test_newest_rows_are_found_without_sorting_the_table(spark, tables):
     """Rows may only be sorted once a join has cut them down to those of the newest times."""
     v4 = spark.read.parquet(f"{tables('odd')}/readings_v4.parquet")
