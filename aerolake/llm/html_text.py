@@ -33,6 +33,10 @@ _AROUND_NAMES = set("ad ads advert advertisement adverts banner breadcrumb bread
                     "cookie cookies disqus footer form header login masthead menu modal nav navbar navigation newsletter notice "
                     "popup promo promotion related replies search share sharing sidebar signup social sponsor sponsored "
                     "subscribe toolbar widget".split())
+#: Words that names of parts of a page's layout are made of, besides those above. Inside an article, a name with
+#: any other word, such as "related-work", is a heading of the article's own.
+_LAYOUT_NAMES = set("area bar block body bottom box button buttons column container content group icon icons inner item items left link "
+                    "links list main middle module outer page panel post posts right row section site slot thread top unit wrap wrapper".split())
 #: Class names that tell what an element holds or lacks, and those of an article's own header.
 _NOT_AROUND = re.compile(r"(?<![\w-])(?:[a-z]+[-_]+)*?(?:has|with|no|without)[-_][\w-]+"
                          r"|(?<![a-z])(?:article|content|entry|post|story)[-_]+header(?![a-z])")
@@ -82,8 +86,11 @@ def _marks(tag: str, attributes: str, in_article: bool) -> bool:
     if tag in _AROUND_TAGS or tag == "header" and not in_article:
         return True
     names = " ".join("".join(m) for m in _NAMES.findall(attributes)) if attributes else ""
-    words = set(re.split(r"[^a-z]+", _NOT_AROUND.sub(" ", names.lower())))
-    return tag not in ("html", "body") and not _AROUND_NAMES.isdisjoint(words - {"header"} if in_article else words)
+    names = _NOT_AROUND.sub(" ", names.lower())
+    if in_article:
+        parts = [{word for word in re.split(r"[^a-z]+", name) if len(word) > 1} for name in names.split()]
+        return any(not _AROUND_NAMES.isdisjoint(p - {"header"}) and p <= _AROUND_NAMES | _LAYOUT_NAMES for p in parts)
+    return tag not in ("html", "body") and not _AROUND_NAMES.isdisjoint(re.split(r"[^a-z]+", names))
 
 
 def _blocks(html: str) -> tuple[list[_Block], list[_Mark]]:

@@ -284,6 +284,21 @@ def test_articles_inside_marked_wrappers_are_kept(start, end):
         assert html_text.main_text(page, html_text.train()) == "\n".join([title, *body])
 
 
+def test_sections_named_for_their_subject_are_kept():
+    """Class names of an article's own sections may hold words that elsewhere mark adverts or menus. The page is made up."""
+    sections = {'class="related-work"': prose(40), 'class="social-history wide"': prose(40), 'id="form-and-function"': prose(40)}
+    around = {'class="related-posts"': prose(12), 'class="ad-slot-3"': prose(30), 'id="comment-list"': prose(50), "class='share'": "Share this"}
+    parts = [f"<section {name}><p>{text}</p></section>" for name, text in (sections | around).items()]
+    page = f"<body><nav><a href=/>Home</a></nav><article><h1>A title</h1><p>{PASSAGE}</p>{''.join(parts)}</article></body>"
+    assert html_text.main_text(page, html_text.train()) == "\n".join(["A title", PASSAGE, *sections.values()])
+
+
+def test_no_and_repeated_pages(spark):
+    pages = spark.createDataFrame([(1, "u", "<p>" + PASSAGE)] * 2 + [(None, None, "<p>" + PASSAGE)], "page_id long, url string, html string")
+    assert sorted((r.page_id or 0, r.text) for r in html_text.extract(pages).collect()) == [(0, PASSAGE), (1, PASSAGE), (1, PASSAGE)]
+    assert html_text.extract(pages.limit(0)).count() == 0
+
+
 def test_toxicity_is_learned_from_document_labels(spark, docs, none):
     bad = [prose(30) + ". " + ("You vile gorf! " if i % 3 == 0 else "") + prose(30) + "." for i in range(400)]
     table = spark.createDataFrame([(i, t, None, None) for i, t in enumerate(bad)], SCHEMA)
