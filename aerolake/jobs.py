@@ -19,8 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from aerolake.plans import (calibration, experiments, feeds, fleet, ingest, loaders, quality_reports, result_store,
-                            results, v3_live, weather)
+from aerolake.plans import (calibration, experiments, feeds, fleet, fleet_maps, ingest, loaders, quality_reports,
+                            result_store, results, v3_live, weather)
 from aerolake.session import shared_dir
 from aerolake.sources.ranges import CALIBRATED_V4_LOADERS, PRECOMPUTED_LOADER, parse_ranges
 from aerolake.sources.tables import in_table_order, read_stream, read_table, table_path
@@ -179,6 +179,10 @@ def to_local_time(spark: SparkSession, tables_dir: str) -> DataFrame:
     return results.to_local_time(_results(spark, tables_dir))
 
 
+def typical_week(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return fleet_maps.typical_week(experiments.experiment_results(_fleet(spark, tables_dir), _ranges(spark, tables_dir)))
+
+
 def _snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Map snapshot of NO₂ at the newest hour with a calibrated NO₂ result."""
     res = _results(spark, tables_dir)
@@ -551,19 +555,35 @@ def refit_calibration(spark: SparkSession, tables_dir: str, model_set: str = FLE
     return compared
 
 
+def _modelled_devices(models: DataFrame, model_set: str) -> DataFrame:
+    """One calibrated range without bounds for each device that has a model in the set; its id is the device's."""
+    args = F.to_json(F.struct(F.struct(F.lit(model_set).alias("no2_models"), F.lit(model_set).alias("pm10_models")).alias("kwargs")))
+    return parse_ranges(models.filter(F.col("model_set") == model_set).select("device_id").distinct().select(
+        F.col("device_id").alias("range_id"), F.lit(0).alias("experiment_id"), "device_id", F.lit(None).cast("timestamp").alias("start_timestamp"),
+        F.lit(None).cast("timestamp").alias("end_timestamp"), F.lit(CALIBRATED_V4_LOADERS[0]).alias("loader"), args.alias("loader_args"), F.lit("all").alias("species")))
+
+
 def calibration_drift(spark: SparkSession, tables_dir: str, model_set: str = FLEET_MODEL_SET) -> DataFrame:
     """Weekly error of the fleet's stored NO₂ models against the nearest stations that measure NO2."""
     readings, models = compact_v4_readings(spark, tables_dir), _t(spark, tables_dir, "calib_models")
-    args = F.to_json(F.struct(F.struct(F.lit(model_set).alias("no2_models")).alias("kwargs")))
-    whole = parse_ranges(models.filter((F.col("model_set") == model_set) & (F.col("species") == "NO2")).select("device_id").distinct().select(
-        F.col("device_id").alias("range_id"), F.lit(0).alias("experiment_id"), "device_id", F.lit(None).cast("timestamp").alias("start_timestamp"),
-        F.lit(None).cast("timestamp").alias("end_timestamp"), F.lit(CALIBRATED_V4_LOADERS[0]).alias("loader"), args.alias("loader_args"), F.lit("NO2").alias("species")))
-    predictions = loaders.hourly_v4_calibrated(readings.drop("day"), whole, models).filter(F.col("species") == loaders.NO2_SPECIES).select(
+    series = loaders.hourly_v4_calibrated(readings.drop("day"), _modelled_devices(models.filter("species = 'NO2'"), model_set), models)
+    predictions = series.filter(F.col("species") == loaders.NO2_SPECIES).select(
         F.col("range_id").cast("int").alias("device_id"), "timestamp", F.col("value").alias("predicted"))
     pairs = calibration.nearest_sites(calibration.device_positions(calibration.hourly_channels(readings)), _no2_sites(spark, tables_dir))
     return calibration.calibration_drift(predictions, pairs, _t(spark, tables_dir, "station_readings"))
 
 
+def street_pollution_map(spark: SparkSession, tables_dir: str, model_set: str = FLEET_MODEL_SET) -> DataFrame:
+    """Mean calibrated NO₂ and PM10 by street, from every single reading of the fleet."""
+    readings, models = compact_v4_readings(spark, tables_dir), _t(spark, tables_dir, "calib_models")
+    return fleet_maps.street_pollution_map(loaders.calibrated_readings(readings.drop("day"), _modelled_devices(models, model_set), models)
+                                           .withColumnRenamed("range_id", "device"))
+
+
+def particle_sensor_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return fleet_maps.particle_sensor_check(compact_v4_readings(spark, tables_dir))
+
+
 # ---------------------------------------------------------------- streaming
 
 def _stream(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:

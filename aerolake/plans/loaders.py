@@ -106,18 +106,18 @@ PM10_ORDER = ["timestamp"] + PM10_FILTER_COLUMNS
 
 
 def _predictions(kept: DataFrame, per_range_models: DataFrame, prefix: str, feature_cols,
-                 small: bool) -> DataFrame:
-    """(range_id, _hour, _pred) for kept rows whose range has a model."""
+                 small: bool, others=()) -> DataFrame:
+    """(range_id, _hour, _pred) and the columns ``others`` for kept rows whose range has a model."""
     m = broadcast_if(per_range_models.filter(F.col(f"{prefix}_features").isNotNull()), small)
     pred = model_value(F.col(f"{prefix}_features"), F.col(f"{prefix}_coefficients"),
                        F.col(f"{prefix}_intercept"), F.col(f"{prefix}_log"), feature_cols)
-    return kept.join(m, "range_id").select("range_id", "_hour", pred.alias("_pred"))
+    return kept.join(m, "range_id").select("range_id", "_hour", pred.alias("_pred"), *others)
 
 
-def calibrated_predictions(rows: DataFrame, ranges: DataFrame, calib_models: DataFrame, small: bool = True):
+def calibrated_predictions(rows: DataFrame, ranges: DataFrame, calib_models: DataFrame, small: bool = True, others=()):
     """Per raw row of a calibrated range, NO2 and PM10 predictions.
 
-    Returns two DataFrames of (range_id, _hour, _pred), one per pollutant,
+    Returns two DataFrames of (range_id, _hour, _pred) and ``others``, one per pollutant,
     and all rows as stored on the way, for later steps to read.
     Each pollutant is filtered on its own inputs (one shared pass of range
     statistics); rows failing a filter get no prediction. The lag features
@@ -139,7 +139,7 @@ def calibrated_predictions(rows: DataFrame, ranges: DataFrame, calib_models: Dat
     no2_rows = flagged.filter(F.col("_keep_no2") & complete(NO2_FILTER_COLUMNS))
     no2_rows = next_values(no2_rows, ["range_id"], "_hour", NO2_ORDER, ["afewrk3"], 1, "_nx")
     no2_rows = no2_rows.withColumnRenamed("_nx1_afewrk3", "lag_afewrk3_1")
-    no2 = _predictions(no2_rows, per_range, "no2", NO2_FEATURES, small)
+    no2 = _predictions(no2_rows, per_range, "no2", NO2_FEATURES, small, others)
 
     pm_rows = flagged.filter(F.col("_keep_pm10") & complete(PM10_FILTER_COLUMNS)
                              & (F.col("pm110a") > 0) & (F.col("pm210a") > 0))
@@ -148,10 +148,20 @@ def calibrated_predictions(rows: DataFrame, ranges: DataFrame, calib_models: Dat
     pm_rows = next_values(pm_rows, ["range_id"], "_hour", PM10_ORDER, ["log_pm110a", "log_pm210a"], 2, "_px")
     pm_rows = pm_rows.select("*", *[F.col(f"_px{k}_{c}").alias(f"lag_{c}_{k}")
                                     for k in (1, 2) for c in ("log_pm110a", "log_pm210a")])
-    pm10 = _predictions(pm_rows, per_range, "pm10", PM10_FEATURES, small)
+    pm10 = _predictions(pm_rows, per_range, "pm10", PM10_FEATURES, small, others)
     return no2, pm10, flagged
 
 
+def calibrated_readings(readings_v4: DataFrame, ranges: DataFrame, calib_models: DataFrame) -> DataFrame:
+    """Every single NO₂ and PM10 prediction of calibrated ranges: range_id, species, value, lat, long and fix."""
+    r = ranges_of_kind(ranges, CALIBRATED_V4_LOADERS)
+    needed, place = sorted({*NO2_FILTER_COLUMNS, *PM10_FILTER_COLUMNS, "lat", "long", "fix"}), ["lat", "long", "fix"]
+    rows, small = _range_rows(readings_v4, r, needed)
+    no2, pm10, _ = calibrated_predictions(rows, r, calib_models, small, place)
+    return no2.withColumn("species", F.lit(NO2_SPECIES)).unionByName(pm10.withColumn("species", F.lit(PM10_SPECIES))).select(
+        "range_id", "species", F.col("_pred").alias("value"), *place)
+
+
 def hourly_v4_calibrated(readings_v4: DataFrame, ranges: DataFrame, calib_models: DataFrame,
                          small: bool | None = None) -> DataFrame:
     """Hourly calibrated NO₂ and PM10 in μg/m³ per HourlyV4Calibrated range.
