@@ -125,7 +125,8 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = 2) -> Dat
 
 def keep_one_of_each(docs: DataFrame, groups: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose doc_id names their group in ``groups`` (of :func:`near_duplicates`),
-    once each. Rows without doc_id can't be named by a group and all stay."""
+    once each. Rows without doc_id can't be named by a group and all stay; so do different texts that share such a doc_id."""
     kept = groups.filter(F.col("doc_id") == F.col("component_id")).select("doc_id").distinct()
-    named = docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    named = (docs.join(kept, "doc_id", "left_semi").withColumn("_text_hash", F.xxhash64("text"))
+             .dropDuplicates(["doc_id", "_text_hash"]).drop("_text_hash"))
     return named.unionByName(docs.filter(F.col("doc_id").isNull()))

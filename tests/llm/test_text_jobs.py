@@ -94,6 +94,12 @@ def test_near_duplicates_match_all_pairs(spark, docs, none):
     assert simhash.near_duplicates(none).count() == 0
 
 
+def test_different_texts_with_one_id_both_stay(spark):
+    table = spark.createDataFrame([(1, PASSAGE), (1, LONG), (1, LONG), (2, PASSAGE)], "doc_id long, text string")
+    kept = simhash.keep_one_of_each(table, simhash.near_duplicates(table))
+    assert sorted((r.doc_id, r.text) for r in kept.collect()) == sorted([(1, PASSAGE), (1, LONG)])
+
+
 def test_a_long_chain_is_one_component(spark):
     order = RANDOM.sample(range(200), 200)
     links = spark.createDataFrame(list(zip(order, order[1:])) + [(500, 501), (7, 7)], "a long, b long")
