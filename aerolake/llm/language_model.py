@@ -1,11 +1,14 @@
 """How likely texts are, by a hashed maximum-entropy model and by word counts.
 
 The next token depends on the one before it, the one before that (a skip
-feature) and on both together; each is hashed to a row of weights. The softmax
-is factored: first over 16 classes of tokens, then over the 16 places in the
-class. Most places hold one frequent token each. The places of the last class
-are shared by all other tokens, each weighted there by its count, so that the
-model covers every word and its probabilities sum to one.
+feature) and on both together. The softmax is factored into classes of classes:
+a token is reached by a few choices among 16, fewer for frequent tokens. Every
+counted token that occurs twice has a path of its own, so the tree grows with
+the vocabulary. Each choice starts from the counts below it, and each feature
+adds the weights of the row that the feature and the choice are hashed to; the
+number of rows grows with the vocabulary too. Tokens counted once, and those
+never counted, share one path and are weighted there by their counts, so that
+the probabilities of all tokens sum to one.
 
 Counting, training and scoring are one pass over the texts each. The most
 frequent tokens' counts are sent to all tasks, up to a fixed number; the rest
@@ -26,21 +29,28 @@ from pyspark.sql import functions as F
 from aerolake.llm.storage import stored
 from aerolake.llm.words import LOWER, join_texts, mix, span_hashes, text_chunks, word_bounds
 
-CLASSES = PLACES = 16
-OWN = (CLASSES - 1) * PLACES
-CLASS_ROWS, PLACE_ROWS, SLICES = 1 << 12, 1 << 13, 64
+CHOICES, SLICES = 16, 64
 END = np.uint64(0x5851F42D4C957F2D)
 
 
 @dataclass
-class _Counts:
-    """Counts of frequent tokens by hash, in order of the hash, and each one's place or -1; totals of all tokens."""
+class _Vocabulary:
+    """Counts of frequent tokens by hash, in order of the hash, and the totals of all tokens.
+
+    ``entries`` numbers the tokens' paths; 0 is the path that all others share. A
+    path's steps are ``steps[first:first + length]``, each 16 times a choice's
+    number plus what is chosen; ``start`` holds every choice's logits by counts.
+    """
     tokens: np.ndarray
     counts: np.ndarray
-    places: np.ndarray
+    entries: np.ndarray
+    first: np.ndarray
+    lengths: np.ndarray
+    steps: np.ndarray
+    start: np.ndarray
     total: int
     distinct: int
-    shared_mass: np.ndarray
+    shared_mass: int
 
 
 def is_held_out(doc_id: str = "doc_id") -> Column:
@@ -87,8 +97,41 @@ def _count(docs: DataFrame) -> DataFrame:
     return docs.select("text").mapInArrow(apply, "token bigint, n bigint").groupBy("token").agg(F.sum("n").alias("n"))
 
 
-def _frequent(counts: DataFrame, most: int) -> tuple[_Counts, int]:
-    """The counts for all tasks, and the count from which tokens are among them: the least power of
+def _paths(weights: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """first, lengths, steps and start (see :class:`_Vocabulary`) of a tree whose leaves have these weights.
+
+    A path's length follows from the logarithm of its weight, less the largest part of a step
+    that still leaves every leaf a place. Leaves are placed in order of their lengths.
+    """
+    order = np.argsort(-weights, kind="stable")
+    exact = np.log(weights.sum() / weights[order]) / np.log(CHOICES)
+    low, high = 0.0, 1.0
+    for _ in range(20):
+        less = (low + high) / 2
+        fits = (float(CHOICES) ** -np.maximum(np.ceil(exact - less), 1)).sum() <= 1
+        low, high = (less, high) if fits else (low, less)
+    sizes = np.maximum(np.ceil(exact - low), 1).astype(np.int64)
+    width = np.uint64(1) << (64 - 4 * sizes).astype(np.uint64)
+    codes = np.cumsum(width) - width
+    ends = np.cumsum(sizes)
+    leaf = np.repeat(np.arange(len(sizes)), sizes)
+    level = np.arange(ends[-1]) - np.repeat(ends - sizes, sizes)
+    steps = (codes[leaf] >> (60 - 4 * level).astype(np.uint64)).astype(np.int64)
+    choices = 0
+    for depth in range(sizes[-1]):
+        here = level == depth
+        lowest = steps[here].min() // CHOICES
+        steps[here] += CHOICES * (choices - lowest)
+        choices = steps[here].max() // CHOICES + 1
+    with np.errstate(divide="ignore"):
+        start = np.log(np.bincount(steps, weights[order][leaf], minlength=choices * CHOICES)).reshape(-1, CHOICES)
+    first, lengths = np.empty_like(ends), np.empty_like(sizes)
+    first[order], lengths[order] = ends - sizes, sizes
+    return first, lengths, steps.astype(np.int32), start.astype(np.float32)
+
+
+def _frequent(counts: DataFrame, most: int) -> tuple[_Vocabulary, int]:
+    """The vocabulary for all tasks, and the count from which tokens are in it: the least power of
     two that at most ``most`` tokens reach."""
     size = F.floor(F.log2("n")).cast("int")
     sizes = {r[0]: r[1:] for r in counts.groupBy(size).agg(F.count(F.lit(1)), F.sum("n")).collect()}
@@ -98,29 +141,29 @@ def _frequent(counts: DataFrame, most: int) -> tuple[_Counts, int]:
         reached += sizes.get(limit, (0, 0))[0]
     table = counts.filter(F.col("n") >= 1 << limit).toArrow() if limit < 63 else counts.limit(0).toArrow()
     tokens, n = table["token"].to_numpy().view(np.uint64), table["n"].to_numpy()
-    order = np.lexsort((tokens, -n))
-    places = np.full(len(tokens), -1, dtype=np.int32)
-    places[order[:OWN]] = np.arange(min(OWN, len(order)))
-    by_hash = np.argsort(tokens)
-    mass = np.ones(PLACES)
-    for place, weight in (counts.groupBy(F.pmod("token", F.lit(PLACES)).cast("int")).agg(F.sum(F.col("n") + 1)).collect()):
-        mass[place] += weight
-    own = order[:OWN]
-    mass -= np.bincount((tokens[own] % np.uint64(PLACES)).astype(int), n[own] + 1, minlength=PLACES)
     total, distinct = sum(s[1] for s in sizes.values()), sum(s[0] for s in sizes.values())
-    return _Counts(tokens[by_hash], n[by_hash], places[by_hash], total, distinct, mass), 1 << limit
+    return _vocabulary(tokens, n, total, distinct), 1 << limit
 
 
-def _look_up(counts: _Counts, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Count (0 if not among the frequent) and place of every token."""
+def _vocabulary(tokens: np.ndarray, n: np.ndarray, total: int, distinct: int) -> _Vocabulary:
+    by_hash = np.argsort(tokens)
+    tokens, n = tokens[by_hash], n[by_hash]
+    own = n > 1
+    others = total - int(n[own].sum())
+    return _Vocabulary(tokens, n, np.where(own, np.cumsum(own), 0).astype(np.int32),
+                       *_paths(np.append(max(others, 1), n[own]).astype(np.float64)),
+                       total, distinct, others + distinct - int(own.sum()) + 1)
+
+
+def _look_up(known: _Vocabulary, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Count (0 if not among the frequent) and path of every token."""
     distinct, which = np.unique(tokens, return_inverse=True)
-    found, place = np.zeros(len(distinct), dtype=np.int64), np.full(len(distinct), -1)
-    if len(counts.tokens):
-        at = np.minimum(np.searchsorted(counts.tokens, distinct), len(counts.tokens) - 1)
-        known = counts.tokens[at] == distinct
-        found[known], place[known] = counts.counts[at[known]], counts.places[at[known]]
-    place = np.where(place < 0, OWN + (distinct % np.uint64(PLACES)).astype(int), place)
-    return found[which], place[which]
+    count, entry = np.zeros(len(distinct), dtype=np.int64), np.zeros(len(distinct), dtype=np.int32)
+    if len(known.tokens):
+        at = np.minimum(np.searchsorted(known.tokens, distinct), len(known.tokens) - 1)
+        found = known.tokens[at] == distinct
+        count[found], entry[found] = known.counts[at[found]], known.entries[at[found]]
+    return count[which], entry[which]
 
 
 def _features(tokens: np.ndarray) -> np.ndarray:
@@ -130,90 +173,98 @@ def _features(tokens: np.ndarray) -> np.ndarray:
     return np.stack([mix(before), mix(skipped + np.uint64(1)), mix(before * np.uint64(3) + skipped)])
 
 
-@dataclass
-class MaxentModel:
-    """Weights of classes by feature row, and of the places in a class by a row for feature and class."""
-    classes: np.ndarray
-    places: np.ndarray
-
-    @staticmethod
-    def empty() -> MaxentModel:
-        return MaxentModel(np.zeros((CLASS_ROWS, CLASSES), dtype=np.float32), np.zeros((PLACE_ROWS, PLACES), dtype=np.float32))
-
-    def rows(self, features: np.ndarray, classes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        in_class = mix(features[:2] + classes.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
-        alone = classes[None].astype(np.int64)
-        return ((features % np.uint64(CLASS_ROWS)).astype(np.int64),
-                np.concatenate([alone, (in_class % np.uint64(PLACE_ROWS - CLASSES)).astype(np.int64) + CLASSES]))
-
-
-def _softmax(weights: np.ndarray, rows: np.ndarray) -> np.ndarray:
-    logits = weights[rows[0]]
-    for row in rows[1:]:
-        logits += weights[row]
-    logits -= logits.max(axis=1, keepdims=True)
-    np.exp(logits, out=logits)
-    logits /= logits.sum(axis=1, keepdims=True)
-    return logits
-
-
-def _descend(weights: np.ndarray, seen: np.ndarray, rows: np.ndarray, outcome: np.ndarray, rate: float) -> None:
-    """One AdaGrad step on the outcomes' likelihood, in place."""
-    error = -_softmax(weights, rows)
-    error[np.arange(len(outcome)), outcome] += 1
-    slope = np.empty_like(weights)
-    for k, column in enumerate(np.ascontiguousarray(error.T)):
-        slope[:, k] = sum(np.bincount(row, column, minlength=len(weights)) for row in rows)
-    slope /= len(outcome)
-    seen += slope ** 2
-    weights += rate * slope / np.sqrt(seen)
-
-
-def _train(docs: DataFrame, shared, rounds: int, rate: float, batch: int = 1 << 14) -> MaxentModel:
-    """Each round, every task descends from the common model over its own share of the round's
-    documents, and the tasks' changes are averaged by their number of tokens."""
-    model = MaxentModel.empty()
-    session = docs.sparkSession
+def _choices(known: _Vocabulary, weights: np.ndarray, entries: np.ndarray,
+             features: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Every choice on the tokens' paths: its token, the rows of its features, what is chosen, and all probabilities."""
+    lengths = known.lengths[entries]
+    token = np.repeat(np.arange(len(entries)), lengths)
+    step = known.steps[np.arange(len(token)) + np.repeat(known.first[entries] - np.cumsum(lengths) + lengths, lengths)]
+    choice = step // CHOICES
+    hashed = (features.take(token, axis=1) + choice.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) * np.uint64(0xD6E8FEB86659FD93)
+    rows = (hashed >> np.uint64(65 - len(weights).bit_length())).astype(np.int64)
+    likely = known.start.take(choice, axis=0)
+    for row in rows:
+        likely += weights.take(row, axis=0)
+    likely -= likely.max(axis=1, keepdims=True)
+    np.exp(likely, out=likely)
+    likely /= likely.sum(axis=1, keepdims=True)
+    return token, rows, step % CHOICES, likely
+
+
+class _Descent:
+    """Weights under AdaGrad steps on the likelihood of what was chosen, and how often each row was used."""
+
+    def __init__(self, weights: np.ndarray, rate: float) -> None:
+        self.weights, self.rate = weights.copy(), rate
+        self.seen, self.uses = np.full(len(weights), 0.01, dtype=np.float32), np.zeros(len(weights), dtype=np.int32)
+
+    def step(self, known: _Vocabulary, entries: np.ndarray, features: np.ndarray) -> None:
+        _, rows, chosen, likely = _choices(known, self.weights, entries, features)
+        error = -likely
+        error[np.arange(len(chosen)), chosen] += 1
+        flat = rows.ravel()
+        order = np.argsort(flat)
+        flat = flat[order]
+        first = np.flatnonzero(np.diff(flat, prepend=-1))
+        used = flat[first]
+        slope = np.add.reduceat(error.take(order % len(error), axis=0), first, axis=0)
+        self.seen[used] += np.einsum("ij,ij->i", slope, slope) / CHOICES
+        self.uses[used] += np.diff(first, append=len(flat)).astype(np.int32)
+        slope *= (self.rate / np.sqrt(self.seen[used]))[:, None]
+        self.weights[used] += slope
+
+
+def _train(docs: DataFrame, shared, most_rows: int, rounds: int, rate: float, batch: int = 1 << 12) -> np.ndarray:
+    """Weights of every row of features.
+
+    Each round, every task descends from the common weights over its own share of the round's
+    documents. A row's changes are then averaged by how often each task used it. Tasks get at least
+    four tokens a row, so that what they send back stays in proportion to the texts.
+    """
+    known, session = shared.value, docs.sparkSession
+    size = min(max(1 << known.distinct.bit_length(), 1 << 10), most_rows)
+    weights, part = np.zeros((size, CHOICES), dtype=np.float32), size // SLICES
     for turn in range(rounds):
-        start = session.sparkContext.broadcast(model)
+        common = session.sparkContext.broadcast(weights)
 
-        def apply(batches: Iterator[pa.RecordBatch], start=start) -> Iterator[pa.RecordBatch]:
-            now = MaxentModel(start.value.classes.copy(), start.value.places.copy())
-            seen, trained = [np.full_like(now.classes, 1e-8), np.full_like(now.places, 1e-8)], 0
+        def apply(batches: Iterator[pa.RecordBatch], common=common) -> Iterator[pa.RecordBatch]:
+            now = _Descent(common.value, rate)
             for _, texts in text_chunks(batches):
                 tokens, _ = _tokens(texts)
-                _, place = _look_up(shared.value, tokens)
+                _, entries = _look_up(shared.value, tokens)
                 features = _features(tokens)
                 for a in range(0, len(tokens), batch):
-                    outcome = place[a:a + batch]
-                    class_rows, place_rows = now.rows(features[:, a:a + batch], outcome // PLACES)
-                    _descend(now.classes, seen[0], class_rows, outcome // PLACES, rate)
-                    _descend(now.places, seen[1], place_rows, outcome % PLACES, rate)
-                trained += len(tokens)
-            if trained:
-                change = np.concatenate([(now.classes - start.value.classes).ravel(), (now.places - start.value.places).ravel()])
-                yield pa.RecordBatch.from_pydict({"slice": list(range(SLICES)), "tokens": [trained] * SLICES, "change": [
-                    (part * np.float32(trained)).tobytes() for part in np.split(change, SLICES)]},
-                    schema=pa.schema([("slice", pa.int32()), ("tokens", pa.int64()), ("change", pa.binary())]))
-
-        def average(key: tuple, rows: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            total, tokens = 0, 0
-            for part in rows:
-                for change, n in zip(part["change"], part["tokens"]):
-                    total, tokens = total + np.frombuffer(change, dtype=np.float32).astype(np.float64), tokens + n
-            yield pd.DataFrame({"slice": [key[0]], "change": [(total / tokens).astype(np.float32).tobytes()]})
-
-        part = docs.filter(F.pmod(F.xxhash64("doc_id"), F.lit(rounds)) == turn).select("text")
-        changes = part.mapInArrow(apply, "slice int, tokens bigint, change binary").groupBy("slice").applyInPandas(
-            average, "slice int, change binary").toArrow().sort_by("slice")
-        if changes.num_rows:
-            change = np.frombuffer(b"".join(changes["change"].to_pylist()), dtype=np.float32)
-            model = MaxentModel(model.classes + change[:model.classes.size].reshape(model.classes.shape),
-                                model.places + change[model.classes.size:].reshape(model.places.shape))
-    return model
-
-
-def score(docs: DataFrame, most: int = 1 << 20, rounds: int = 2, rate: float = 0.5) -> DataFrame:
+                    now.step(shared.value, entries[a:a + batch], features[:, a:a + batch])
+            for k in range(SLICES):
+                rows = k * part + np.flatnonzero(now.uses[k * part:(k + 1) * part])
+                if len(rows):
+                    change = (now.weights[rows] - common.value[rows]).astype(np.float16)
+                    yield pa.RecordBatch.from_pydict(
+                        {"slice": [k], "rows": [(rows - k * part).astype(np.int32).tobytes()], "uses": [now.uses[rows].tobytes()],
+                         "change": [change.tobytes()]},
+                        schema=pa.schema([("slice", pa.int32()), ("rows", pa.binary()), ("uses", pa.binary()), ("change", pa.binary())]))
+
+        def average(key: tuple, frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            total, uses = np.zeros((part, CHOICES)), np.zeros(part)
+            for frame in frames:
+                for rows, n, change in zip(frame["rows"], frame["uses"], frame["change"]):
+                    rows, n = np.frombuffer(rows, dtype=np.int32), np.frombuffer(n, dtype=np.int32)
+                    total[rows] += np.frombuffer(change, dtype=np.float16).reshape(-1, CHOICES) * n[:, None].astype(np.float64)
+                    uses[rows] += n
+            yield pd.DataFrame({"slice": [key[0]], "change": [(total / np.maximum(uses, 1)[:, None]).astype(np.float16).tobytes()]})
+
+        changes = (docs.filter(F.pmod(F.xxhash64("doc_id"), F.lit(rounds)) == turn).select("text")
+                   .coalesce(1 + known.total // (4 * size * rounds))
+                   .mapInArrow(apply, "slice int, rows binary, uses binary, change binary")
+                   .groupBy("slice").applyInPandas(average, "slice int, change binary").toArrow())
+        weights = weights.copy()
+        for k, change in zip(changes["slice"].to_pylist(), changes["change"]):
+            weights[k * part:(k + 1) * part] += np.frombuffer(change.as_buffer(), dtype=np.float16).reshape(-1, CHOICES)
+        common.unpersist()
+    return weights
+
+
+def score(docs: DataFrame, most: int = 1 << 20, most_rows: int = 1 << 20, rounds: int = 2, rate: float = 0.1) -> DataFrame:
     """One row for each row of ``docs``: doc_id, held_out, n_tokens, n_known, train_tokens, base_score, score.
 
     Tokens are words with A-Z lower-cased, then one end for each text; null
@@ -221,32 +272,30 @@ def score(docs: DataFrame, most: int = 1 << 20, rounds: int = 2, rate: float = 0
     are scored but not learned from. ``base_score`` sums log10((c + 1) / (N + V
     + 1)), with c a token's count among the N training tokens, V of them
     distinct; ``score`` is the model's log10 probability of the text.
-    ``most`` bounds the counts sent to all tasks, not what is counted.
+    ``most`` bounds the counts sent to all tasks, not what is counted, and
+    ``most_rows``, a power of two, the rows of weights (64 bytes each).
     """
     learned = docs.select("doc_id", "text").filter(~is_held_out())
     counts = stored(_count(learned))
-    frequent, limit = _frequent(counts, most)
+    known, limit = _frequent(counts, most)
     context = docs.sparkSession.sparkContext
-    shared = context.broadcast(frequent)
-    model = context.broadcast(_train(learned, shared, rounds, rate))
+    shared = context.broadcast(known)
+    weights = context.broadcast(_train(learned, shared, most_rows, rounds, rate))
     rare = pa.struct([("token", pa.int64()), ("n", pa.int64())])
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, texts in text_chunks(batches):
             tokens, text = _tokens(texts)
-            count, place = _look_up(shared.value, tokens)
+            count, entries = _look_up(shared.value, tokens)
             features = _features(tokens)
-            likely = np.empty(len(tokens))
-            for a in range(0, len(tokens), 1 << 14):
-                part = place[a:a + (1 << 14)]
-                at = np.arange(len(part))
-                class_rows, place_rows = model.value.rows(features[:, a:a + (1 << 14)], part // PLACES)
-                likely[a:a + len(part)] = np.log10(_softmax(model.value.classes, class_rows)[at, part // PLACES]) + np.log10(
-                    _softmax(model.value.places, place_rows)[at, part % PLACES])
+            likely = np.zeros(len(tokens))
+            for a in range(0, len(tokens), 1 << 12):
+                part = slice(a, a + (1 << 12))
+                token, _, chosen, chances = _choices(shared.value, weights.value, entries[part], features[:, part])
+                likely[part] = np.bincount(token, np.log10(chances[np.arange(len(chosen)), chosen]))
             per_text = lambda values: np.bincount(text, values, minlength=len(texts))
             log_count = np.log10(count + 1.0)
-            others = place >= OWN
-            likely[others] += log_count[others] - np.log10(shared.value.shared_mass)[place[others] - OWN]
+            likely += np.where(entries == 0, log_count - np.log10(shared.value.shared_mass), 0)
             unknown = np.flatnonzero(count == 0)
             unknown = unknown[np.lexsort((tokens[unknown], text[unknown]))]
             first = np.flatnonzero((np.diff(tokens[unknown], prepend=~tokens[unknown][:1]) != 0) | (np.diff(text[unknown], prepend=-1) != 0))
@@ -267,8 +316,8 @@ def score(docs: DataFrame, most: int = 1 << 20, rounds: int = 2, rate: float = 0
              .join(counts.filter(F.col("n") < limit), "token")
              .groupBy("row").agg(F.sum("times").alias("more_known"), F.sum(F.col("times") * F.log10(F.col("n") + 1)).alias("more")))
     more = F.coalesce("more", F.lit(0.0))
-    spread = F.log10(F.lit(float(frequent.total + frequent.distinct + 1)))
+    spread = F.log10(F.lit(float(known.total + known.distinct + 1)))
     return scored.drop("rare").join(stored(found), "row", "left").select(
         "doc_id", "held_out", "n_tokens", (F.col("n_known") + F.coalesce("more_known", F.lit(0))).alias("n_known"),
-        F.lit(frequent.total).cast("long").alias("train_tokens"),
+        F.lit(known.total).cast("long").alias("train_tokens"),
         (F.col("log_counts") + more - F.col("n_tokens") * spread).alias("base_score"), (F.col("likely") + more).alias("score"))

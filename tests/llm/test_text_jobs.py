@@ -252,6 +252,35 @@ def test_likelihoods_count_every_token(docs, none):
     assert language_model.score(none).count() == 0
 
 
+def test_token_probabilities_sum_to_one():
+    """Over all counted tokens and one never seen, with any weights."""
+    rng = np.random.default_rng(5)
+    tokens, n = rng.integers(1, 1 << 63, 900).astype(np.uint64), np.sort(rng.zipf(1.5, 900).clip(max=10 ** 6))
+    known = language_model._vocabulary(tokens, n, int(n.sum()), len(n))
+    entries = np.append(known.entries, 0)
+    features = np.tile(rng.integers(1, 1 << 63, (3, 1)).astype(np.uint64), len(entries))
+    weights = rng.normal(size=(1 << 10, language_model.CHOICES)).astype(np.float32)
+    token, _, chosen, chances = language_model._choices(known, weights, entries, features)
+    logs = np.bincount(token, np.log(chances[np.arange(len(chosen)), chosen]))
+    share = np.where(entries == 0, (np.append(known.counts, 0) + 1) / known.shared_mass, 1)
+    assert (np.exp(logs) * share).sum() == pytest.approx(1, abs=1e-4)
+    plain = known.start - np.log(np.exp(known.start).sum(axis=1, keepdims=True))
+    common = int(np.argmax(known.counts))
+    at = known.first[known.entries[common]] + np.arange(known.lengths[known.entries[common]])
+    assert np.exp(plain.ravel()[known.steps[at]].sum()) == pytest.approx(known.counts[common] / known.total, rel=1e-3)
+
+
+def test_context_is_learned_for_rare_words_too(spark):
+    """Each of 600 words is always followed by the same one; plain counts can't tell which."""
+    words = RANDOM.sample([a + b for a in WORDS[:40] for b in WORDS[40:80]], 600)
+    def walk():
+        at = RANDOM.randrange(600)
+        return " ".join(words[(at + i) % 600] for i in range(150))
+    table = spark.createDataFrame([(i, walk()) for i in range(400)], "doc_id long, text string").repartition(4)
+    held = language_model.score(table).filter("held_out").agg(F.sum("score"), F.sum("base_score")).first()
+    assert held[0] > 0.6 * held[1]
+
+
 def test_nearest_vectors_match_brute_force(spark):
     rng = np.random.default_rng(1)
     rows = [(i, [float(x) for x in rng.normal(size=6).round(1)], 0) for i in range(700)]
