@@ -1,7 +1,7 @@
 """How likely texts are, by a hashed maximum-entropy model and by word counts.
 
-The next token depends on the one before it, the one before that (a skip
-feature) and on both together. The softmax is factored into classes of classes:
+The next token depends on the one before it and on the one before that (a skip
+feature). The softmax is factored into classes of classes:
 a token is reached by a few choices among 16, fewer for frequent tokens. Every
 counted token that occurs twice has a path of its own, so the tree grows with
 the vocabulary. Each choice starts from the counts below it, and each feature
@@ -127,7 +127,7 @@ def _paths(weights: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.
         start = np.log(np.bincount(steps, weights[order][leaf], minlength=choices * CHOICES)).reshape(-1, CHOICES)
     first, lengths = np.empty_like(ends), np.empty_like(sizes)
     first[order], lengths[order] = ends - sizes, sizes
-    return first, lengths, steps.astype(np.int32), start.astype(np.float32)
+    return first.astype(np.int32), lengths.astype(np.int32), steps.astype(np.int32), start.astype(np.float32)
 
 
 def _frequent(counts: DataFrame, most: int) -> tuple[_Vocabulary, int]:
@@ -167,10 +167,10 @@ def _look_up(known: _Vocabulary, tokens: np.ndarray) -> tuple[np.ndarray, np.nda
 
 
 def _features(tokens: np.ndarray) -> np.ndarray:
-    """Hashes of each token's history: the token before, the one before that, and both."""
+    """Hashes of each token's history: the token before and the one before that."""
     before = np.concatenate([[END], tokens[:-1]])
     skipped = np.where(before == END, END, np.concatenate([[END], before[:-1]]))
-    return np.stack([mix(before), mix(skipped + np.uint64(1)), mix(before * np.uint64(3) + skipped)])
+    return np.stack([mix(before), mix(skipped + np.uint64(1))])
 
 
 def _choices(known: _Vocabulary, weights: np.ndarray, entries: np.ndarray,
@@ -207,22 +207,23 @@ class _Descent:
         flat = flat[order]
         first = np.flatnonzero(np.diff(flat, prepend=-1))
         used = flat[first]
-        slope = np.add.reduceat(error.take(order % len(error), axis=0), first, axis=0)
+        pairs = error.view(np.complex64)  # two values at a time add up faster
+        slope = np.add.reduceat(pairs.take(order % len(error), axis=0), first, axis=0).view(np.float32)
         self.seen[used] += np.einsum("ij,ij->i", slope, slope) / CHOICES
         self.uses[used] += np.diff(first, append=len(flat)).astype(np.int32)
         slope *= (self.rate / np.sqrt(self.seen[used]))[:, None]
         self.weights[used] += slope
 
 
-def _train(docs: DataFrame, shared, most_rows: int, rounds: int, rate: float, batch: int = 1 << 12) -> np.ndarray:
+def _train(docs: DataFrame, shared, most_rows: int, rounds: int, rate: float, batch: int = 1 << 14) -> np.ndarray:
     """Weights of every row of features.
 
     Each round, every task descends from the common weights over its own share of the round's
     documents. A row's changes are then averaged by how often each task used it. Tasks get at least
-    four tokens a row, so that what they send back stays in proportion to the texts.
+    eight tokens a row, so that what they send back stays in proportion to the texts.
     """
     known, session = shared.value, docs.sparkSession
-    size = min(max(1 << known.distinct.bit_length(), 1 << 10), most_rows)
+    size = min(max(1 << (known.distinct // 4).bit_length(), 1 << 10), most_rows)
     weights, part = np.zeros((size, CHOICES), dtype=np.float32), size // SLICES
     for turn in range(rounds):
         common = session.sparkContext.broadcast(weights)
@@ -254,17 +255,17 @@ def _train(docs: DataFrame, shared, most_rows: int, rounds: int, rate: float, ba
             yield pd.DataFrame({"slice": [key[0]], "change": [(total / np.maximum(uses, 1)[:, None]).astype(np.float16).tobytes()]})
 
         changes = (docs.filter(F.pmod(F.xxhash64("doc_id"), F.lit(rounds)) == turn).select("text")
-                   .coalesce(1 + known.total // (4 * size * rounds))
+                   .coalesce(1 + known.total // (8 * size * rounds))
                    .mapInArrow(apply, "slice int, rows binary, uses binary, change binary")
                    .groupBy("slice").applyInPandas(average, "slice int, change binary").toArrow())
         weights = weights.copy()
         for k, change in zip(changes["slice"].to_pylist(), changes["change"]):
             weights[k * part:(k + 1) * part] += np.frombuffer(change.as_buffer(), dtype=np.float16).reshape(-1, CHOICES)
-        common.unpersist()
+        common.destroy()
     return weights
 
 
-def score(docs: DataFrame, most: int = 1 << 20, most_rows: int = 1 << 20, rounds: int = 2, rate: float = 0.1) -> DataFrame:
+def score(docs: DataFrame, most: int = 1 << 20, most_rows: int = 1 << 19, rounds: int = 2, rate: float = 0.15) -> DataFrame:
     """One row for each row of ``docs``: doc_id, held_out, n_tokens, n_known, train_tokens, base_score, score.
 
     Tokens are words with A-Z lower-cased, then one end for each text; null
@@ -312,6 +313,8 @@ def score(docs: DataFrame, most: int = 1 << 20, most_rows: int = 1 << 20, rounds
     scored = stored(docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", is_held_out().alias("held_out"), "text")
                     .mapInArrow(apply, f"row bigint, doc_id {id_type}, held_out boolean, n_tokens bigint, n_known bigint, "
                                        "log_counts double, likely double, rare array<struct<token:bigint,n:bigint>>"))
+    shared.destroy()
+    weights.destroy()
     found = (scored.select("row", F.explode("rare").alias("at")).select("row", "at.token", F.col("at.n").alias("times"))
              .join(counts.filter(F.col("n") < limit), "token")
              .groupBy("row").agg(F.sum("times").alias("more_known"), F.sum(F.col("times") * F.log10(F.col("n") + 1)).alias("more")))

@@ -258,7 +258,7 @@ def test_token_probabilities_sum_to_one():
     tokens, n = rng.integers(1, 1 << 63, 900).astype(np.uint64), np.sort(rng.zipf(1.5, 900).clip(max=10 ** 6))
     known = language_model._vocabulary(tokens, n, int(n.sum()), len(n))
     entries = np.append(known.entries, 0)
-    features = np.tile(rng.integers(1, 1 << 63, (3, 1)).astype(np.uint64), len(entries))
+    features = np.tile(rng.integers(1, 1 << 63, (2, 1)).astype(np.uint64), len(entries))
     weights = rng.normal(size=(1 << 10, language_model.CHOICES)).astype(np.float32)
     token, _, chosen, chances = language_model._choices(known, weights, entries, features)
     logs = np.bincount(token, np.log(chances[np.arange(len(chosen)), chosen]))
