@@ -44,3 +44,10 @@ def test_particle_sensors(spark):
     found = fleet_maps.particle_sensor_check(spark.createDataFrame(rows, "id int, timestamp timestamp, pm110a double, pm210a double")).collect()
     assert sorted((r.id, r.day.day, r.n_rows, r.working_1, r.working_2, r.n_both, r.ratio, r.correlation and round(r.correlation, 9), r.dead_sensors) for r in found) == [
         (1, 1, 6, 0.5, 1.0, 3, 2.0, 1.0, []), (1, 2, 2, 1.0, 0.0, 0, None, None, [2]), (2, 1, 1, 0.0, 0.0, 0, None, None, [1, 2]), (3, 1, 1, 1.0, 1.0, 1, 1.0, None, [])]
+
+
+def test_a_sensor_that_never_varies_has_no_correlation(spark):
+    """Box 1 repeats one value on one sensor, box 2 on both."""
+    rows = [(1, _t(5, 1, h), 5.0, 1.0 + h) for h in range(3)] + [(2, _t(5, 1, h), 5.0, 7.0) for h in range(2)]
+    found = fleet_maps.particle_sensor_check(spark.createDataFrame(rows, "id int, timestamp timestamp, pm110a double, pm210a double")).collect()
+    assert sorted((r.id, r.n_both, r.ratio, r.correlation, r.dead_sensors) for r in found) == [(1, 3, 0.4, None, []), (2, 2, 1.4, None, [])]
