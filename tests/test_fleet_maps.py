@@ -51,3 +51,9 @@ def test_a_sensor_that_never_varies_has_no_correlation(spark):
     rows = [(1, _t(5, 1, h), 5.0, 1.0 + h) for h in range(3)] + [(2, _t(5, 1, h), 5.0, 7.0) for h in range(2)]
     found = fleet_maps.particle_sensor_check(spark.createDataFrame(rows, "id int, timestamp timestamp, pm110a double, pm210a double")).collect()
     assert sorted((r.id, r.n_both, r.ratio, r.correlation, r.dead_sensors) for r in found) == [(1, 3, 0.4, None, []), (2, 2, 1.4, None, [])]
+
+
+def test_every_box_and_day_is_checked(spark, sf001):
+    found = jobs.particle_sensor_check(spark, sf001)
+    readings = spark.read.parquet(f"{sf001}/readings_v4.parquet").select("id", F.to_date("timestamp").alias("day")).distinct()
+    assert found.count() == readings.count() and found.filter("abs(correlation) > 1.000001").count() == 0
