@@ -2,8 +2,9 @@
 
 Vectors lie in blocks of consecutive ids. For each block the largest and
 smallest value of every component are known, and their products with a query's
-components sum up to a bound on any score in the block. A query visits blocks
-in order of that bound and stops when it falls below the k-th best score found.
+components sum up to a bound on any score in the block. Groups of queries visit
+blocks in order of that bound; a query skips those whose bound is below the
+k-th best score it has found.
 """
 
 from __future__ import annotations
@@ -17,8 +18,8 @@ from pyspark.sql import functions as F
 
 from aerolake.llm.storage import stored
 
-BLOCK, SHELF_BLOCKS, QUERY_GROUP = 128, 16, 512
-_EXACT = 2.0 ** 53
+BLOCK, SHELF_BLOCKS, QUERY_GROUP = 128, 64, 4096
+_EXACT, _EXACT_SINGLE = 2.0 ** 53, 2.0 ** 24
 
 
 def _whole(vectors: list[list[float]], width: int) -> np.ndarray:
@@ -30,20 +31,24 @@ def _whole(vectors: list[list[float]], width: int) -> np.ndarray:
 
 
 def _products(queries: np.ndarray, rows: np.ndarray) -> np.ndarray:
-    """Exact integer inner products, held to the range of a long."""
+    """Exact integer inner products, held to the range of a long; as floats where these are exact."""
     width = min(queries.shape[1], rows.shape[1])
     queries, rows = queries[:, :width], rows[:, :width]
     most = np.abs(queries).max(initial=0) * np.abs(rows).max(initial=0) * max(width, 1)
+    if most < _EXACT_SINGLE:
+        return queries.astype(np.float32) @ rows.astype(np.float32).T
     if most < _EXACT:
-        return (queries @ rows.T).astype(np.int64)
+        return queries @ rows.T
     whole = np.vectorize(int, otypes=[object])
     found = whole(queries) @ whole(rows).T if width else np.zeros((len(queries), len(rows)), dtype=object)
     return np.clip(found, -(1 << 63), (1 << 63) - 1).astype(np.int64)
 
 
-def _best(ids: np.ndarray, scores: np.ndarray, k: int) -> np.ndarray:
-    """Places of the k highest scores, ties to the smaller id."""
-    return np.lexsort((ids, -scores))[:k]
+def _best(found: np.ndarray, k: int) -> np.ndarray:
+    """The k highest scores of each query among (query, vector, score) columns, ties to the smaller vector id."""
+    found = found[:, np.lexsort((found[1], -found[2], found[0]))]
+    place = np.arange(found.shape[1])
+    return found[:, place - np.searchsorted(found[0], found[0]) < k]
 
 
 def _blocks(vectors: DataFrame, k: int, query_every: int) -> DataFrame:
@@ -74,33 +79,37 @@ def _blocks(vectors: DataFrame, k: int, query_every: int) -> DataFrame:
                                      "queries array<struct<id:bigint,values:binary,floor:bigint>>")
 
 
-def _search(blocks: list[dict], queries: list[dict], k: int) -> Iterator[tuple[int, int, int]]:
-    """(query, vector, score) of each query's best among the blocks, if they reach its floor."""
+def _search(blocks: list[dict], queries: list[dict], k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Query, vector and score of each query's best among the blocks, if they reach its floor."""
     ids = [np.frombuffer(b["ids"], dtype=np.int64) for b in blocks]
     rows = [np.frombuffer(b["rows"]).reshape(len(i), -1) for b, i in zip(blocks, ids)]
     asked = [np.frombuffer(q["values"]) for q in queries]
     width = max(map(len, asked))
     asked = np.array([np.pad(q, (0, width - len(q))) for q in asked])
+    query_ids, floors = (np.array([q[c] for q in queries], dtype=np.int64) for c in ("id", "floor"))
     up, down = np.maximum(asked, 0), np.minimum(asked, 0)
     bounds = np.empty((len(asked), len(rows)))
     for b, values in enumerate(rows):
         n = min(width, values.shape[1])
         bounds[:, b] = up[:, :n] @ values.max(axis=0)[:n] + down[:, :n] @ values.min(axis=0)[:n]
     bounds += np.abs(bounds) * 1e-12  # covers rounding beyond 2**53
-    for query, values, bound in zip(queries, asked, bounds):
-        found_ids, found = np.empty(0, dtype=np.int64), np.empty(0, dtype=np.int64)
-        floor = query["floor"]
-        for b in np.argsort(-bound, kind="stable"):
-            if bound[b] < floor:
-                break
-            scores = _products(values[None], rows[b])[0]
-            good = (scores >= floor) & (ids[b] != query["id"])
-            found_ids, found = np.append(found_ids, ids[b][good]), np.append(found, scores[good])
-            best = _best(found_ids, found, k)
-            found_ids, found = found_ids[best], found[best]
-            if len(found) == k:
-                floor = max(floor, int(found[-1]))
-        yield from ((query["id"], int(i), int(s)) for i, s in zip(found_ids, found))
+    best, fresh, n_fresh = np.empty((3, 0), dtype=np.int64), [], 0
+    order = np.argsort(-bounds.max(axis=0), kind="stable")
+    for b in order:
+        open_to = np.flatnonzero(bounds[:, b] >= floors)
+        if len(open_to):
+            scores = _products(asked[open_to], rows[b])
+            at, row = np.nonzero(scores >= floors[open_to, None].astype(scores.dtype))
+            other = ids[b][row] != query_ids[open_to[at]]
+            at, row = at[other], row[other]
+            fresh.append(np.array([open_to[at], ids[b][row], scores[at, row].astype(np.int64)]))
+            n_fresh += len(at)
+        if n_fresh > 4 * len(asked) or b == order[-1]:
+            best, fresh, n_fresh = _best(np.concatenate([best, *fresh], axis=1), k), [], 0
+            full = np.flatnonzero(np.bincount(best[0], minlength=len(asked)) == k)
+            last = np.searchsorted(best[0], full, side="right") - 1
+            floors[full] = np.maximum(floors[full], best[2][last])
+    return query_ids[best[0]], best[1], best[2]
 
 
 def nearest(vectors: DataFrame, k: int = 5, query_every: int = 50) -> DataFrame:
@@ -133,11 +142,11 @@ def nearest(vectors: DataFrame, k: int = 5, query_every: int = 50) -> DataFrame:
         for batch in batches:
             for i in range(batch.num_rows):
                 row = batch.slice(i, 1).to_pylist()[0]
-                found = list(_search(row["blocks"], row["queries"], k))
-                yield pa.RecordBatch.from_arrays([pa.array([f[c] for f in found], pa.int64()) for c in range(3)],
+                yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in _search(row["blocks"], row["queries"], k)],
                                                  names=["query_id", "vec_id", "score"])
 
-    found = shelved.join(asked, ["shelf", "query_group"]).select("blocks", "queries").mapInArrow(
+    # Both sides repeat their rows, so a broadcast would hold many copies of the queries in one place.
+    found = shelved.join(asked.hint("merge"), ["shelf", "query_group"]).select("blocks", "queries").mapInArrow(
         apply, "query_id bigint, vec_id bigint, score bigint")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k).select(

@@ -295,6 +295,13 @@ def test_nearest_vectors_match_brute_force(spark):
     assert vector_search.nearest(table.limit(0)).count() == 0
 
 
+def test_vector_search_broadcasts_no_queries(spark):
+    table = spark.range(300).select(F.col("id").alias("vec_id"), F.array(*[F.rand(i) for i in range(4)]).alias("embedding"))
+    found = vector_search.nearest(table, query_every=5)
+    assert found.count() == 300
+    assert "BroadcastExchange" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_article_text_of_pages(spark):
     page = ("<html><head><title>No</title><script>var a = '</p>';</script></head><body><header>Site</header><nav><a href=/>Home</a></nav>"
             "<article><header><h1>A &amp; B</h1></header><p>First <b>bold</b>\n  part<br>goes on.<p>Last.<div class='ad'>Buy</div></article>"
