@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from aerolake.plans import calibration, ingest, results, v3_live, weather
 from aerolake.plans.calibration import pls_from_moments
+from aerolake.operators.models import linear_score
 from aerolake.operators.quality import exact_medians, flag_outliers
 from aerolake.operators.sequence import next_values
 from aerolake.operators.windows import trailing_mean
@@ -324,3 +325,11 @@ def test_weather_wide_columns(spark):
                            "relative_humidity", "pressure"]
     got = {r.start_time.hour: (r.wind_speed, r.pressure) for r in out.collect()}
     assert got == {0: ("10", "1003"), 1: (None, None)}
+
+
+def test_a_row_is_gathered_once_for_all_features_of_a_model(spark):
+    df = spark.createDataFrame([(["b", "a"], [2.0, 3.0], 1.0, 10.0, 100.0), (["a", "x"], [2.0, 3.0], 1.0, 10.0, 100.0), (["a"], [2.0], 1.0, None, 5.0)],
+                               "f array<string>, c array<double>, i double, a double, b double")
+    scored = df.select(linear_score(F.col("f"), F.col("c"), F.col("i"), ["a", "b"]).alias("score"))
+    assert [r.score for r in scored.collect()] == [231.0, None, None]
+    assert scored._jdf.queryExecution().optimizedPlan().toString().count("array(a#") == 1
