@@ -7,6 +7,7 @@ import math
 import struct
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from aerolake.plans import calibration, ingest, results, v3_live, weather
@@ -333,3 +334,10 @@ def test_a_row_is_gathered_once_for_all_features_of_a_model(spark):
     scored = df.select(linear_score(F.col("f"), F.col("c"), F.col("i"), ["a", "b"]).alias("score"))
     assert [r.score for r in scored.collect()] == [231.0, None, None]
     assert scored._jdf.queryExecution().optimizedPlan().toString().count("array(a#") == 1
+
+
+def test_exact_medians_read_the_rows_once_after_the_sketch(spark):
+    df = spark.range(1000).select((F.col("id") % 2).alias("range_id"), F.col("id").alias("v"))
+    found = exact_medians(df, {"m": "v"}, "range_id", small=True)
+    assert {(r.range_id, r.m) for r in found.collect()} == {(0, 499.0), (1, 500.0)}
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("Range (0, 1000") == 1
