@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from aerolake.plans import calibration, ingest, results, v3_live, weather
 from aerolake.plans.calibration import pls_from_moments
 from aerolake.operators.models import linear_score
-from aerolake.operators.quality import exact_medians, flag_outliers
+from aerolake.operators.quality import exact_medians, flag_outliers, mad_stats
 from aerolake.operators.sequence import next_values
 from aerolake.operators.windows import trailing_mean
 
@@ -341,3 +341,12 @@ def test_exact_medians_read_the_rows_once_after_the_sketch(spark):
     found = exact_medians(df, {"m": "v"}, "range_id", small=True)
     assert {(r.range_id, r.m) for r in found.collect()} == {(0, 499.0), (1, 500.0)}
     assert found._jdf.queryExecution().optimizedPlan().toString().count("Range (0, 1000") == 1
+
+
+@pytest.mark.parametrize("exact", [True, False])
+def test_completeness_is_judged_once_per_row(spark, exact):
+    df = spark.createDataFrame([(1, 1.0, 2.0), (1, 3.0, 6.0), (1, None, 100.0)], "range_id int, a double, b double")
+    found = mad_stats(df, {"g": ["a", "b"]}, exact=exact)
+    assert found.select("n_rows", "n_complete_g", "_med_g_a", "_mad_g_b").first() == (3, 2, 2.0, 2.0)
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert not [line for line in plan.splitlines() if "Aggregate [" in line and "isnotnull(b#" in line]
