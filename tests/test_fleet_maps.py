@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from aerolake import jobs
 from aerolake.plans import fleet_maps
+from aerolake.schemas import v4_schema
 
 
 def _t(*at):
@@ -53,7 +54,10 @@ def test_a_sensor_that_never_varies_has_no_correlation(spark):
     assert sorted((r.id, r.n_both, r.ratio, r.correlation, r.dead_sensors) for r in found) == [(1, 3, 0.4, None, []), (2, 2, 1.4, None, [])]
 
 
-def test_every_box_and_day_is_checked(spark, sf001):
-    found = jobs.particle_sensor_check(spark, sf001)
-    readings = spark.read.parquet(f"{sf001}/readings_v4.parquet").select("id", F.to_date("timestamp").alias("day")).distinct()
-    assert found.count() == readings.count() and found.filter("abs(correlation) > 1.000001").count() == 0
+def test_stored_readings_with_a_stuck_sensor_are_checked(spark, tmp_path):
+    """Made-up readings of two boxes over two days; sensor 1 of each always gives the same value."""
+    columns = {"id": "CAST(id % 2 AS INT)", "timestamp": "timestamp'2024-05-01 00:00:00' + make_dt_interval(0, id)", "pm110a": "5.0D", "pm210a": "CAST(id AS DOUBLE)"}
+    readings = spark.range(48).selectExpr(*[f"({columns.get(f.name, 'NULL')}) :: {f.dataType.simpleString()} AS `{f.name}`" for f in v4_schema()])
+    readings.write.parquet(str(tmp_path / "readings_v4.parquet"))
+    found = jobs.particle_sensor_check(spark, str(tmp_path)).collect()
+    assert sorted((r.id, r.day.day, r.n_rows, r.correlation) for r in found) == [(0, 1, 12, None), (0, 2, 12, None), (1, 1, 12, None), (1, 2, 12, None)]
