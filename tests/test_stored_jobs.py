@@ -8,7 +8,8 @@ import tempfile
 from pyspark.sql import functions as F
 
 from aerolake import jobs
-from aerolake.plans import experiments, fleet, results
+from aerolake.plans import experiments, fleet, loaders, results
+from aerolake.schemas import v4_schema
 from aerolake.sources.ranges import parse_ranges
 
 UTC = dt.timezone.utc
@@ -134,3 +135,27 @@ def test_latest_per_device_and_latest_readings_brute_force(spark, tables):
     cut = sorted((r.timestamp for r in v3.select("timestamp").collect()), reverse=True)[9]
     assert len(top) == 10 and all(r.timestamp >= cut for r in top)
     assert all(r.time_text == r.timestamp.strftime("%Y-%m-%d %H:%M:%S.%f") for r in top)
+
+
+def test_one_pollutant_can_be_calibrated_alone(spark):
+    """Readings and models are made up: 90 readings, one a minute, of one box."""
+    def value(i, field):
+        kind = field.dataType.simpleString()
+        return F.lit("t") if kind == "string" else F.lit(1) if kind == "int" else 5 + F.sin(F.col("id") * (i + 1))
+    readings = spark.range(90).select(*[
+        F.timestamp_seconds(1714557600 + 60 * F.col("id")).alias(f.name) if f.name == "timestamp" else value(i, f).cast(f.dataType).alias(f.name)
+        for i, f in enumerate(v4_schema().fields)])
+    models = spark.createDataFrame(
+        [("m", 1, "NO2", ["afewrk1", "lag_afewrk3_1"], [0.5, 0.25], 1.0, False), ("m", 1, "PM10", ["pm110a"], [2.0], 0.0, False)],
+        "model_set string, device_id int, species string, features array<string>, coefficients array<double>, intercept double, log_target boolean")
+    ranges = jobs._modelled_devices(models, "m")
+    both = loaders.hourly_v4_calibrated(readings, ranges, models).filter(F.col("species") == loaders.NO2_SPECIES).orderBy("timestamp").collect()
+    no2 = loaders.hourly_v4_calibrated(readings, ranges, models, species=[loaders.NO2_SPECIES]).orderBy("timestamp").collect()
+    assert len(both) == 2 and all(r.value is not None for r in both) and no2 == both
+
+
+def test_wide_steps_are_compiled(spark, tmp_path):
+    """The JVM interprets methods of more than 8,000 bytes."""
+    spark.range(1).write.parquet(str(tmp_path / "numbers.parquet"))
+    jobs._t(spark, str(tmp_path), "numbers")
+    assert int(spark.conf.get("spark.sql.codegen.hugeMethodLimit")) <= 8000
