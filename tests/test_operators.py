@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from aerolake.plans import calibration, ingest, results, v3_live, weather
 from aerolake.plans.calibration import pls_from_moments
+from aerolake.functions.columns import row_fingerprint
+from aerolake.operators.cleaning import distinct_by_hour, with_fingerprint
 from aerolake.operators.models import linear_score
 from aerolake.operators.quality import exact_medians, flag_outliers, mad_stats
 from aerolake.operators.sequence import next_values
@@ -350,3 +352,21 @@ def test_completeness_is_judged_once_per_row(spark, exact):
     assert found.select("n_rows", "n_complete_g", "_med_g_a", "_mad_g_b").first() == (3, 2, 2.0, 2.0)
     plan = found._jdf.queryExecution().optimizedPlan().toString()
     assert not [line for line in plan.splitlines() if "Aggregate [" in line and "isnotnull(b#" in line]
+
+
+def test_repeated_readings_are_found_without_sorting(spark):
+    rows = [(1, 7, ts("2024-05-01 00:10:00"), "HourlyV4", a, b) for a, b in ((None, 1.0), (1.0, None), (None, 1.0))]
+    df = spark.createDataFrame(rows, "range_id int, id int, timestamp timestamp, kind string, a double, b double")
+    found = distinct_by_hour(with_fingerprint(df), ["kind", "a", "b"])
+    assert sorted((r.kind, r.a or 0, r.b or 0) for r in found.collect()) == [("HourlyV4", 0, 1.0), ("HourlyV4", 1.0, 0)]
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "HashAggregate" in plan and "SortAggregate" not in plan
+
+
+def test_row_fingerprints_tell_nulls_apart_in_wide_rows(spark):
+    names = [f"c{i}" for i in range(130)]
+    df = spark.createDataFrame([tuple(1.0 if i == at else None for i in range(130)) for at in (0, 59, 60, 129, 129)],
+                               ", ".join(f"{n} double" for n in names))
+    hashed = df.select(*row_fingerprint(df))
+    assert hashed.distinct().count() == 4
+    assert "concat_ws" not in hashed._jdf.queryExecution().optimizedPlan().toString()
