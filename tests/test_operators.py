@@ -354,6 +354,15 @@ def test_completeness_is_judged_once_per_row(spark, exact):
     assert not [line for line in plan.splitlines() if "Aggregate [" in line and "isnotnull(b#" in line]
 
 
+def test_approximate_medians_take_one_sketch_per_column(spark):
+    df = spark.createDataFrame([(1, float(x)) for x in (1, 2, 4, 9)] + [(2, float(x)) for x in (1, 5, 7)], "range_id int, a double")
+    found = mad_stats(df, {"g": ["a"]}, exact=False)
+    assert {(r.range_id, r._med_g_a, r._mad_g_a) for r in found.collect()} == {(1, 3.0, 1.5), (2, 5.0, 2.0)}
+    plan = found._jdf.queryExecution().sparkPlan().toString()
+    sketches = [line.count("partial_percentile_approx(") for line in plan.splitlines() if "partial_percentile_approx(" in line]
+    assert sketches and set(sketches) == {1}
+
+
 def test_repeated_readings_are_found_without_sorting(spark):
     rows = [(1, 7, ts("2024-05-01 00:10:00"), "HourlyV4", a, b) for a, b in ((None, 1.0), (1.0, None), (None, 1.0))]
     df = spark.createDataFrame(rows, "range_id int, id int, timestamp timestamp, kind string, a double, b double")
