@@ -30,8 +30,18 @@ SHARD_IDS = 1 << 20
 _BUCKETS, _SPREAD = 1 << 20, 0x1E3779B97F4A7C15
 #: Byte-level BPE never merges over a space between two other characters that aren't white space.
 _JOINTS = re.compile(r"(?<=\S) (?=\S)")
-_WIDE_SPACE = re.compile(r" \s|(?<! )\s ").search
+_SPACES = [c for c in map(chr, range(0x3001)) if c.isspace()]
 _SOLID = re.compile(r"\S+").fullmatch
+#: Latin words, each with up to three marks behind it, on lines of their own. Byte-level BPE never merges letters with marks
+#: or line feeds, so the ids of such a piece are those of its units. Apostrophes are no marks here: they may begin a contraction.
+_LETTERS, _MARKS = r"[A-Za-zÀ-ÖØ-öø-ſ]+", r"[!-&(-/:-@\[-`{-~]{1,3}"
+_WORDS = re.compile(f"{_LETTERS}(?:{_MARKS})?(?:\n{_LETTERS}(?:{_MARKS})?)*").fullmatch
+_UNITS = re.compile(f"\n?{_LETTERS}|{_MARKS}").findall
+
+
+def _wide_space(text: str) -> bool:
+    """Whether a space stands next to other white space."""
+    return any(c in text and (" " + c in text or c + " " in text) for c in _SPACES)
 
 
 class _Encoder:
@@ -50,6 +60,7 @@ class _Encoder:
         self.line_feed = self.tokenizer.encode("\n", add_special_tokens=False).ids
         self.known: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
+        self.marks: dict[str, bytes] = {}
         self.most = most
 
     def _ids(self, texts: list[str]) -> list[bytes]:
@@ -57,28 +68,47 @@ class _Encoder:
         return [np.array(e.ids, dtype=np.int32).tobytes()
                 for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def _unknown(self, pieces: set[str]) -> set[str]:
+        """The pieces whose ids must be found; those forgotten last are remembered again."""
+        new = pieces - self.known.keys()
+        back = new & self.older.keys()
+        self.known.update((p, self.older[p]) for p in back)
+        return new - back
+
+    def _learn_lines(self, pieces: list[str], before: str) -> None:
+        """Remember the ids of pieces without inner white space, encoded as lines of one text: a line feed
+        before a space or a letter is always a token of its own. ``before`` stands between line feed and piece."""
+        if pieces:
+            joined = np.frombuffer(self._ids(["".join([f"\n{before}{p.lstrip()}" for p in pieces])])[0], dtype=np.int32)
+            starts = (np.flatnonzero(joined == self.line_feed[0]) * 4).tolist()
+            data, skipped = joined.tobytes(), 4 if before else 0
+            self.known.update(zip(pieces, (data[a + skipped:b] for a, b in zip(starts, [*starts[1:], len(data)]))))
+
     def _learn(self, pieces: set[str]) -> None:
-        """Remember the ids of pieces that follow a space. Those without white space are encoded
-        as lines of one text: a line feed before a space is always a token of its own."""
-        lines = [p for p in pieces if _SOLID(p)]
-        others = list(pieces.difference(lines))
+        """Remember the ids of pieces that follow a space. Words are encoded once, whatever marks and lines follow them."""
+        units = {p: _UNITS(p) for p in pieces if _WORDS(p)}
+        parts = set(chain.from_iterable(units.values()))
+        marks = [m for m in parts if not m[-1].isalpha()]
+        unmet = [m for m in marks if m not in self.marks]
+        self.marks.update(zip(unmet, self._ids(unmet)))
+        words = self._unknown(parts.difference(marks))
+        starts = [w for w in words if w[0] == "\n"]
+        others = [p for p in pieces if p not in units]
+        solid = [p for p in others if _SOLID(p)]
+        self._learn_lines(starts, "")
+        self._learn_lines([*words.difference(starts), *solid], " ")
+        others = list(set(others).difference(solid))
         self.known.update(zip(others, self._ids([" " + p for p in others])))
-        if lines:
-            joined = np.frombuffer(self._ids([" " + "\n ".join(lines) + "\n"])[0], dtype=np.int32)
-            stops = (np.flatnonzero(joined == self.line_feed[0]) * 4).tolist()
-            data = joined.tobytes()
-            self.known.update(zip(lines, (data[a:b] for a, b in zip([0, *(s + 4 for s in stops)], stops))))
+        self.known.update((p, b"".join([self.marks.get(u) or self.known[u] for u in found]))
+                          for p, found in units.items() if len(found) > 1)
 
     def encode(self, texts: list[str], end: int) -> list[np.ndarray]:
         """Ids of each text, then ``end``. A text that names a special token is encoded in one piece."""
-        split = [[t] if self.holds_special(t) else _JOINTS.split(t) if _WIDE_SPACE(t) else t.split(" ") for t in texts]
+        split = [[t] if self.holds_special(t) else _JOINTS.split(t) if _wide_space(t) else t.split(" ") for t in texts]
         pieces = set(chain.from_iterable(parts[1:] for parts in split))
-        new = pieces - self.known.keys()
-        if len(self.known) + len(new) > self.most:
-            self.older, self.known, new = self.known, {}, pieces
-        back = new & self.older.keys()
-        self.known.update((p, self.older[p]) for p in back)
-        self._learn(new - back)
+        if len(self.known) + len(pieces - self.known.keys()) > self.most:
+            self.older, self.known = self.known, {}
+        self._learn(self._unknown(pieces))
         last = np.int32(end).tobytes()
         return [np.frombuffer(b"".join((first, *map(self.known.__getitem__, parts[1:]), last)), dtype=np.int32)
                 for first, parts in zip(self._ids([parts[0] for parts in split]), split)]
@@ -104,7 +134,7 @@ def compress(ids: np.ndarray, end: int, first_symbol: int, rounds: int = 8, fewe
     for turn in range(rounds):
         pairs = ids[:-1].astype(np.int64) << 32 | ids[1:]
         bucket = (pairs * _SPREAD >> 36 + turn % 8) & (_BUCKETS - 1)
-        often = np.flatnonzero((np.bincount(bucket, minlength=_BUCKETS)[bucket] >= fewest) & (ids[:-1] != end) & (ids[1:] != end))
+        often = np.flatnonzero((np.bincount(bucket, minlength=_BUCKETS) >= fewest)[bucket] & (ids[:-1] != end) & (ids[1:] != end))
         pairs, bucket = pairs[often], bucket[often]
         owner = np.zeros(_BUCKETS, dtype=np.int64)
         owner[bucket] = pairs

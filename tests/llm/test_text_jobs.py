@@ -237,6 +237,20 @@ def test_special_tokens_in_texts_and_forgotten_pieces():
         assert encoder.encode([text], 2)[0].tolist() == [*plain.encode(text, add_special_tokens=False).ids, 2]
 
 
+def test_words_are_encoded_apart_from_their_marks():
+    """Marks, line feeds and contractions behind a word give what the library gives; a word is remembered whatever follows it."""
+    from tokenizers import Tokenizer
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], token_files.TOKENIZER_FILE)
+    plain, encoder, draw = Tokenizer.from_file(path), token_files._Encoder(path, most=300), random.Random(3)
+    bits = [*WORDS[:9], "Be", "ß", "ª", "'s", "'", ".", ",", "...", "$$$$", "_", "1", "\n", "\n\n", "\t", "\xa0", "я", "—", *" " * 9]
+    for text in ("".join(draw.choices(bits, k=40)) for _ in range(2000)):
+        assert encoder.encode([text], 2)[0].tolist() == [*plain.encode(text, add_special_tokens=False).ids, 2]
+    encoder = token_files._Encoder(path)
+    encoder.encode(["a eadbc,"], 2)
+    assert "eadbc" in encoder.known
+
+
 def test_likelihoods_count_every_token(docs, none):
     found = by_id(language_model.score(docs, most=20))
     rows = {**dict(enumerate(TEXTS)), None: "no id"}
