@@ -14,7 +14,7 @@ from aerolake.plans import calibration, ingest, results, v3_live, weather
 from aerolake.plans.calibration import pls_from_moments
 from aerolake.functions.columns import row_fingerprint
 from aerolake.operators.cleaning import distinct_by_hour, with_fingerprint
-from aerolake.operators.models import linear_score
+from aerolake.operators.models import linear_score, model_weights, weighted_value
 from aerolake.operators.quality import exact_medians, flag_outliers, mad_stats
 from aerolake.operators.sequence import next_values
 from aerolake.operators.windows import trailing_mean
@@ -379,3 +379,22 @@ def test_row_fingerprints_tell_nulls_apart_in_wide_rows(spark):
     hashed = df.select(*row_fingerprint(df))
     assert hashed.distinct().count() == 4
     assert "concat_ws" not in hashed._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_model_weights_score_like_the_named_coefficients(spark):
+    models = [(["b", "a"], [2.0, 3.0], 10.0, 100.0), (["a", "a"], [2.0, 3.0], 10.0, None), (["a", "x"], [2.0, 3.0], 10.0, 100.0),
+              (["a", None], [2.0, 3.0], 10.0, 100.0), (["a"], [None], 10.0, 100.0), (["a", "b"], [2.0], 10.0, 100.0), (["a"], [2.0], None, 5.0), ([], [], 1.0, 1.0)]
+    df = spark.createDataFrame([(i, *m, 1.0, False) for i, m in enumerate(models)],
+                               "k int, f array<string>, c array<double>, a double, b double, i double, log boolean")
+    df = df.withColumn("w", model_weights(F.col("f"), F.col("c"), ["a", "b"]))
+    found = df.select("k", weighted_value("w", "i", "log", ["a", "b"]).alias("new"),
+                      linear_score(F.col("f"), F.col("c"), F.col("i"), ["a", "b"]).alias("old")).orderBy("k").collect()
+    assert [r.new for r in found] == [r.old for r in found] == [231.0, 51.0, None, None, None, None, None, 1.0]
+
+
+def test_outlier_verdicts_are_compiled(spark):
+    """Functions over arrays run interpreted, row by row; a verdict needs none."""
+    df = spark.createDataFrame([(1, float(v), 1.0) for v in (1, 2, 3, 4, 1000)] + [(1, None, 1.0), (2, None, None)], "range_id int, a double, b double")
+    kept = flag_outliers(df, {"g": ["a", "b"]})
+    assert {(r.range_id, r.a) for r in kept.filter("_keep_g").collect()} == {(1, 1.0), (1, 2.0), (1, 3.0), (1, 4.0), (2, None)}
+    assert "lambda" not in kept._jdf.queryExecution().optimizedPlan().toString()
